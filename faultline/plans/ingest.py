@@ -142,3 +142,18 @@ def resume_from_checkpoint(wh: Warehouse, feed: DataFrame, state: DataFrame,
         clock if isinstance(clock, Column) else F.lit(clock))
     checkpoint_after_ingest(wh, state, remaining, clock_col, source_name)
     return result
+
+
+RESPONSE_AUDIT = ("bronze", "feed_response_audit")
+
+
+def ingest_responses(wh: Warehouse, saved: DataFrame, batch: str = "responses") -> DataFrame:
+    """Apply saved feed responses to bronze, each response a batch at its request clock.
+
+    Failed responses and skipped features are logged in the response audit.
+    """
+    from faultline.operators import responses
+
+    wh.create_layers()
+    wh.write_log_batch(responses.audit(saved), *RESPONSE_AUDIT, batch=batch)
+    return upsert_rows(wh, responses.arrival_rows(saved))

@@ -51,3 +51,9 @@ def fetch_span(feed: DataFrame) -> tuple[dt.datetime, dt.datetime]:
     """Times the first and the last fetch of a landed feed landed."""
     row = feed.agg(F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))).first()
     return micros_to_instant(row[0]), micros_to_instant(row[1])
+
+
+def county_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from faultline.sources.boundaries import read_shape_records
+    ensure_utc(spark)
+    return read_shape_records(spark, table_path(data_dir, "county_shapes"))
