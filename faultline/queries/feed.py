@@ -145,10 +145,10 @@ def late_arrivals(spark: SparkSession, data_dir: str, lag_hours: float = 24.0) -
 LATE_ARRIVALS_SQL = f"""
 SELECT quake_id, time_utc, first_fetched_at, lag_hours FROM (
   SELECT id AS quake_id,
-    epoch_ms(arg_max(properties.time, (fetched_at, fetch_id, line_no))) AS time_utc,
+    epoch_ms(arg_max_null(properties.time, (fetched_at, fetch_id, line_no))) AS time_utc,
     CAST(min(fetched_at) AS TIMESTAMP) AS first_fetched_at,
     (epoch_us(CAST(min(fetched_at) AS TIMESTAMP))
-     - epoch_us(epoch_ms(arg_max(properties.time, (fetched_at, fetch_id, line_no))))) / 3600000000.0
+     - epoch_us(epoch_ms(arg_max_null(properties.time, (fetched_at, fetch_id, line_no))))) / 3600000000.0
       AS lag_hours
   FROM quake_feed WHERE {VALID_ROWS_SQL} GROUP BY id) WHERE lag_hours > 24
 """
@@ -162,8 +162,8 @@ def quake_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 REVISION_HISTORY_SQL = f"""
 SELECT id AS quake_id, count(DISTINCT properties.updated)::BIGINT AS versions,
   CAST(min(fetched_at) AS TIMESTAMP) AS first_seen, CAST(max(fetched_at) AS TIMESTAMP) AS last_seen,
-  arg_min(properties.mag, (fetched_at, fetch_id, line_no)) AS first_mag,
-  arg_max(properties.mag, (fetched_at, fetch_id, line_no)) AS last_mag,
+  arg_min_null(properties.mag, (fetched_at, fetch_id, line_no)) AS first_mag,
+  arg_max_null(properties.mag, (fetched_at, fetch_id, line_no)) AS last_mag,
   count(DISTINCT fetch_id)::BIGINT AS fetches
 FROM quake_feed WHERE {VALID_ROWS_SQL} GROUP BY id
 """
@@ -191,11 +191,11 @@ def ingest_quake_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 KEYED_EVENTS_SQL = f"""
 WITH v AS (SELECT *, (fetched_at, fetch_id, line_no) AS arrival FROM quake_feed
            WHERE {VALID_ROWS_SQL})
-SELECT id AS quake_id, epoch_ms(arg_max(properties.time, arrival)) AS time_utc,
-  arg_max(properties.mag, arrival) AS mag, arg_max(properties.place, arrival) AS place,
-  arg_max(geometry.coordinates[1], arrival) AS lon, arg_max(geometry.coordinates[2], arrival) AS lat,
-  arg_max(geometry.coordinates[3], arrival) AS depth_km,
-  arg_max(to_json({{'type': type, 'id': id, 'properties': properties, 'geometry': geometry}}),
+SELECT id AS quake_id, epoch_ms(arg_max_null(properties.time, arrival)) AS time_utc,
+  arg_max_null(properties.mag, arrival) AS mag, arg_max_null(properties.place, arrival) AS place,
+  arg_max_null(geometry.coordinates[1], arrival) AS lon, arg_max_null(geometry.coordinates[2], arrival) AS lat,
+  arg_max_null(geometry.coordinates[3], arrival) AS depth_km,
+  arg_max_null(to_json({{'type': type, 'id': id, 'properties': properties, 'geometry': geometry}}),
           arrival) AS raw,
   CAST(min(fetched_at) AS TIMESTAMP) AS ingested_at, CAST(max(fetched_at) AS TIMESTAMP) AS updated_at
 FROM v GROUP BY id
