@@ -197,3 +197,123 @@ def incremental_silver_refresh(spark: SparkSession, data_dir: str,
     touched = batch.filter(F.col("id").isNotNull()).select(F.col("id").alias(keyed.KEY))
     return refresh.refresh_silver_incremental(wh, touched).drop("event_date")
 
+
+
+# -- the same results in SQL ------------------------------------------------------
+# Counties of the main file, their ring edges (wrapping from the last vertex to
+# the first), planar centroids, and a brute-force strict point-in-polygon
+# test of every event against every county whose bounding box holds it.
+_COUNTY_CTES = """
+cs AS (
+  SELECT lpad(s, CAST(greatest(2, length(s)) AS INTEGER), '0') AS state_fips,
+         lpad(s, CAST(greatest(2, length(s)) AS INTEGER), '0') || lpad(c, CAST(greatest(3, length(c)) AS INTEGER), '0') AS county_fips,
+         name AS county_name, coordinates
+  FROM (SELECT attributes['STATEFP'] AS s, attributes['COUNTYFP'] AS c, attributes['NAME'] AS name,
+               coordinates FROM county_shapes WHERE source_file = 'counties_main.zip')),
+parts AS (SELECT county_fips, unnest(range(1, len(coordinates) + 1)) AS p, coordinates FROM cs),
+rings AS (SELECT county_fips, p, unnest(range(1, len(coordinates[p]) + 1)) AS r, coordinates[p] AS part
+          FROM parts),
+ring_pts AS (SELECT county_fips, p, r, part[r] AS ring FROM rings WHERE len(part[r]) > 0),
+edges AS (
+  SELECT county_fips, p, r, ring[1][1] AS x0, ring[1][2] AS y0,
+         ring[i][1] AS x1, ring[i][2] AS y1,
+         ring[(i % len(ring)) + 1][1] AS x2, ring[(i % len(ring)) + 1][2] AS y2
+  FROM (SELECT county_fips, p, r, ring, unnest(range(1, len(ring) + 1)) AS i FROM ring_pts)),
+ring_sums AS (
+  SELECT county_fips, p, r, any_value(x0) AS x0, any_value(y0) AS y0,
+         sum((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0)) / 2 AS area,
+         sum(((x1 - x0) + (x2 - x0)) * ((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0))) AS sx,
+         sum(((y1 - y0) + (y2 - y0)) * ((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0))) AS sy
+  FROM edges GROUP BY ALL),
+centroids AS (
+  SELECT county_fips,
+         sum(sign(area) * CASE WHEN r > 1 THEN -1 ELSE 1 END * (sy / 6 + area * y0))
+           / nullif(sum(abs(area) * CASE WHEN r > 1 THEN -1 ELSE 1 END), 0) AS centroid_lat,
+         sum(sign(area) * CASE WHEN r > 1 THEN -1 ELSE 1 END * (sx / 6 + area * x0))
+           / nullif(sum(abs(area) * CASE WHEN r > 1 THEN -1 ELSE 1 END), 0) AS centroid_lon
+  FROM ring_sums GROUP BY county_fips),
+county_table AS (
+  SELECT cs.county_fips, cs.county_name, cs.state_fips, c.centroid_lat, c.centroid_lon
+  FROM cs LEFT JOIN centroids c USING (county_fips)),
+bbox AS (SELECT county_fips, min(least(x1, x2)) AS minx, max(greatest(x1, x2)) AS maxx,
+                min(least(y1, y2)) AS miny, max(greatest(y1, y2)) AS maxy FROM edges GROUP BY ALL),
+cand AS (SELECT e.quake_id, e.lon, e.lat, b.county_fips FROM ev e JOIN bbox b
+         ON e.lon BETWEEN b.minx AND b.maxx AND e.lat BETWEEN b.miny AND b.maxy),
+tests AS (
+  SELECT c.quake_id, c.county_fips, g.p, g.r,
+    bool_or((g.x2 - g.x1) * (c.lat - g.y1) - (g.y2 - g.y1) * (c.lon - g.x1) = 0
+            AND c.lon BETWEEN least(g.x1, g.x2) AND greatest(g.x1, g.x2)
+            AND c.lat BETWEEN least(g.y1, g.y2) AND greatest(g.y1, g.y2)) AS on_b,
+    sum(CASE WHEN (g.y1 > c.lat) <> (g.y2 > c.lat)
+              AND CASE WHEN g.y2 > g.y1
+                       THEN (g.x1 - c.lon) * (g.y2 - g.y1) - (g.y1 - c.lat) * (g.x2 - g.x1) > 0
+                       ELSE (g.x1 - c.lon) * (g.y2 - g.y1) - (g.y1 - c.lat) * (g.x2 - g.x1) < 0 END
+             THEN 1 ELSE 0 END) % 2 = 1 AS odd
+  FROM cand c JOIN edges g ON g.county_fips = c.county_fips GROUP BY ALL),
+per_part AS (SELECT quake_id, county_fips, p, bool_or(on_b) AS on_b,
+                    bool_or(r = 1 AND odd) AS shell_odd, bool_or(r > 1 AND odd) AS hole_odd
+             FROM tests GROUP BY ALL),
+per_county AS (SELECT quake_id, county_fips, bool_or(on_b) AS on_b,
+                      bool_or(shell_odd AND NOT hole_odd) AS inside FROM per_part GROUP BY ALL),
+contained AS (SELECT quake_id, county_fips FROM per_county WHERE inside AND NOT on_b)
+"""
+
+
+def _with_events(body: str, more_ctes: str = "") -> str:
+    from faultline.queries.feed import KEYED_EVENTS_SQL
+    return f"WITH ev AS ({KEYED_EVENTS_SQL}),\n{_COUNTY_CTES}{more_ctes}\n{body}"
+
+
+EVENTS_BY_COUNTY_SQL = _with_events("""
+SELECT e.quake_id, e.time_utc, e.mag, e.depth_km, e.place, e.lon, e.lat,
+       cs.county_fips, cs.county_name, cs.state_fips
+FROM contained k JOIN ev e USING (quake_id) JOIN cs USING (county_fips)
+""")
+
+UNASSIGNED_EVENTS_SQL = _with_events("""
+SELECT e.quake_id, e.time_utc, e.mag, e.lon, e.lat,
+       coalesce((SELECT bool_or(on_b) FROM per_county p WHERE p.quake_id = e.quake_id), false)
+         AS on_boundary
+FROM ev e WHERE e.quake_id NOT IN (SELECT quake_id FROM contained)
+""")
+
+MULTI_COUNTY_EVENTS_SQL = _with_events("""
+SELECT quake_id, CAST(count(*) AS INTEGER) AS n_counties,
+       string_agg(county_fips, ',' ORDER BY county_fips) AS counties
+FROM contained GROUP BY quake_id HAVING count(*) >= 2
+""")
+
+COUNTY_CENTROIDS_SQL = _with_events("SELECT * FROM county_table")
+
+# Counts, scores and reports at the run clock (the time the last fetch landed).
+_GOLD_CTES = """,
+clock AS (SELECT CAST(max(fetched_at) AS TIMESTAMP) - INTERVAL 14 DAY AS cutoff FROM quake_feed),
+recent AS (SELECT k.county_fips, count(*) AS n FROM contained k JOIN ev e USING (quake_id), clock
+           WHERE e.time_utc >= clock.cutoff AND e.mag >= 2.5 GROUP BY k.county_fips),
+gold_counts AS (SELECT t.*, CAST(coalesce(r.n, 0) AS BIGINT) AS quakes_14d
+                FROM county_table t LEFT JOIN recent r USING (county_fips)),
+gold_risk AS (
+  SELECT *, CAST(CASE WHEN quakes_14d = 0 THEN 0 WHEN quakes_14d <= 2 THEN 20
+                      WHEN quakes_14d <= 5 THEN 40 WHEN quakes_14d <= 10 THEN 60 ELSE 80 END
+                 AS INTEGER) AS risk_score,
+         CASE WHEN quakes_14d = 0 THEN 'No earthquakes (M>=2.5) detected in last 14 days'
+              WHEN quakes_14d = 1 THEN '1 earthquake (M>=2.5) detected in last 14 days'
+              ELSE CAST(quakes_14d AS VARCHAR) || ' earthquakes (M>=2.5) detected in last 14 days'
+         END AS drivers
+  FROM gold_counts)"""
+
+QUAKES_14D_SQL = _with_events("SELECT * FROM gold_counts", _GOLD_CTES)
+RISK_SCORE_SQL = _with_events("SELECT * FROM gold_risk", _GOLD_CTES)
+TOP_RISK_COUNTIES_SQL = _with_events("""
+SELECT * FROM (SELECT *, CAST(row_number() OVER (ORDER BY quakes_14d DESC, county_fips) AS INTEGER)
+               AS rank FROM gold_risk) WHERE rank <= 25""", _GOLD_CTES)
+SCORE_DISTRIBUTION_SQL = _with_events("""
+SELECT risk_score, count(*)::BIGINT AS counties, sum(quakes_14d)::BIGINT AS quakes
+FROM gold_risk GROUP BY risk_score""", _GOLD_CTES)
+STATE_SUMMARY_SQL = _with_events("""
+SELECT state_fips, count(*)::BIGINT AS counties, sum(quakes_14d)::BIGINT AS quakes_14d,
+       max(risk_score) AS max_score, arg_min(county_fips, (-quakes_14d, county_fips)) AS top_county
+FROM gold_risk GROUP BY state_fips""", _GOLD_CTES)
+COUNTY_DAILY_COUNTS_SQL = _with_events("""
+SELECT k.county_fips, CAST(e.time_utc AS DATE) AS day, count(*)::BIGINT AS events
+FROM contained k JOIN ev e USING (quake_id) WHERE e.mag >= 2.5 GROUP BY ALL""")
