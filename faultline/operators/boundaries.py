@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from faultline.functions.geometry import centroid, to_wgs84
-from faultline.functions.rings import repair_polygons
+from faultline.functions.rings import polygons_are_clean, repair_polygons, rings_to_polygons
 from faultline.schemas import POLYGONS
 
 # Accepted attribute names, in order of preference; matched in any case.
@@ -99,20 +99,39 @@ def reproject(shapes: DataFrame) -> DataFrame:
 
 _REPAIR_OUT = StructType([
     StructField("shape_id", LongType()),
-    StructField("coordinates", POLYGONS),
+    StructField("fixed", POLYGONS),
     StructField("repaired", BooleanType()),
 ])
 
 
+def _flat_geometry(coords: Column) -> list[Column]:
+    """Vertices as flat x and y arrays plus each ring's size and part: cheap to hand to Python."""
+    def per_vertex(i):
+        return F.flatten(F.flatten(F.transform(coords, lambda part: F.transform(
+            part, lambda ring: F.transform(ring, lambda v: v[i])))))
+    sizes = F.flatten(F.transform(coords, lambda part: F.transform(part, lambda ring: F.size(ring))))
+    parts = F.flatten(F.transform(coords, lambda part, i: F.transform(part, lambda ring: i)))
+    return [per_vertex(0).alias("xs"), per_vertex(1).alias("ys"), sizes.alias("sizes"),
+            parts.alias("parts")]
+
+
 def _repair_batches(batches):
     for pdf in batches:
-        geoms, flags = [], []
-        for g in pdf["coordinates"]:
-            geom = None if g is None else [[[list(v) for v in ring] for ring in part] for part in g]
-            fixed, changed = repair_polygons(geom)
-            geoms.append(fixed)
+        fixed, flags = [], []
+        for xs, ys, sizes, parts in zip(pdf["xs"], pdf["ys"], pdf["sizes"], pdf["parts"]):
+            if sizes is None:
+                fixed.append(None)
+                flags.append(False)
+                continue
+            geom = rings_to_polygons(xs, ys, sizes, parts)
+            if geom is not None and polygons_are_clean(geom):
+                fixed.append(None)
+                flags.append(False)
+                continue
+            out, changed = repair_polygons(geom)
+            fixed.append(out if changed else None)
             flags.append(bool(changed))
-        yield pd.DataFrame({"shape_id": pdf["shape_id"], "coordinates": geoms, "repaired": flags})
+        yield pd.DataFrame({"shape_id": pdf["shape_id"], "fixed": fixed, "repaired": flags})
 
 
 def repair(shapes: DataFrame) -> DataFrame:
@@ -120,11 +139,16 @@ def repair(shapes: DataFrame) -> DataFrame:
 
     Repeated vertices, spikes and zero-area rings are removed and
     self-crossing rings are split into separate parts; valid shapes keep their
-    coordinates. The per-ring work runs in ``mapInPandas`` on the (bounded)
-    boundary table and is joined back by shape_id.
+    coordinates. The geometry goes to Python as flat vertex arrays; clean
+    shapes are recognised with vectorised checks and only repaired rows come
+    back. The (bounded) boundary table is joined back by shape_id.
     """
-    fixed = shapes.select("shape_id", "coordinates").mapInPandas(_repair_batches, _REPAIR_OUT)
-    return shapes.drop("coordinates").join(fixed, "shape_id", "inner")
+    flat = shapes.select("shape_id", *_flat_geometry(F.col("coordinates")))
+    fixed = flat.mapInPandas(_repair_batches, _REPAIR_OUT)
+    return (shapes.join(fixed, "shape_id", "inner")
+            .withColumn("coordinates", F.when(F.col("repaired"), F.col("fixed"))
+                        .otherwise(F.col("coordinates")))
+            .drop("fixed"))
 
 
 def key_gate(keyed: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -68,11 +68,12 @@ def parse_with_arrival(feed: DataFrame) -> DataFrame:
     """Valid rows with the payload and arrival position the keyed table needs.
 
     Arrival order is (fetched_at, fetch_id, line_no); each fetch is a batch
-    whose clock is its fetched_at.
+    whose clock is its fetched_at. ``raw`` is the whole feature as a struct;
+    the keyed-table reduction renders it as JSON text.
     """
     return feed.filter(is_valid()).select(
         *event_fields(),
-        feature_json().alias("raw"),
+        F.struct("type", "id", "properties", "geometry").alias("raw"),
         F.col("fetched_at").alias("src_fetched_at"),
         F.col("fetch_id").alias("src_fetch_id"),
         F.col("line_no").alias("src_line_no"),

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from faultline.schemas import ARRIVAL_COLUMNS, EVENT_COLUMNS, KEYED_EVENTS
 
@@ -38,11 +39,16 @@ def reduce_batch(rows: DataFrame) -> DataFrame:
     ``clock`` column (the clock of the batch that delivered the row).
     """
     payload = F.struct(*PAYLOAD_COLUMNS, *ARRIVAL_COLUMNS)
-    return (rows.groupBy(KEY)
-            .agg(F.max_by(payload, _arrival()).alias("p"),
-                 F.min("clock").alias("first_clock"),
-                 F.max("clock").alias("last_clock"))
-            .select(KEY, "p.*", "first_clock", "last_clock"))
+    reduced = (rows.groupBy(KEY)
+               .agg(F.max_by(payload, _arrival()).alias("p"),
+                    F.min("clock").alias("first_clock"),
+                    F.max("clock").alias("last_clock"))
+               .select(KEY, "p.*", "first_clock", "last_clock"))
+    # A structured payload is rendered as JSON text once per id, after the
+    # reduction, instead of once per delivered row.
+    if not isinstance(reduced.schema["raw"].dataType, StringType):
+        reduced = reduced.withColumn("raw", F.to_json("raw"))
+    return reduced
 
 
 def last_per_fetch(rows: DataFrame) -> DataFrame:

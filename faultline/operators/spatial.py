@@ -40,45 +40,43 @@ def county_cells(counties: DataFrame, cell_size: float = DEFAULT_CELL_DEGREES) -
     """Grid cells of every county part with the edges each cell needs.
 
     Output: cx, cy, cands = array<struct<county_fips, county_name, state_fips,
-    rings: array<struct<ring, edges>>>>, one candidate per county part whose
-    bounding box covers the cell (ring 0 is the part's shell).
+    rings: array<struct<ring, edges>>>>, one candidate per county part with
+    at least one shell edge in the cell (ring 0 is the part's shell).
+
+    Every edge is exploded into the cells that need it: the grid rows its
+    latitude span touches, from the part's first grid column up to the column
+    of its eastern end. The work is proportional to the output, whatever the
+    size of a county, and the grouping shuffles only the county side.
     """
     g = float(cell_size)
     parts = counties.select("county_fips", "county_name", "state_fips",
                             F.posexplode("geom").alias("part_no", "part"))
     xs = F.flatten(F.transform("part", lambda ring: F.transform(ring, lambda v: v[0])))
-    ys = F.flatten(F.transform("part", lambda ring: F.transform(ring, lambda v: v[1])))
-
-    def edge_with_cells(e):
-        return F.struct(e["x1"], e["y1"], e["x2"], e["y2"],
-                        _cell(F.greatest(e["x1"], e["x2"]), g).alias("cxmax"),
-                        _cell(F.least(e["y1"], e["y2"]), g).alias("cymin"),
-                        _cell(F.greatest(e["y1"], e["y2"]), g).alias("cymax"))
-
-    rings = F.transform("part", lambda ring, j: F.struct(
-        j.alias("ring"), F.transform(ring_edges(ring), edge_with_cells).alias("edges")))
-    boxed = (parts.filter(F.size("part") > 0)
-             .select("county_fips", "county_name", "state_fips", rings.alias("rings"),
-                     xs.alias("xs"), ys.alias("ys"))
-             .select("county_fips", "county_name", "state_fips", "rings",
-                     _cell(F.array_min("xs"), g).alias("cx0"), _cell(F.array_max("xs"), g).alias("cx1"),
-                     _cell(F.array_min("ys"), g).alias("cy0"), _cell(F.array_max("ys"), g).alias("cy1"))
-             .filter(F.col("cx0").isNotNull() & F.col("cy0").isNotNull()))
-    cells = (boxed.withColumn("cx", F.explode(F.sequence("cx0", "cx1")))
-             .withColumn("cy", F.explode(F.sequence("cy0", "cy1"))))
-    cx, cy = F.col("cx"), F.col("cy")
-    in_cell = F.filter(
-        F.transform("rings", lambda r: F.struct(
-            r["ring"].alias("ring"),
-            F.transform(F.filter(r["edges"], lambda e: (e["cymin"] <= cy) & (e["cymax"] >= cy)
-                                 & (e["cxmax"] >= cx)),
-                        lambda e: F.struct(e["x1"], e["y1"], e["x2"], e["y2"])).alias("edges"))),
-        lambda r: F.size(r["edges"]) > 0)
-    cand = cells.select("cx", "cy", F.struct("county_fips", "county_name", "state_fips",
-                                              in_cell.alias("rings")).alias("cand"))
-    # A part whose shell has no edge in this cell cannot contain or touch any of its points.
-    cand = cand.filter(F.exists("cand.rings", lambda r: r["ring"] == 0))
-    return cand.groupBy("cx", "cy").agg(F.collect_list("cand").alias("cands"))
+    rings = (parts.filter(F.size("part") > 0)
+             .select("county_fips", "county_name", "state_fips", "part_no",
+                     _cell(F.array_min(xs), g).alias("cx0"),
+                     F.posexplode("part").alias("ring", "vertices")))
+    edges = (rings.filter(F.col("cx0").isNotNull())
+             .select("county_fips", "county_name", "state_fips", "part_no", "cx0", "ring",
+                     F.explode(ring_edges(F.col("vertices"))).alias("e")))
+    e = F.col("e")
+    # A zero-length edge (a ring's closing repeat) meets no ray and adds no boundary.
+    edges = edges.filter((e["x1"] != e["x2"]) | (e["y1"] != e["y2"]))
+    spans = edges.select(
+        "county_fips", "county_name", "state_fips", "part_no", "ring", "e",
+        F.explode(F.sequence(_cell(F.least(e["y1"], e["y2"]), g),
+                             _cell(F.greatest(e["y1"], e["y2"]), g))).alias("cy"),
+        F.sequence(F.col("cx0"), _cell(F.greatest(e["x1"], e["x2"]), g)).alias("cxs"))
+    placed = spans.select("county_fips", "county_name", "state_fips", "part_no", "ring", "e", "cy",
+                          F.explode("cxs").alias("cx"))
+    per_ring = (placed.groupBy("cx", "cy", "county_fips", "county_name", "state_fips", "part_no",
+                               "ring")
+                .agg(F.collect_list("e").alias("edges")))
+    per_part = (per_ring.groupBy("cx", "cy", "county_fips", "county_name", "state_fips", "part_no")
+                .agg(F.collect_list(F.struct("ring", "edges")).alias("rings"))
+                .filter(F.exists("rings", lambda r: r["ring"] == 0)))
+    cand = F.struct("county_fips", "county_name", "state_fips", "rings")
+    return per_part.groupBy("cx", "cy").agg(F.collect_list(cand).alias("cands"))
 
 
 @dataclass

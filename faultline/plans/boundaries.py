@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.operators import boundaries as ops
+from faultline.operators import spatial
 from faultline.sources.warehouse import PublishRejected, Warehouse
 
 COUNTIES = ("ref", "ref_county")
+CELLS = ("ref", "county_cells")
 CENTROID_VIEW = "ref_county_centroid"
 
 
@@ -50,17 +52,40 @@ def check_keys(counties: DataFrame) -> None:
 
 
 def load_county_boundaries(wh: Warehouse, shapes: DataFrame, source_file: str,
-                           repair: bool = True) -> DataFrame:
-    """Replace ``ref.ref_county`` with one file's counties and return the new table."""
+                           repair: bool = True,
+                           cell_size: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
+    """Replace ``ref.ref_county`` with one file's counties and return the new table.
+
+    Also publishes the grid-cell index of the new counties (``ref.county_cells``),
+    which every point-in-polygon join reads instead of rebuilding it.
+    """
     wh.create_layers()
     counties = prepare_counties(shapes, source_file, repair).drop("source_file")
     # Written first (uncommitted), checked, then committed.
     wh.publish(counties, *COUNTIES, gate=check_keys)
     loaded = wh.read(*COUNTIES)
+    publish_cells(wh, loaded, cell_size)
     publish_centroid_view(wh)
     return loaded
 
 
+def publish_cells(wh: Warehouse, counties: DataFrame,
+                  cell_size: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
+    cells = spatial.county_cells(counties, cell_size).withColumn("cell_size", F.lit(float(cell_size)))
+    wh.publish(cells, *CELLS)
+    return wh.read(*CELLS)
+
+
+def county_cells(wh: Warehouse, cell_size: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
+    """The stored cell index when it was built for ``cell_size``, else a fresh one."""
+    if wh.exists(*CELLS):
+        stored = wh.read(*CELLS)
+        row = stored.select("cell_size").limit(1).first()
+        if row is None or row[0] == float(cell_size):
+            return stored.drop("cell_size")
+    return spatial.county_cells(wh.read(*COUNTIES), cell_size)
+
+
 def publish_centroid_view(wh: Warehouse) -> DataFrame:
     """(Re)create the centroid view over the current county table."""
     view = ops.county_centroids(wh.read(*COUNTIES))

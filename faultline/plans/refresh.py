@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators import keyed, quality, scoring, spatial
 from faultline.operators.boundaries import county_centroids
+from faultline.plans import boundaries as boundary_plan
 from faultline.plans.boundaries import COUNTIES
 from faultline.plans.ingest import BRONZE
 from faultline.schemas import EVENTS_BY_COUNTY_COLUMNS
@@ -26,10 +27,12 @@ GOLD_RISK = ("gold", "risk_score_by_county")
 EVENT_COLUMNS = ["quake_id", "time_utc", "mag", "depth_km", "place", "lon", "lat"]
 
 
-def events_by_county(events: DataFrame, counties: DataFrame,
+def events_by_county(events: DataFrame, cells: DataFrame,
                      cell_size: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
-    """One row per (event, county strictly containing it); no time or magnitude filter."""
-    cells = spatial.county_cells(counties, cell_size)
+    """One row per (event, county strictly containing it); no time or magnitude filter.
+
+    ``cells`` is the county grid-cell index built with ``cell_size``.
+    """
     return spatial.assign(events.select(*EVENT_COLUMNS), cells, cell_size) \
         .select(*EVENTS_BY_COUNTY_COLUMNS)
 
@@ -94,7 +97,8 @@ def refresh_scores(wh: Warehouse, as_of: dt.datetime,
     """Rebuild silver and gold from the current bronze and county tables."""
     wh.create_layers()
     counties = wh.read(*COUNTIES)
-    silver = publish_silver(wh, events_by_county(wh.read(*BRONZE), counties, cell_size))
+    cells = boundary_plan.county_cells(wh, cell_size)
+    silver = publish_silver(wh, events_by_county(wh.read(*BRONZE), cells, cell_size))
     risk = publish_scores(wh, counties, silver, as_of, days, min_magnitude)
     if run_tests:
         run_data_tests(wh)
@@ -113,5 +117,6 @@ def refresh_silver_incremental(wh: Warehouse, touched_ids: DataFrame,
     bronze = wh.read(*BRONZE)
     silver = wh.read(*SILVER)
     kept = silver.join(ids, keyed.KEY, "left_anti").select(*EVENTS_BY_COUNTY_COLUMNS)
-    fresh = events_by_county(bronze.join(ids, keyed.KEY, "left_semi"), wh.read(*COUNTIES), cell_size)
+    fresh = events_by_county(bronze.join(ids, keyed.KEY, "left_semi"),
+                             boundary_plan.county_cells(wh, cell_size), cell_size)
     return publish_silver(wh, kept.unionByName(fresh))
