@@ -42,7 +42,14 @@ def with_event_date(df: DataFrame) -> DataFrame:
 
 
 def publish_silver(wh: Warehouse, silver: DataFrame) -> DataFrame:
-    wh.publish(with_event_date(silver), *SILVER, partition_by=["event_date"])
+    """Write silver partitioned by event date.
+
+    The rebalance hint lets adaptive execution size the write tasks per date
+    (splitting a swarm day, merging quiet ones) instead of every task writing
+    a small file into every date folder.
+    """
+    dated = with_event_date(silver).hint("rebalance", "event_date")
+    wh.publish(dated, *SILVER, partition_by=["event_date"])
     return wh.read(*SILVER)
 
 

@@ -34,9 +34,10 @@ def stream_checkpoint(spark: SparkSession, wh: Warehouse, name: str) -> str:
 
 def read_landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                        files_per_trigger: int = 1) -> DataFrame:
-    """Landed feed files arriving in ``folder`` (those matching ``file_glob``)."""
+    """Landed feed files arriving in ``folder`` or below it (those matching ``file_glob``)."""
     return (spark.readStream.schema(LANDED_FEED)
             .option("maxFilesPerTrigger", files_per_trigger)
+            .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", file_glob).parquet(folder))
 
 
