@@ -160,5 +160,9 @@ def assign(events: DataFrame, cells: DataFrame, cell_size: float = DEFAULT_CELL_
     county_fips, county_name and state_fips. Events in no county give no row.
     """
     located = locate(events, cells, cell_size, **kwargs)
-    return (located.select(*events.columns, F.explode("counties").alias("c"))
+    # explode_outer plus a filter on the element: a plain explode would let the
+    # optimizer add "size(counties) > 0" below the projection, evaluating the
+    # whole containment test a second time inside the join condition.
+    return (located.select(*events.columns, F.explode_outer("counties").alias("c"))
+            .filter(F.col("c").isNotNull())
             .select(*events.columns, "c.county_fips", "c.county_name", "c.state_fips"))

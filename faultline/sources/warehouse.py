@@ -181,13 +181,17 @@ class Warehouse:
 
     def _register_view(self, layer: str, name: str, path: str,
                        partition_by: Sequence[str] | None = None) -> None:
-        """Point the catalog table ``<layer>.<name>`` at the committed version."""
+        """Point the catalog table ``<layer>.<name>`` at the committed version.
+
+        The table is declared with the version's stored schema, so no files
+        are read to infer it.
+        """
         if not self.spark.catalog.databaseExists(layer):
             return
+        schema = StructType.fromJson(json.loads(self._read_text(f"{path}/{SCHEMA_FILE}")))
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        try:
-            self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{path}'")
-            if partition_by:
-                self.spark.catalog.recoverPartitions(f"{layer}.{name}")
-        except Exception:  # an empty version has no files to take a schema from
-            self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+        self.spark.sql(f"CREATE TABLE {layer}.{name} ({cols}) USING parquet{parts} LOCATION '{path}'")
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
