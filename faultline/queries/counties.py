@@ -60,3 +60,81 @@ def county_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = run_warehouse(spark, "centroids")
     plan.load_county_boundaries(wh, county_shapes(spark, data_dir), MAIN_FILE)
     return plan.publish_centroid_view(wh)
+
+
+# -- the same results in SQL ------------------------------------------------------
+# Attribute names per file, and the first alias present (spellings of one
+# alias: the first in byte order).
+_RESOLVED_CTE = """
+names AS (SELECT source_file, list_sort(list_distinct(flatten(list(map_keys(attributes)))))
+                 AS keys FROM county_shapes GROUP BY source_file),
+resolved AS (
+  SELECT source_file, keys,
+    coalesce(list_min(list_filter(keys, lambda k: upper(k) = 'STATEFP')),
+             list_min(list_filter(keys, lambda k: upper(k) = 'STATEFP20')),
+             list_min(list_filter(keys, lambda k: upper(k) = 'STATEFP10'))) AS state_col,
+    coalesce(list_min(list_filter(keys, lambda k: upper(k) = 'COUNTYFP')),
+             list_min(list_filter(keys, lambda k: upper(k) = 'COUNTYFP20')),
+             list_min(list_filter(keys, lambda k: upper(k) = 'COUNTYFP10'))) AS county_col,
+    coalesce(list_min(list_filter(keys, lambda k: upper(k) = 'NAME')),
+             list_min(list_filter(keys, lambda k: upper(k) = 'NAMELSAD'))) AS name_col
+  FROM names)
+"""
+
+RESOLVED_COLUMNS_SQL = f"""
+WITH {_RESOLVED_CTE}
+SELECT source_file, state_col, county_col, name_col,
+       state_col IS NOT NULL AND county_col IS NOT NULL AND name_col IS NOT NULL AS ok,
+       CASE WHEN state_col IS NULL OR county_col IS NULL OR name_col IS NULL
+            THEN array_to_string(keys, ',') END AS found
+FROM resolved
+"""
+
+_KEYED_CTE = _RESOLVED_CTE + """,
+keyed AS (
+  SELECT s.shape_id, s.source_file, r.state_col IS NOT NULL AND r.county_col IS NOT NULL
+           AND r.name_col IS NOT NULL AS ok,
+         lpad(s.attributes[r.state_col], CAST(greatest(2, length(s.attributes[r.state_col])) AS INTEGER), '0')
+           AS state_fips,
+         lpad(s.attributes[r.state_col], CAST(greatest(2, length(s.attributes[r.state_col])) AS INTEGER), '0')
+           || lpad(s.attributes[r.county_col], CAST(greatest(3, length(s.attributes[r.county_col])) AS INTEGER), '0')
+           AS county_fips,
+         s.attributes[r.name_col] AS county_name
+  FROM county_shapes s JOIN resolved r USING (source_file))
+"""
+
+MAIN_FILE_KEYS_SQL = f"""
+WITH {_KEYED_CTE}
+SELECT shape_id, state_fips, county_fips, county_name FROM keyed
+WHERE source_file = 'counties_main.zip'
+"""
+
+KEY_GATE_SQL = f"""
+WITH {_KEYED_CTE},
+per_key AS (SELECT source_file, any_value(ok) AS ok, county_fips, count(*) AS n FROM keyed GROUP BY ALL),
+per_file AS (SELECT source_file, bool_and(ok) AS ok, sum(n)::BIGINT AS rows,
+                    coalesce(sum(n) FILTER (WHERE county_fips IS NULL), 0)::BIGINT AS null_keys,
+                    count(*) FILTER (WHERE county_fips IS NOT NULL AND n > 1)::BIGINT AS repeated_keys
+             FROM per_key GROUP BY source_file)
+SELECT source_file, ok AS columns_ok,
+       CASE WHEN ok THEN rows END AS rows, CASE WHEN ok THEN null_keys END AS null_keys,
+       CASE WHEN ok THEN repeated_keys END AS repeated_keys,
+       ok AND null_keys = 0 AND repeated_keys = 0 AS passes
+FROM per_file
+"""
+
+# Inverse spherical mercator for EPSG:3857; degrees are kept as they are.
+REPROJECTED_SQL = """
+SELECT shape_id, CASE WHEN crs = 'EPSG:3857' THEN
+         list_transform(coordinates, lambda p: list_transform(p, lambda r: list_transform(r, lambda v: [
+           degrees(v[1] / 6378137.0), degrees(2 * atan(exp(v[2] / 6378137.0)) - pi() / 2)])))
+       ELSE coordinates END AS coordinates
+FROM county_shapes
+"""
+
+LOADED_MAIN_FILE_SQL = f"""
+WITH {_KEYED_CTE}
+SELECT k.county_fips, k.state_fips, k.county_name, s.coordinates AS geom
+FROM keyed k JOIN county_shapes s USING (shape_id) WHERE k.source_file = 'counties_main.zip'
+"""
+

@@ -188,20 +188,32 @@ def ingest_quake_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.event_view(_replayed(spark, data_dir, "ingest"))
 
 
-KEYED_EVENTS_SQL = f"""
+def keyed_events_sql(where: str = "TRUE", clock: str | None = None) -> str:
+    """The keyed event table replayed from the landed rows matching ``where``.
+
+    With ``clock`` every row is applied at that clock instead of its fetch's.
+    """
+    first = f"CAST(min(fetched_at) AS TIMESTAMP)" if clock is None else clock
+    last = f"CAST(max(fetched_at) AS TIMESTAMP)" if clock is None else clock
+    return f"""
+SELECT quake_id, time_utc, mag, place, lon, lat, depth_km, raw, ingested_at, updated_at FROM (
 WITH v AS (SELECT *, (fetched_at, fetch_id, line_no) AS arrival FROM quake_feed
-           WHERE {VALID_ROWS_SQL})
+           WHERE {VALID_ROWS_SQL} AND ({where}))
 SELECT id AS quake_id, epoch_ms(arg_max_null(properties.time, arrival)) AS time_utc,
   arg_max_null(properties.mag, arrival) AS mag, arg_max_null(properties.place, arrival) AS place,
-  arg_max_null(geometry.coordinates[1], arrival) AS lon, arg_max_null(geometry.coordinates[2], arrival) AS lat,
+  arg_max_null(geometry.coordinates[1], arrival) AS lon,
+  arg_max_null(geometry.coordinates[2], arrival) AS lat,
   arg_max_null(geometry.coordinates[3], arrival) AS depth_km,
   arg_max_null(to_json({{'type': type, 'id': id, 'properties': properties, 'geometry': geometry}}),
           arrival) AS raw,
-  CAST(min(fetched_at) AS TIMESTAMP) AS ingested_at, CAST(max(fetched_at) AS TIMESTAMP) AS updated_at
-FROM v GROUP BY id
+  {first} AS ingested_at, {last} AS updated_at
+FROM v GROUP BY id)
 """
 
 
+KEYED_EVENTS_SQL = keyed_events_sql()
+
+
 def events_in_time_range(spark: SparkSession, data_dir: str, t1: dt.datetime | None = None,
                          t2: dt.datetime | None = None) -> DataFrame:
     """Keyed events with t1 <= time_utc < t2 (default: the 14 days before the run clock)."""
@@ -290,3 +302,50 @@ def resume_ingest_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFra
         ingest.ingest_landed(wh, feed.filter(F.col("fetched_at") <= F.lit(row[0])), batch="before-stop")
     clock = feed_clock(feed)
     return keyed.event_view(ingest.resume_from_checkpoint(wh, feed, state, clock=clock))
+
+
+# Cut halfway between the first and the last fetch; the batch is applied at the last fetch's time.
+QUAKE_UPSERT_SQL = f"""
+WITH b AS (SELECT epoch_us(min(fetched_at)) AS a, epoch_us(max(fetched_at)) AS z FROM quake_feed),
+cut AS (SELECT make_timestamp(a + (z - a) // 2) AS cut, make_timestamp(z) AS clock FROM b),
+stored AS ({keyed_events_sql("CAST(fetched_at AS TIMESTAMP) < (SELECT cut FROM cut)")}),
+batch AS ({keyed_events_sql("CAST(fetched_at AS TIMESTAMP) >= (SELECT cut FROM cut)",
+                            "(SELECT any_value(clock) FROM cut)")})
+SELECT coalesce(n.quake_id, s.quake_id) AS quake_id,
+  CASE WHEN n.quake_id IS NULL THEN s.time_utc ELSE n.time_utc END AS time_utc,
+  CASE WHEN n.quake_id IS NULL THEN s.mag ELSE n.mag END AS mag,
+  CASE WHEN n.quake_id IS NULL THEN s.place ELSE n.place END AS place,
+  CASE WHEN n.quake_id IS NULL THEN s.lon ELSE n.lon END AS lon,
+  CASE WHEN n.quake_id IS NULL THEN s.lat ELSE n.lat END AS lat,
+  CASE WHEN n.quake_id IS NULL THEN s.depth_km ELSE n.depth_km END AS depth_km,
+  CASE WHEN n.quake_id IS NULL THEN s.raw ELSE n.raw END AS raw,
+  coalesce(s.ingested_at, n.ingested_at) AS ingested_at,
+  coalesce(n.updated_at, s.updated_at) AS updated_at
+FROM stored s FULL OUTER JOIN batch n ON s.quake_id = n.quake_id
+"""
+
+BRONZE_GATE_SQL = f"""
+WITH k AS ({KEYED_EVENTS_SQL}), per AS (SELECT quake_id, count(*) AS n,
+  count(*) FILTER (WHERE time_utc IS NULL OR lon IS NULL OR lat IS NULL OR ingested_at IS NULL
+                   OR updated_at IS NULL) AS nr FROM k GROUP BY quake_id)
+SELECT sum(n)::BIGINT AS rows, coalesce(sum(n) FILTER (WHERE quake_id IS NULL), 0)::BIGINT AS null_keys,
+       count(*) FILTER (WHERE quake_id IS NOT NULL AND n > 1)::BIGINT AS repeated_keys,
+       sum(nr)::BIGINT AS null_required,
+       coalesce(sum(n) FILTER (WHERE quake_id IS NULL), 0) = 0
+         AND count(*) FILTER (WHERE quake_id IS NOT NULL AND n > 1) = 0 AND sum(nr) = 0 AS passes
+FROM per
+"""
+
+ADVANCED_CHECKPOINT_SQL = """
+WITH c AS (SELECT CAST(max(fetched_at) AS TIMESTAMP) AS t FROM quake_feed)
+SELECT source_name,
+       CASE WHEN source_name = 'quake_feed' THEN c.t ELSE CAST(last_success_ts AS TIMESTAMP) END
+         AS last_success_ts,
+       CASE WHEN source_name = 'quake_feed' THEN c.t ELSE CAST(updated_at AS TIMESTAMP) END
+         AS updated_at,
+       notes
+FROM feed_checkpoints, c
+UNION ALL
+SELECT 'quake_feed', t, t, NULL FROM c
+WHERE NOT EXISTS (SELECT 1 FROM feed_checkpoints WHERE source_name = 'quake_feed')
+"""

@@ -29,3 +29,61 @@ def ingest_saved_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = run_warehouse(spark, "responses")
     saved = feed_responses(spark, data_dir)
     return keyed.event_view(ingest.ingest_responses(wh, saved))
+
+
+# -- the same results in SQL ------------------------------------------------------
+_USABLE = """CASE WHEN status_code = 200 AND json_valid(body)
+             THEN json_type(body) = 'OBJECT' AND json_type(body, '$.features') = 'ARRAY'
+             ELSE false END"""
+
+_ELEMENTS_CTE = f"""
+elements AS (
+  SELECT response_id, pos, json_extract(body, '$.features[' || pos || ']') AS e
+  FROM (SELECT response_id, body,
+               unnest(range(CAST(json_array_length(body, '$.features') AS BIGINT))) AS pos
+        FROM feed_responses WHERE {_USABLE}))
+"""
+
+FEED_DOCUMENTS_SQL = f"""
+WITH {_ELEMENTS_CTE}
+SELECT response_id, CAST(pos AS INTEGER) AS position,
+       CASE WHEN json_type(e) = 'NULL' THEN NULL ELSE CAST(e AS VARCHAR) END AS feature
+FROM elements
+"""
+
+# A feature is valid when it is an object with id, properties, properties.time
+# and geometry present and not null, and coordinates 0 and 1 read as numbers.
+_VALID_FEATURE = """json_type(e) = 'OBJECT'
+  AND coalesce(json_type(e, '$.id'), 'NULL') <> 'NULL'
+  AND coalesce(json_type(e, '$.properties'), 'NULL') <> 'NULL'
+  AND coalesce(json_type(e, '$.properties.time'), 'NULL') <> 'NULL'
+  AND coalesce(json_type(e, '$.geometry'), 'NULL') <> 'NULL'
+  AND TRY_CAST(json_extract_string(e, '$.geometry.coordinates[0]') AS DOUBLE) IS NOT NULL
+  AND TRY_CAST(json_extract_string(e, '$.geometry.coordinates[1]') AS DOUBLE) IS NOT NULL"""
+
+RESPONSE_AUDIT_SQL = f"""
+WITH {_ELEMENTS_CTE},
+counts AS (SELECT response_id, count(*) AS features, count(*) FILTER (WHERE {_VALID_FEATURE}) AS valid
+           FROM elements GROUP BY response_id)
+SELECT r.response_id, r.status_code, coalesce({_USABLE}, false) AS ok,
+       coalesce(c.features, 0)::BIGINT AS features, coalesce(c.valid, 0)::BIGINT AS valid,
+       (coalesce(c.features, 0) - coalesce(c.valid, 0))::BIGINT AS skipped
+FROM feed_responses r LEFT JOIN counts c USING (response_id)
+"""
+
+
+def _feed_text(expr: str) -> str:
+    return (f"strftime({expr}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN strftime({expr}, '%f') = '000000' "
+            f"THEN '' ELSE '.' || strftime({expr}, '%f') END || 'Z'")
+
+
+REQUEST_SLICES_SQL = f"""
+WITH w AS (SELECT response_id, min_magnitude, CAST(window_start AS TIMESTAMP) AS s,
+                  CAST(window_end AS TIMESTAMP) AS e FROM feed_responses WHERE window_end > window_start),
+k AS (SELECT *, unnest(range(CAST(ceil((epoch_us(e) - epoch_us(s)) / 86400000000.0) AS BIGINT))) AS k
+      FROM w),
+b AS (SELECT response_id, min_magnitude, k, s + to_microseconds(k * 86400000000) AS a,
+             least(s + to_microseconds((k + 1) * 86400000000), e) AS z FROM k)
+SELECT response_id, CAST(k AS INTEGER) AS slice_no, {_feed_text('a')} AS starttime,
+       {_feed_text('z')} AS endtime, min_magnitude FROM b
+"""

@@ -319,3 +319,50 @@ FROM gold_risk GROUP BY state_fips""", _GOLD_CTES)
 COUNTY_DAILY_COUNTS_SQL = _with_events("""
 SELECT k.county_fips, CAST(e.time_utc AS DATE) AS day, count(*)::BIGINT AS events
 FROM contained k JOIN ev e USING (quake_id) WHERE e.mag >= 2.5 GROUP BY ALL""")
+
+NOT_NULL_REPORT_SQL = _with_events("""
+SELECT 'bronze.usgs_earthquakes' AS table_name, 'quake_id' AS column_name, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE quake_id IS NULL)::BIGINT AS nulls,
+       count(*) FILTER (WHERE quake_id IS NULL) = 0 AS passed FROM ev
+UNION ALL SELECT 'gold.quakes_14d_by_county', 'county_fips', count(*),
+       count(*) FILTER (WHERE county_fips IS NULL), count(*) FILTER (WHERE county_fips IS NULL) = 0
+       FROM gold_counts
+UNION ALL SELECT 'gold.quakes_14d_by_county', 'quakes_14d', count(*),
+       count(*) FILTER (WHERE quakes_14d IS NULL), count(*) FILTER (WHERE quakes_14d IS NULL) = 0
+       FROM gold_counts
+UNION ALL SELECT 'gold.risk_score_by_county', 'county_fips', count(*),
+       count(*) FILTER (WHERE county_fips IS NULL), count(*) FILTER (WHERE county_fips IS NULL) = 0
+       FROM gold_risk
+UNION ALL SELECT 'gold.risk_score_by_county', 'risk_score', count(*),
+       count(*) FILTER (WHERE risk_score IS NULL), count(*) FILTER (WHERE risk_score IS NULL) = 0
+       FROM gold_risk""", _GOLD_CTES)
+
+_SCORE_CASE = """CAST(CASE WHEN {n} = 0 THEN 0 WHEN {n} <= 2 THEN 20 WHEN {n} <= 5 THEN 40
+                 WHEN {n} <= 10 THEN 60 ELSE 80 END AS INTEGER)"""
+
+# Midnights (UTC) of every day on which a fetch landed.
+BACKFILL_DAILY_SQL = _with_events(f"""
+SELECT c.county_fips, d.day, count(s.quake_id)::BIGINT AS quakes_14d,
+       {_SCORE_CASE.format(n="count(s.quake_id)")} AS risk_score
+FROM cs c CROSS JOIN days d
+LEFT JOIN sig s ON s.county_fips = c.county_fips
+  AND s.time_utc >= CAST(d.day AS TIMESTAMP) - INTERVAL 14 DAY
+GROUP BY c.county_fips, d.day""", """,
+days AS (SELECT CAST(unnest(range(CAST(CAST(min(fetched_at) AS DATE) AS TIMESTAMP),
+                                 CAST(CAST(max(fetched_at) AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY,
+                                 INTERVAL 1 DAY)) AS DATE) AS day FROM quake_feed),
+sig AS (SELECT k.county_fips, e.quake_id, e.time_utc FROM contained k JOIN ev e USING (quake_id)
+        WHERE e.mag >= 2.5)""")
+
+# The run clock against a week earlier.
+SCORE_CHANGES_SQL = _with_events(f"""
+SELECT county_fips, {_SCORE_CASE.format(n="o")} AS old_score, {_SCORE_CASE.format(n="w")} AS new_score,
+       o AS old_quakes, w AS new_quakes
+FROM (SELECT c.county_fips,
+        count(s.quake_id) FILTER (WHERE s.time_utc >= t.new_cut - INTERVAL 7 DAY)::BIGINT AS o,
+        count(s.quake_id) FILTER (WHERE s.time_utc >= t.new_cut)::BIGINT AS w
+      FROM cs c CROSS JOIN t LEFT JOIN sig s ON s.county_fips = c.county_fips GROUP BY c.county_fips)
+WHERE {_SCORE_CASE.format(n="o")} <> {_SCORE_CASE.format(n="w")}""", """,
+t AS (SELECT CAST(max(fetched_at) AS TIMESTAMP) - INTERVAL 14 DAY AS new_cut FROM quake_feed),
+sig AS (SELECT k.county_fips, e.quake_id, e.time_utc FROM contained k JOIN ev e USING (quake_id)
+        WHERE e.mag >= 2.5)""")

@@ -51,6 +51,10 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return round(v, 6)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if v is pd.NaT:
         return None
     return v

@@ -56,3 +56,17 @@ def test_keyed_events_match_sql(spark, data_root):
         mine = {r.quake_id: strip(json.loads(r.raw)) for r in got.select("quake_id", "raw").collect()}
         theirs = {q: strip(json.loads(r)) for q, r in zip(want.column("quake_id"), want.column("raw"))}
         assert mine == theirs
+
+
+@pytest.mark.parametrize("query,sql", [
+    (feed.quake_upsert, feed.QUAKE_UPSERT_SQL),
+    (feed.bronze_write_gate, feed.BRONZE_GATE_SQL),
+    (feed.advance_checkpoint, feed.ADVANCED_CHECKPOINT_SQL),
+    (feed.resume_ingest_from_checkpoint, feed.KEYED_EVENTS_SQL),
+], ids=["quake_upsert", "bronze_write_gate", "advance_checkpoint", "resume_ingest_from_checkpoint"])
+def test_jobs_match_sql(spark, data_root, query, sql):
+    for d in _dirs(data_root):
+        got, want = query(spark, d), duck(sql, d)
+        if "raw" in got.columns:
+            got, want = got.drop("raw"), want.drop(["raw"])
+        assert_same(got, want)

@@ -27,3 +27,13 @@ CASES = [
 def test_query_matches_sql(spark, data_root, query, sql):
     d = os.path.join(data_root, "sf0.01")
     assert_same(query(spark, d), duck(sql, d))
+
+
+@pytest.mark.parametrize("query,sql", [
+    (scores.quality_not_null, scores.NOT_NULL_REPORT_SQL),
+    (scores.risk_score_backfill_daily, scores.BACKFILL_DAILY_SQL),
+    (scores.risk_score_changes, scores.SCORE_CHANGES_SQL),
+], ids=["quality_not_null", "risk_score_backfill_daily", "risk_score_changes"])
+def test_reports_match_sql(spark, data_root, query, sql):
+    d = os.path.join(data_root, "sf0.01")
+    assert_same(query(spark, d), duck(sql, d))
