@@ -24,8 +24,9 @@ PAYLOAD_COLUMNS = ["time_utc", "mag", "place", "lon", "lat", "depth_km", "raw"]
 KEY = "quake_id"
 
 # Above this many batch rows the merge shuffles both sides instead of
-# broadcasting the batch.
-DEFAULT_BROADCAST_BATCH_ROWS = 2_000_000
+# broadcasting the batch. A reduced row carries the feature JSON (under 1 KB
+# for feed features), so the broadcast stays well under 256 MB.
+DEFAULT_BROADCAST_BATCH_ROWS = 250_000
 
 
 def _arrival(prefix: str = "") -> Column:

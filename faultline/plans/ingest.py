@@ -43,7 +43,7 @@ def upsert_rows(wh: Warehouse, rows: DataFrame,
     Returns the newly committed keyed table.
     """
     reduced = keyed.reduce_batch(rows)
-    if wh.exists(*BRONZE):
+    if wh.exists(*BRONZE) and wh.read(*BRONZE).limit(1).count() > 0:
         reduced = reduced.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             merged = keyed.merge(wh.read(*BRONZE), reduced, batch_rows=reduced.count(),
