@@ -42,6 +42,7 @@ class Warehouse:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._layers: set[str] = set()
 
     # -- file system helpers -------------------------------------------------
     def _fs(self, path: str):
@@ -82,9 +83,12 @@ class Warehouse:
     def create_layers(self, layers: Sequence[str] = LAYERS) -> None:
         """Create the layer folders and databases if absent (repeatable)."""
         for layer in layers:
+            if layer in self._layers:
+                continue
             fs, p = self._fs(f"{self.root}/{layer}")
             fs.mkdirs(p)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
+            self._layers.add(layer)
 
     def versions(self, layer: str, name: str) -> list[int]:
         """Committed versions of a table, oldest first."""
