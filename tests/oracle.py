@@ -74,3 +74,12 @@ def assert_same(spark_df, want: Result) -> None:
     assert len(a) == len(b), (len(a), len(b))
     diff = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diff, diff[:3]
+
+
+def odd_dir(data_root: str) -> str | None:
+    """The small tables with nulls and repeated rows, beside or inside the data folder."""
+    for candidate in (os.path.join(data_root, "odd"),
+                      os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")):
+        if os.path.isdir(candidate):
+            return candidate
+    return None

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from faultline.queries import feed
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, odd_dir
 
 CASES = [
     (feed.parse_feed_features, feed.PARSED_FEED_FEATURES_SQL),
@@ -26,13 +26,8 @@ CASES = [
 
 
 def _dirs(data_root):
-    dirs = [os.path.join(data_root, "sf0.001")]
-    odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
-    if os.path.isdir(os.path.join(data_root, "odd")):
-        dirs.append(os.path.join(data_root, "odd"))
-    elif os.path.isdir(odd):
-        dirs.append(odd)
-    return dirs
+    odd = odd_dir(data_root)
+    return [os.path.join(data_root, "sf0.001")] + ([odd] if odd else [])
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])

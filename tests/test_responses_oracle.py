@@ -8,15 +8,12 @@ import os
 import pytest
 
 from faultline.queries import responses
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, odd_dir
 
 
 def _dirs(data_root):
-    out = [os.path.join(data_root, "sf0.01")]
-    odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
-    if os.path.isdir(odd):
-        out.append(odd)
-    return out
+    odd = odd_dir(data_root)
+    return [os.path.join(data_root, "sf0.01")] + ([odd] if odd else [])
 
 
 @pytest.mark.parametrize("query,sql", [
