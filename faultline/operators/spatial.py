@@ -40,8 +40,9 @@ def county_cells(counties: DataFrame, cell_size: float = DEFAULT_CELL_DEGREES) -
     """Grid cells of every county part with the edges each cell needs.
 
     Output: cx, cy, cands = array<struct<county_fips, county_name, state_fips,
-    rings: array<struct<ring, edges>>>>, one candidate per county part with
-    at least one shell edge in the cell (ring 0 is the part's shell).
+    rings: array<struct<ring, base, edges>>>>, one candidate per county part
+    with a shell edge at or east of the cell (ring 0 is the part's shell);
+    ``base`` is the parity of the ring edges every point of the cell crosses.
 
     Every edge is exploded into the cells that need it: the grid rows its
     latitude span touches, from the part's first grid column up to the column
@@ -62,18 +63,28 @@ def county_cells(counties: DataFrame, cell_size: float = DEFAULT_CELL_DEGREES) -
     e = F.col("e")
     # A zero-length edge (a ring's closing repeat) meets no ray and adds no boundary.
     edges = edges.filter((e["x1"] != e["x2"]) | (e["y1"] != e["y2"]))
+    lo_y, hi_y = F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])
     spans = edges.select(
         "county_fips", "county_name", "state_fips", "part_no", "ring", "e",
-        F.explode(F.sequence(_cell(F.least(e["y1"], e["y2"]), g),
-                             _cell(F.greatest(e["y1"], e["y2"]), g))).alias("cy"),
+        F.explode(F.sequence(_cell(lo_y, g), _cell(hi_y, g))).alias("cy"),
         F.sequence(F.col("cx0"), _cell(F.greatest(e["x1"], e["x2"]), g)).alias("cxs"))
     placed = spans.select("county_fips", "county_name", "state_fips", "part_no", "ring", "e", "cy",
                           F.explode("cxs").alias("cx"))
+    # An edge that spans the cell's whole row band and lies wholly east of the
+    # cell is crossed by the eastward ray of every point in the cell: it adds a
+    # constant 1 to the ring's parity and cannot touch such a point, so it is
+    # folded into ``base`` instead of being tested per event. The margin keeps
+    # the rule exact for points whose cell index was rounded at a cell border.
+    eps = g * 1e-9
+    band_lo, band_hi = F.col("cy") * g, (F.col("cy") + 1) * g
+    constant = ((lo_y <= band_lo - eps) & (hi_y >= band_hi + eps)
+                & (F.least(e["x1"], e["x2"]) > (F.col("cx") + 1) * g + eps))
     per_ring = (placed.groupBy("cx", "cy", "county_fips", "county_name", "state_fips", "part_no",
                                "ring")
-                .agg(F.collect_list("e").alias("edges")))
+                .agg(F.collect_list(F.when(~constant, e)).alias("edges"),
+                     (F.sum(constant.cast("int")) % 2 == 1).alias("base")))
     per_part = (per_ring.groupBy("cx", "cy", "county_fips", "county_name", "state_fips", "part_no")
-                .agg(F.collect_list(F.struct("ring", "edges")).alias("rings"))
+                .agg(F.collect_list(F.struct("ring", "base", "edges")).alias("rings"))
                 .filter(F.exists("rings", lambda r: r["ring"] == 0)))
     cand = F.struct("county_fips", "county_name", "state_fips", "rings")
     return per_part.groupBy("cx", "cy").agg(F.collect_list(cand).alias("cands"))
@@ -98,8 +109,9 @@ def measure_cells(cells: DataFrame) -> CellTableSize:
     return CellTableSize(int(row[0] or 0), int(row[1] or 0))
 
 
-def _odd_crossings(edges: Column, px: Column, py: Column) -> Column:
-    return F.aggregate(edges, F.lit(False), lambda acc, e: acc != crosses_ray(e, px, py))
+def _odd_crossings(ring: Column, px: Column, py: Column) -> Column:
+    """Parity of the ring's crossings of the point's eastward ray."""
+    return F.aggregate(ring["edges"], ring["base"], lambda acc, e: acc != crosses_ray(e, px, py))
 
 
 def candidate_hits(cands: Column, px: Column, py: Column) -> Column:
@@ -113,8 +125,8 @@ def candidate_hits(cands: Column, px: Column, py: Column) -> Column:
         c["state_fips"].alias("state_fips"),
         F.exists(c["rings"], lambda r: F.exists(r["edges"], lambda e: on_edge(e, px, py)))
         .alias("on_b"),
-        (F.exists(c["rings"], lambda r: (r["ring"] == 0) & _odd_crossings(r["edges"], px, py))
-         & ~F.exists(c["rings"], lambda r: (r["ring"] > 0) & _odd_crossings(r["edges"], px, py)))
+        (F.exists(c["rings"], lambda r: (r["ring"] == 0) & _odd_crossings(r, px, py))
+         & ~F.exists(c["rings"], lambda r: (r["ring"] > 0) & _odd_crossings(r, px, py)))
         .alias("inside")))
 
 
