@@ -74,3 +74,23 @@ def test_key_gate_and_failed_load_keeps_table(spark, scratch_dir):
     with pytest.raises(PublishRejected):
         plan.load_county_boundaries(wh, df, "dup.zip")
     assert sorted(r.county_fips for r in wh.read(*plan.COUNTIES).collect()) == ["01001", "01003"]
+
+
+def test_each_boundary_file_loads_or_is_refused(spark, small_dir, scratch_dir):
+    from faultline.queries.common import county_shapes
+
+    shapes = county_shapes(spark, small_dir)
+    wh = Warehouse(spark, scratch_dir)
+    main = plan.load_county_boundaries(wh, shapes, "counties_main.zip")
+    assert main.count() == shapes.filter("source_file = 'counties_main.zip'").count()
+    west = plan.load_county_boundaries(wh, shapes, "counties_west.geojson")
+    assert west.filter("repaired").count() > 0
+    assert west.filter("length(county_fips) = 6").count() >= 1      # a four-digit county code
+    east = plan.load_county_boundaries(wh, shapes, "counties_east.shp").collect()
+    lons = [v[0] for r in east if r.geom for p in r.geom for ring in p for v in ring]
+    assert lons and all(-180 <= x <= 180 for x in lons)            # metres brought to degrees
+    with pytest.raises(PublishRejected):
+        plan.load_county_boundaries(wh, shapes, "counties_2010.zip")
+    with pytest.raises(ops.MissingBoundaryColumns, match="TRACTCE"):
+        plan.load_county_boundaries(wh, shapes, "tracts_misc.zip")
+    assert wh.read(*plan.COUNTIES).count() == len(east)
