@@ -71,11 +71,29 @@ def load_county_boundaries(wh: Warehouse, shapes: DataFrame, source_file: str,
 
 def publish_cells(wh: Warehouse, counties: DataFrame,
                   cell_size: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
+    """Publish the grid-cell index with its measured size, so joins can decide
+    on broadcasting without measuring it again."""
     cells = spatial.county_cells(counties, cell_size).withColumn("cell_size", F.lit(float(cell_size)))
-    wh.publish(cells, *CELLS)
+    measured = {}
+
+    def measure(written: DataFrame) -> None:
+        size = spatial.measure_cells(written)
+        measured.update(rows=size.rows, edges=size.edges, cell_size=float(cell_size))
+
+    wh.publish(cells, *CELLS, gate=measure)
+    wh.write_stats(*CELLS, measured)
     return wh.read(*CELLS)
 
 
+def cells_broadcastable(wh: Warehouse, cell_size: float = spatial.DEFAULT_CELL_DEGREES,
+                        limit: int = spatial.DEFAULT_BROADCAST_BYTES) -> bool | None:
+    """Whether the stored cell index is small enough to broadcast (None when unmeasured)."""
+    stats = wh.stats(*CELLS)
+    if not stats or stats.get("cell_size") != float(cell_size):
+        return None
+    return spatial.CellTableSize(stats["rows"], stats["edges"]).bytes <= limit
+
+
 def county_cells(wh: Warehouse, cell_size: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
     """The stored cell index when it was built for ``cell_size``, else a fresh one."""
     if wh.exists(*CELLS):

@@ -28,13 +28,22 @@ EVENT_COLUMNS = ["quake_id", "time_utc", "mag", "depth_km", "place", "lon", "lat
 
 
 def events_by_county(events: DataFrame, cells: DataFrame,
-                     cell_size: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
+                     cell_size: float = spatial.DEFAULT_CELL_DEGREES,
+                     broadcast_cells: bool | None = None) -> DataFrame:
     """One row per (event, county strictly containing it); no time or magnitude filter.
 
-    ``cells`` is the county grid-cell index built with ``cell_size``.
+    ``cells`` is the county grid-cell index built with ``cell_size``;
+    ``broadcast_cells`` None means measure it first.
     """
-    return spatial.assign(events.select(*EVENT_COLUMNS), cells, cell_size) \
-        .select(*EVENTS_BY_COUNTY_COLUMNS)
+    return spatial.assign(events.select(*EVENT_COLUMNS), cells, cell_size,
+                          broadcast_cells=broadcast_cells).select(*EVENTS_BY_COUNTY_COLUMNS)
+
+
+def assign_with_warehouse(wh: Warehouse, events: DataFrame,
+                          cell_size: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
+    """events_by_county with the stored cell index and its stored size."""
+    return events_by_county(events, boundary_plan.county_cells(wh, cell_size), cell_size,
+                            boundary_plan.cells_broadcastable(wh, cell_size))
 
 
 def with_event_date(df: DataFrame) -> DataFrame:
@@ -104,8 +113,7 @@ def refresh_scores(wh: Warehouse, as_of: dt.datetime,
     """Rebuild silver and gold from the current bronze and county tables."""
     wh.create_layers()
     counties = wh.read(*COUNTIES)
-    cells = boundary_plan.county_cells(wh, cell_size)
-    silver = publish_silver(wh, events_by_county(wh.read(*BRONZE), cells, cell_size))
+    silver = publish_silver(wh, assign_with_warehouse(wh, wh.read(*BRONZE), cell_size))
     risk = publish_scores(wh, counties, silver, as_of, days, min_magnitude)
     if run_tests:
         run_data_tests(wh)
@@ -124,6 +132,5 @@ def refresh_silver_incremental(wh: Warehouse, touched_ids: DataFrame,
     bronze = wh.read(*BRONZE)
     silver = wh.read(*SILVER)
     kept = silver.join(ids, keyed.KEY, "left_anti").select(*EVENTS_BY_COUNTY_COLUMNS)
-    fresh = events_by_county(bronze.join(ids, keyed.KEY, "left_semi"),
-                             boundary_plan.county_cells(wh, cell_size), cell_size)
+    fresh = assign_with_warehouse(wh, bronze.join(ids, keyed.KEY, "left_semi"), cell_size)
     return publish_silver(wh, kept.unionByName(fresh))

@@ -42,8 +42,7 @@ def load_inputs(spark: SparkSession, data_dir: str, purpose: str,
 def events_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (event, containing county) pair; writes the date-partitioned silver table."""
     li = load_inputs(spark, data_dir, "silver")
-    cells = boundary_plan.county_cells(li.wh)
-    silver = refresh.publish_silver(li.wh, refresh.events_by_county(li.events, cells))
+    silver = refresh.publish_silver(li.wh, refresh.assign_with_warehouse(li.wh, li.events))
     return silver.drop("event_date")
 
 
@@ -51,7 +50,8 @@ def _located(spark: SparkSession, data_dir: str, purpose: str) -> DataFrame:
     li = load_inputs(spark, data_dir, purpose)
     cells = boundary_plan.county_cells(li.wh)
     return spatial.locate(li.events.select("quake_id", "time_utc", "mag", "lon", "lat"), cells,
-                          keep_unmatched=True)
+                          keep_unmatched=True,
+                          broadcast_cells=boundary_plan.cells_broadcastable(li.wh))
 
 
 def unassigned_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +116,7 @@ def state_quake_summary(spark: SparkSession, data_dir: str,
 
 def _silver(spark: SparkSession, data_dir: str, purpose: str) -> tuple[Loaded, DataFrame]:
     li = load_inputs(spark, data_dir, purpose)
-    cells = boundary_plan.county_cells(li.wh)
-    silver = refresh.publish_silver(li.wh, refresh.events_by_county(li.events, cells))
+    silver = refresh.publish_silver(li.wh, refresh.assign_with_warehouse(li.wh, li.events))
     return li, silver
 
 
@@ -193,7 +192,7 @@ def incremental_silver_refresh(spark: SparkSession, data_dir: str,
     cut = cut or (first + (last - first) / 2)
     cut_col = F.lit(cut).cast("timestamp")
     before = ingest.ingest_landed(wh, feed.filter(F.col("fetched_at") < cut_col), batch="before")
-    refresh.publish_silver(wh, refresh.events_by_county(before, boundary_plan.county_cells(wh)))
+    refresh.publish_silver(wh, refresh.assign_with_warehouse(wh, before))
     batch = feed.filter(F.col("fetched_at") >= cut_col)
     ingest.ingest_landed(wh, batch, batch="after")
     touched = batch.filter(F.col("id").isNotNull()).select(F.col("id").alias(keyed.KEY))

@@ -163,6 +163,20 @@ class Warehouse:
         if not self.exists(layer, name):
             self.publish(self.spark.createDataFrame([], schema), layer, name, partition_by)
 
+    # -- version statistics -----------------------------------------------------
+    def write_stats(self, layer: str, name: str, stats: dict) -> None:
+        """Attach small statistics (for example measured sizes) to the current version."""
+        path = self.version_path(layer, name, self.versions(layer, name)[-1])
+        self._write_text(f"{path}/_stats.json", json.dumps(stats))
+
+    def stats(self, layer: str, name: str) -> dict | None:
+        """Statistics of the current version, if any were written."""
+        committed = self.versions(layer, name)
+        if not committed:
+            return None
+        path = f"{self.version_path(layer, name, committed[-1])}/_stats.json"
+        return json.loads(self._read_text(path)) if self._exists(path) else None
+
     # -- append-only logs -------------------------------------------------------
     def log_path(self, layer: str, name: str) -> str:
         return f"{self.table_path(layer, name)}/_log"
