@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from faultline.llm import exact_dedup, url_filter
+from faultline.llm import exact_dedup, licence_scan, main_text, sentencepiece_codec, toxicity, url_filter
 
 # Verdicts by host and start of the path.
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
+# A document counts as toxic from this score on.
+TOXIC_SCORE = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,3 +26,28 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block for the URL of every page."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES).drop("score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract(_table(spark, data_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document; a quarter of all ids is held out from training."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    classifier = toxicity.fit(toxicity.labelled_texts(docs, labels, learn=~held_out))
+    return toxicity.score(docs.select("doc_id", "text"), classifier).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names."""
+    return licence_scan.find_licences(_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as ids of the default SentencePiece vocabulary."""
+    return sentencepiece_codec.encode(_table(spark, data_dir, "documents"), sentencepiece_codec.Codec.from_file())
