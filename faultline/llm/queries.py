@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import exact_dedup, licence_scan, main_text, sentencepiece_codec, toxicity, url_filter
+from faultline.llm import (
+    exact_dedup, licence_scan, main_text, phrase_index, sentencepiece_codec, toxicity, url_filter,
+)
 
 # Verdicts by host and start of the path.
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -51,3 +53,8 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as ids of the default SentencePiece vocabulary."""
     return sentencepiece_codec.encode(_table(spark, data_dir, "documents"), sentencepiece_codec.Codec.from_file())
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every document repeats passages of the benchmark."""
+    return phrase_index.find_contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

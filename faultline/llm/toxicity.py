@@ -2,7 +2,7 @@
 
 Training swaps identity terms in the labelled texts ("women" for "men") and penalises any change of the
 score, so a group that is often insulted in the training texts doesn't make a neutral mention of it
-toxic. Features are the distinct words of a text and the starts of its words, hashed.
+toxic. Features are the words of a text and the starts of its words, hashed.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ IDENTITY_TERMS = (
 FEATURE_BITS = 20
 # Starts of words, in bytes; None is the whole word.
 PREFIXES = (4, 6, None)
+# A feature counts as often as a text has it, up to this: one insult weighs less than three, but a long
+# text isn't toxic for its length.
+REPEATS = 6
 # The classifier is fitted on at most so many labelled texts, chosen by a hash of their id.
 TRAINING_ROWS = 8000
 
@@ -47,9 +50,9 @@ class Classifier:
         for first, run in blocks(texts):
             rows, ids = features(run)
             known = self.weights[ids] != 0
-            pairs = np.unique((rows[known] << FEATURE_BITS) | ids[known])
-            odds[first:first + len(run)] += np.bincount(
-                pairs >> FEATURE_BITS, self.weights[pairs & ((1 << FEATURE_BITS) - 1)], len(run))
+            pairs, times = np.unique((rows[known] << FEATURE_BITS) | ids[known], return_counts=True)
+            weights = self.weights[pairs & ((1 << FEATURE_BITS) - 1)] * np.minimum(times, REPEATS)
+            odds[first:first + len(run)] += np.bincount(pairs >> FEATURE_BITS, weights, len(run))
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
@@ -68,8 +71,10 @@ def swapper(groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS):
     return lambda text: pattern.sub(lambda m: following[m[0].lower()], text)
 
 
-def _distinct(text: str) -> np.ndarray:
-    return np.unique(features([text.encode("utf-8", "surrogatepass")])[1]).astype(np.int32)
+def _counted(text: str) -> np.ndarray:
+    """The features of a text, each as often as it counts."""
+    ids, times = np.unique(features([text.encode("utf-8", "surrogatepass")])[1], return_counts=True)
+    return np.repeat(ids, np.minimum(times, REPEATS)).astype(np.int32)
 
 
 def fit(texts: DataFrame, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, swap_penalty: float = 1.0,
@@ -85,8 +90,8 @@ def fit(texts: DataFrame, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
             found, twins = [], []
             for text in batch["text"].to_pylist():
                 other = swap(text or "")
-                found.append(_distinct(text or ""))
-                twins.append(_distinct(other) if other != text else found[-1][:0])
+                found.append(_counted(text or ""))
+                twins.append(_counted(other) if other != text else found[-1][:0])
             yield pa.RecordBatch.from_arrays(
                 [batch["label"], pa.array(found, pa.list_(pa.int32())), pa.array(twins, pa.list_(pa.int32()))],
                 ["label", "found", "twins"])
