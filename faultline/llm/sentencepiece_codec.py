@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 # Segmentations of this many different words are remembered by each task.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
+_UNREACHED = -math.inf
 
 
 def log_frequency(rank: float, size: int) -> float:
@@ -76,25 +77,29 @@ class Codec:
 
     def segment(self, text: str) -> tuple[int, ...]:
         """Ids of the best segmentation of a text whose spaces are written as the space piece."""
-        best, back = [0.0], [(0, -1)]
-
-        def reach(end: int) -> None:
-            while len(best) <= end:  # by default a character becomes bytes
-                best.append(best[-1] + self._bytes_score)
-                back.append((len(best) - 2, -1))
+        size = len(text)
+        best, start, ids = [0.0] + [_UNREACHED] * size, [0] * (size + 1), [-1] * (size + 1)
+        reached = 0
         for last, (length, score, piece) in self._automaton.iter(text):
-            reach(last + 1)
-            if best[last + 1 - length] + score > best[last + 1]:
-                best[last + 1] = best[last + 1 - length] + score
-                back[last + 1] = (last + 1 - length, piece)
-        reach(len(text))
-        ids: list[int] = []
-        end = len(text)
-        while end:
-            start, piece = back[end]
-            ids += (piece,) if piece >= 0 else self._as_bytes(text[start:end])[::-1]
-            end = start
-        return tuple(reversed(ids))
+            end = last + 1
+            while reached < last:  # a character that no piece has becomes bytes
+                reached += 1
+                if best[reached] == _UNREACHED:
+                    best[reached], start[reached] = best[reached - 1] + self._bytes_score, reached - 1
+            total = best[end - length] + score
+            if total > best[end]:
+                best[end], start[end], ids[end] = total, end - length, piece
+        for end in range(reached + 1, size + 1):
+            if best[end] == _UNREACHED:
+                best[end], start[end] = best[end - 1] + self._bytes_score, end - 1
+        found: list[int] = []
+        while size:
+            if ids[size] >= 0:
+                found.append(ids[size])
+            else:
+                found += self._as_bytes(text[start[size]:size])[::-1]
+            size = start[size]
+        return tuple(reversed(found))
 
     def _as_bytes(self, text: str) -> list[int]:
         return [self.byte_ids[b] for b in text.encode("utf-8", "surrogatepass")]
@@ -117,18 +122,19 @@ class Codec:
 
 
 class _Remembered(dict):
-    """Results of a function by argument, forgotten when there are too many."""
+    """Results of a function by argument. When there are too many, those not used lately are forgotten."""
 
     def __init__(self, function):
         super().__init__()
-        self._function = function
+        self._function, self._older = function, {}
 
     def __missing__(self, key: str) -> tuple[int, ...]:
-        value = self[key] = self._function(key)
+        value = self[key] = self._older.get(key) or self._function(key)
         return value
 
     def trim(self) -> None:
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_WORDS // 2:
+            self._older = dict(self)
             self.clear()
 
 
