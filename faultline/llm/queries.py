@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import (
-    exact_dedup, licence_scan, main_text, phrase_index, sentencepiece_codec, toxicity, url_filter,
+    exact_dedup, licence_scan, main_text, ngram_join, phrase_index, sentencepiece_codec, toxicity, url_filter,
 )
 
 # Verdicts by host and start of the path.
@@ -58,3 +58,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every document repeats passages of the benchmark."""
     return phrase_index.find_contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share at least 85 % of their four-word shingles."""
+    return ngram_join.similar_documents(_table(spark, data_dir, "documents"), size=4, percent=85)
