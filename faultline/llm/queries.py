@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import (
-    exact_dedup, licence_scan, main_text, ngram_join, phrase_index, sentencepiece_codec, toxicity, url_filter,
+    exact_dedup, licence_scan, main_text, ngram_join, phrase_index, repeat_removal, sentencepiece_codec,
+    toxicity, url_filter,
 )
 
 # Verdicts by host and start of the path.
@@ -63,3 +64,9 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share at least 85 % of their four-word shingles."""
     return ngram_join.similar_documents(_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once strings of 200 bytes that occur twice or more are gone."""
+    return repeat_removal.remove_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
