@@ -6,10 +6,11 @@ n-grams that two documents share. Only entries that can decide a link are multip
 * Documents with the same set are one row.
 * A row keeps a prefix of its n-grams, rarest first, so long that two rows with enough in common always
   share a column there. Common passages come last, and don't fill columns with unrelated rows.
-* A column is a block. Its rows are multiplied with one pivot row, not with one another. Rows that the
-  links so far leave in different components are then multiplied across those components.
-* The overlap counted in the prefixes bounds the whole overlap. Pairs below what their sizes demand are
-  discarded; the others get the exact count from their full rows.
+* At first the rows of a column are multiplied with one pivot row only. That joins most copies into
+  components, whose members need no more links to one another.
+* Then the rows of each column are multiplied block by block across components. A task counts overlaps on
+  rows folded to a few hundred bytes, which can only overstate them, and emits no pair that its sizes rule out.
+* Pairs that are left get the exact count from their full rows.
 """
 
 from __future__ import annotations
@@ -22,11 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.components import connected
-from faultline.llm.storage import sized, stored
+from faultline.llm.storage import by_text, sized, stored
 from faultline.llm.wordhash import WHITE_SPACE, Words, blocks, shingles
 
 # The table of n-gram frequencies has this many counters, whatever the corpus.
 COUNTER_BITS = 18
+# A row of the matrix is folded to this many bits to bound overlaps.
+FOLDED_BITS = 2048
+# Rows of a column that one task multiplies with one another.
+BLOCK_ROWS = 20_000
 
 
 def _sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -49,23 +54,24 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _by_set(docs: DataFrame, size: int, keep: Callable[[np.ndarray], np.ndarray] | None) -> DataFrame:
-    """``doc_id``, ``key``, ``n`` (n-grams) and, unless ``keep`` is None, the ``ngrams`` it keeps of each set."""
+def _by_set(docs: DataFrame, size: int, keep: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``doc_id``, ``key``, ``n`` (n-grams), the ``ngrams`` that ``keep`` takes of each set, and all of it ``folded``."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                keys, counts, kept = [], [], []
-                for ngrams in _sets(part["text"].to_pylist(), size):
-                    keys.append(_key(ngrams))
-                    counts.append(len(ngrams))
-                    if keep:
-                        kept.append(keep(ngrams))
-                columns = [part["doc_id"], pa.array(keys, pa.int64()), pa.array(counts, pa.int64())]
-                names = ["doc_id", "key", "n"]
-                yield pa.RecordBatch.from_arrays(columns + [_lists(kept)] * bool(keep), names + ["ngrams"] * bool(keep))
+            keys, kept, folded = [], [], []
+            sets = list(_sets(batch["text"].to_pylist(), size))
+            for ngrams in sets:
+                keys.append(_key(ngrams))
+                kept.append(keep(ngrams))
+                bits = np.zeros(FOLDED_BITS, bool)
+                bits[ngrams % np.uint64(FOLDED_BITS)] = True
+                folded.append(np.packbits(bits).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(keys, pa.int64()), pa.array(map(len, sets), pa.int64()), _lists(kept),
+                 pa.array(folded, pa.binary())], ["doc_id", "key", "n", "ngrams", "folded"])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {kind}, key long, n long" + ", ngrams array<long>" * bool(keep))
+    return by_text(docs).select("doc_id", "text").mapInArrow(
+        rows, f"doc_id {kind}, key long, n long, ngrams array<long>, folded binary")
 
 
 def ngram_counts(docs: DataFrame, size: int, bits: int = COUNTER_BITS) -> np.ndarray:
@@ -79,7 +85,7 @@ def ngram_counts(docs: DataFrame, size: int, bits: int = COUNTER_BITS) -> np.nda
                 total += np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["slot", "n"])
-    table = docs.select("text").mapInArrow(counted, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    table = by_text(docs).select("text").mapInArrow(counted, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << bits, np.int64)
     counts[table["slot"].to_numpy()] = table["n"].to_numpy()
     return counts
@@ -108,6 +114,61 @@ def _linked(pairs: DataFrame, prefixes: DataFrame, docs: DataFrame, size: int, p
     return stored(exact.select("a", "b").distinct(), "join-links")
 
 
+def _across(columns: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) in one column but different components that can be similar enough.
+
+    ``columns`` has ``ngram``, ``block``, ``other_block``, ``key``, ``n``, ``component``, ``own_block`` and
+    ``folded``; one task has all rows of a column's pair of blocks.
+    """
+    def multiplied(rows: pa.Table) -> pa.RecordBatch:
+        ngram, key, n, component, own, block, other = (
+            rows[c].to_numpy() for c in ("ngram", "key", "n", "component", "own_block", "block", "other_block"))
+        folded = np.frombuffer(b"".join(rows["folded"].to_pylist()), np.uint64).reshape(-1, FOLDED_BITS // 64)
+        found: set[tuple[int, int]] = set()
+        step, ones = 1, np.bitwise_count(folded).sum(axis=1, dtype=np.int64)
+        at = np.arange(len(key) - 1)
+        while len(at):  # rows and those ``step`` places on, as long as they are in one column
+            at = at[at < len(key) - step]
+            at = at[(ngram[at] == ngram[at + step]) & (block[at] == block[at + step]) & (other[at] == other[at + step])]
+            i, j = at, at + step
+            open_ = (component[i] != component[j]) & ((block[i] == other[i]) | (own[i] != own[j]))
+            open_ &= 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
+            i, j = i[open_], j[open_]
+            both = np.bitwise_count(folded[i] & folded[j]).sum(axis=1, dtype=np.int64)
+            # A bit that only one row has stands for an n-gram that the other lacks.
+            most = np.minimum(n[i] - ones[i] + both, n[j] - ones[j] + both)
+            near = 100 * most >= percent * (n[i] + n[j] - most)
+            found.update(zip(np.minimum(key[i], key[j])[near].tolist(), np.maximum(key[i], key[j])[near].tolist()))
+            step += 1
+        pairs = list(zip(*found)) or [(), ()]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in pairs], ["a", "b"])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= BLOCK_ROWS:
+                rows = pa.Table.from_batches(held)
+                ngram, other = rows["ngram"].to_numpy(), rows["other_block"].to_numpy()
+                block = rows["block"].to_numpy()
+                last = np.flatnonzero((ngram != ngram[-1]) | (block != block[-1]) | (other != other[-1]))
+                if len(last):  # the last column may go on
+                    yield multiplied(rows.slice(0, last[-1] + 1))
+                    held = rows.slice(last[-1] + 1).to_batches()
+        if held:
+            yield multiplied(pa.Table.from_batches(held))
+    order = ["ngram", "block", "other_block"]
+    return columns.repartition(*order).sortWithinPartitions(*order).mapInArrow(pairs, "a long, b long").distinct()
+
+
+def _unsettled(columns: DataFrame, known: DataFrame) -> DataFrame:
+    """``ngram``, ``key``, ``n`` and ``component`` of the columns whose rows are in several components."""
+    placed = columns.join(known.withColumnRenamed("node", "key"), "key", "left").select(
+        "ngram", "key", "n", F.coalesce("component", "key").alias("component"))
+    several = placed.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return stored(placed.join(several.select("ngram"), "ngram", "left_semi"), "join-unsettled")
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Link documents that share at least ``percent`` % of the n-grams that either has.
 
@@ -130,24 +191,31 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     # One row for each set; a document stands for it.
     own = members.filter("n > 0 AND doc_id IS NOT NULL")
     first = own.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    prefixes = own.join(sized(stored(first, "join-sets")), ["key", "doc_id"]).dropDuplicates(["key"])
+    prefixes = stored(own.join(sized(stored(first, "join-sets")), ["key", "doc_id"]).dropDuplicates(["key"]), "join-sets")
     entries = prefixes.select("key", "n", F.explode("ngrams").alias("ngram"))
     pivots = entries.groupBy("ngram").agg(F.min("key").alias("pivot"), F.max("key").alias("last")).filter("pivot < last")
     columns = stored(entries.join(pivots.select("ngram", "pivot"), "ngram"), "join-columns")
 
     pairs = columns.filter("key <> pivot").select(F.col("key").alias("a"), F.col("pivot").alias("b")).distinct()
     links = _linked(pairs, prefixes, docs, size, percent)
-    known = connected(links)
-    placed = columns.join(known.withColumnRenamed("node", "key"), "key", "left").select(
-        "ngram", "key", "n", F.coalesce("component", "key").alias("component"))
-    mixed = placed.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    open_columns = stored(placed.join(mixed.select("ngram"), "ngram", "left_semi"), "join-open")
-    others = open_columns.toDF("ngram", "b", "other_n", "other_component")
-    across = (open_columns.withColumnRenamed("key", "a").join(others, "ngram")
-              .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other_component")))
-              .filter(_enough(percent, F.least("n", "other_n"))).select("a", "b").distinct())
-    across = _linked(stored(across, "join-across"), prefixes, docs, size, percent)
-    groups = connected(links.union(across)) if across.limit(1).count() else known
+    unsettled = _unsettled(columns, connected(links))
+    # Another pivot for each column, drawn by a hash, joins what the first ones missed.
+    drawn = unsettled.groupBy("ngram").agg(F.min(F.struct(F.xxhash64("key", "ngram"), "key", "component", "n")).alias("pivot"))
+    again = unsettled.join(drawn, "ngram").filter(F.col("component") != F.col("pivot.component")).filter(
+        100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n"))
+    pairs = again.select(F.least("key", "pivot.key").alias("a"), F.greatest("key", "pivot.key").alias("b")).distinct()
+    links = links.union(_linked(stored(pairs, "join-again"), prefixes, docs, size, percent))
+    unsettled = _unsettled(columns, connected(links))
+
+    # A column with too many rows for one task is cut into blocks, and each pair of blocks is a task.
+    sizes = unsettled.groupBy("ngram").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    cut = (unsettled.join(sizes, "ngram").withColumn("own_block", F.pmod(F.xxhash64("key"), "blocks"))
+           .withColumn("with", other).withColumn("block", F.least("own_block", "with"))
+           .withColumn("other_block", F.greatest("own_block", "with")).drop("with", "blocks"))
+    across = _across(cut.join(prefixes.select("key", "folded"), "key"), percent)
+    links = links.union(_linked(stored(across, "join-across"), prefixes, docs, size, percent))
+    groups = connected(links)
 
     labelled = own.select("doc_id", "key").join(groups.withColumnRenamed("node", "key"), "key", "left").select(
         "doc_id", "key", F.coalesce("component", "key").alias("component"))

@@ -38,6 +38,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def by_text(docs: DataFrame) -> DataFrame:
+    """Let Python tasks take rows in batches of 1000, as texts can be long; returns ``docs``."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs
+
+
 def sized(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has at most ``limit`` rows.
 

@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 # Texts are handled in blocks of about this many bytes, so memory doesn't follow the size of a batch.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 

@@ -58,8 +58,9 @@ def jaccard_components(texts, size, percent):
     return sorted(((i, len(x), None if i is None else low[k]) for (i, x), k in zip(sets, label)), key=repr)
 
 
-@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
-def test_similar_documents(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "block_rows"), [(4, 85, 20_000), (5, 80, 20_000), (4, 85, 3)])
+def test_similar_documents(spark, monkeypatch, size, percent, block_rows):
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", block_rows)
     rng = random.Random(7)
     texts = odd_texts()
     for family in range(4):  # chains of edits, whose ends are linked only through others
