@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from faultline.llm.storage import by_text
+
 WINDOW = 3
 # Characters in a window from which on it counts as text, on pages that don't mark their article.
 SURGE = 40
@@ -141,5 +143,5 @@ def extract(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
-    return pages.select("page_id", "url", "html").mapInArrow(
+    return by_text(pages).select("page_id", "url", "html").mapInArrow(
         extracted, f"page_id {kinds['page_id']}, url {kinds['url']}, text string, n_chars long")

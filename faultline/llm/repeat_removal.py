@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.repeats import maximal_repeats
-from faultline.llm.storage import BROADCAST_ROWS, sized, stored
+from faultline.llm.storage import BROADCAST_ROWS, by_text, sized, stored
 from faultline.llm.wordhash import blocks, mixed, powers, running_hash
 
 ANCHOR_BYTES = 50
@@ -80,7 +80,7 @@ def find_stretches(docs: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[start + owner]), pa.array(begin.astype(np.int32)), pa.array(size.astype(np.int32)),
                      pa.array(anchor), pa.array(content)], names)
-    return docs.select(_text_key(docs), "text").mapInArrow(
+    return by_text(docs).select(_text_key(docs), "text").mapInArrow(
         found, "document long, begin int, size int, anchor long, content long")
 
 

@@ -21,6 +21,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from faultline.llm.storage import by_text
+
 SPACE = "▁"
 # Segmentations of this many different words are remembered by each task.
 REMEMBERED_WORDS = 400_000
@@ -149,18 +151,17 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                texts = [t or "" for t in part["text"].to_pylist()]
-                ids = [own.encode(t) for t in texts]
-                counts = [len(x) for x in ids]
-                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()),
-                                                 pa.array(np.concatenate(ids), pa.int32()))
-                exact = [own.decode(x.tolist()) == t for x, t in zip(ids, texts)]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(counts, pa.int64()), lists, pa.array(exact)],
-                    ["doc_id", "n_tokens", "token_ids", "exact"])
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            ids = [own.encode(t) for t in texts]
+            counts = [len(x) for x in ids]
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()),
+                                             pa.array(np.concatenate([np.zeros(0, np.int32), *ids]), pa.int32()))
+            exact = [own.decode(x.tolist()) == t for x, t in zip(ids, texts)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(counts, pa.int64()), lists, pa.array(exact, pa.bool_())],
+                ["doc_id", "n_tokens", "token_ids", "exact"])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return by_text(docs).select("doc_id", "text").mapInArrow(
         encoded, f"doc_id {kind}, n_tokens long, token_ids array<int>, exact boolean")
 
 

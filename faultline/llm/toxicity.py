@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.llm.storage import by_text
 from faultline.llm.wordhash import PUNCTUATION, Words, blocks
 
 # Terms that may stand for one another in a neutral sentence.
@@ -34,7 +35,7 @@ PREFIXES = (4, 6, None)
 # text isn't toxic for its length.
 REPEATS = 6
 # The classifier is fitted on at most so many labelled texts, chosen by a hash of their id.
-TRAINING_ROWS = 8000
+TRAINING_ROWS = 4000
 
 
 @dataclass(frozen=True)
@@ -165,7 +166,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     known = labels.filter("toxic IN (0, 1)").filter(F.lit(True) if learn is None else learn)
     chosen = (known.groupBy("doc_id").agg(F.max("toxic").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return by_text(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
@@ -181,4 +182,4 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
         for batch in batches:
             column = pa.array(model.value.scores(batch["text"].to_pylist()), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "score"])
-    return docs.mapInArrow(scored, schema)
+    return by_text(docs).mapInArrow(scored, schema)
