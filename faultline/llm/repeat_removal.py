@@ -120,10 +120,17 @@ def _spans(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
 def _by_suffix_array(stretches: DataFrame, length: int) -> DataFrame:
     """Which bytes of each stretch repeat in another one with the same anchor."""
     def repeated(contents: dict[int, bytes]) -> pa.RecordBatch:
-        keys = list(contents)
-        return _spans(list({(keys[part], int(at), int(at) + size)
-                            for size, parts, places in maximal_repeats(list(contents.values()), length)
-                            for part, at in zip(parts, places)}))
+        keys, parts = list(contents), list(contents.values())
+        firsts = np.cumsum([0, *(len(p) + 1 for p in parts)])
+        depth = np.zeros(firsts[-1] + 1, np.int64)  # how many repeats cover each byte
+        for size, owners, places in maximal_repeats(parts, length):
+            np.add.at(depth, firsts[owners] + places, 1)
+            np.add.at(depth, firsts[owners] + places + size, -1)
+        edges = np.flatnonzero(np.diff(np.cumsum(depth) > 0, prepend=False))
+        low, high = edges[0::2], edges[1::2]
+        owner = np.searchsorted(firsts, low, "right") - 1
+        return _spans([(keys[o], a, b) for o, a, b in zip(
+            owner.tolist(), (low - firsts[owner]).tolist(), (high - firsts[owner]).tolist())])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, bytes] = {}
