@@ -29,6 +29,10 @@ class MissingBoundaryColumns(ValueError):
     """A boundary file lacks a state, county or name attribute."""
 
 
+class MissingBoundaryFile(FileNotFoundError):
+    """No shapes came from the boundary file that was asked for."""
+
+
 def _pick(keys: Column, aliases: Sequence[str]) -> Column:
     """First alias present; among spellings of one alias, the first in byte order."""
     def spelled(alias: str) -> Column:
@@ -72,7 +76,7 @@ def build_keys(shapes: DataFrame, resolved: DataFrame) -> DataFrame:
     ``resolved`` is the output of :func:`resolve_columns`; files that did not
     resolve get NULL keys. Values are neither trimmed nor case-changed.
     """
-    cols = F.broadcast(resolved.select("source_file", "state_col", "county_col", "name_col"))
+    cols = resolved.select("source_file", "state_col", "county_col", "name_col")
     joined = shapes.join(cols, "source_file", "left")
     state = F.element_at(F.col("attributes"), F.col("state_col"))
     county = F.element_at(F.col("attributes"), F.col("county_col"))
@@ -85,8 +89,11 @@ def build_keys(shapes: DataFrame, resolved: DataFrame) -> DataFrame:
 
 
 def require_resolved(resolved: DataFrame) -> None:
-    """Raise naming the attributes found when a file lacks a required column."""
-    bad = resolved.filter(~F.col("ok")).collect()
+    """Raise when there is no file at all, or one lacks a required column; name the attributes found."""
+    files, failed = resolved.agg(F.count("*"), F.count_if(~F.col("ok"))).first()
+    if not files:
+        raise MissingBoundaryFile("the boundary file has no shapes or doesn't exist")
+    bad = resolved.filter(~F.col("ok")).limit(20).collect() if failed else []
     if bad:
         detail = "; ".join(f"{r['source_file']}: found [{r['found']}]" for r in bad)
         raise MissingBoundaryColumns(f"missing state, county or name attribute: {detail}")

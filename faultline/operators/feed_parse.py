@@ -9,7 +9,7 @@ inside whole-stage codegen right after the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.time import epoch_millis_to_instant
@@ -87,6 +87,19 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
+def rejects_by_reason(feed: DataFrame) -> DataFrame:
+    """Per fetch and reason: fetch_id, fetched_at, reason, rejected and landed rows.
+
+    Rows are counted once by fetch and reason; what is left has at most one row
+    for each reason, from which the fetch's totals are summed.
+    """
+    counts = feed.groupBy("fetch_id", rejection_reason().alias("reason")).agg(
+        F.count(F.lit(1)).alias("rejected"), F.min("fetched_at").alias("first"))
+    fetch = Window.partitionBy("fetch_id")
+    return (counts.withColumns({"landed": F.sum("rejected").over(fetch), "fetched_at": F.min("first").over(fetch)})
+            .filter(F.col("reason").isNotNull()).select("fetch_id", "fetched_at", "reason", "rejected", "landed"))
+
+
 def window_filter(parsed: DataFrame, start, end, min_magnitude: float = 0.0) -> DataFrame:
     """Keep rows inside the request window [start, end] at or above the floor.
 

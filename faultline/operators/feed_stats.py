@@ -21,15 +21,19 @@ def _arrival():
 
 
 def revision_history(feed: DataFrame) -> DataFrame:
-    """Per event id: versions seen, first/last sighting and magnitude, fetches."""
+    """Per event id: versions seen, first/last sighting and magnitude, fetches.
+
+    An id has few versions and is in few fetches, so they are gathered as sets;
+    two distinct counts would copy every row before the shuffle.
+    """
     return (feed.filter(is_valid())
             .groupBy(F.col("id").alias("quake_id"))
-            .agg(F.count_distinct(F.col("properties.updated")).alias("versions"),
+            .agg(F.size(F.collect_set("properties.updated")).cast("bigint").alias("versions"),
                  F.min("fetched_at").alias("first_seen"),
                  F.max("fetched_at").alias("last_seen"),
                  F.min_by(F.col("properties.mag"), _arrival()).alias("first_mag"),
                  F.max_by(F.col("properties.mag"), _arrival()).alias("last_mag"),
-                 F.count_distinct("fetch_id").alias("fetches")))
+                 F.size(F.collect_set("fetch_id")).cast("bigint").alias("fetches")))
 
 
 def late_arrivals(feed: DataFrame, lag_hours: float = 24.0) -> DataFrame:

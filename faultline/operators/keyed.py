@@ -6,8 +6,8 @@ batch that delivered the id) and ``updated_at`` (clock of the last).
 
 Applying fetches one by one in arrival order is equivalent to one reduction:
 per id, the payload of the greatest arrival and the least / greatest batch
-clock. The reduction is a hash aggregate with map-side partial aggregation, so
-a hot id never lands whole on one task. The merge into the stored table keeps
+clock. Every input task reduces its own rows first (a sort aggregate, as the
+payload has text), so a hot id never lands whole on one task. The merge into the stored table keeps
 the payload with the greater arrival, so replaying a batch (or applying it
 twice after a restart) changes nothing.
 """
@@ -73,9 +73,12 @@ def _merged_columns(s: str, b: str, stored_present: Column, batch_present: Colum
     cols = [F.coalesce(F.col(f"{s}.{KEY}"), F.col(f"{b}.{KEY}")).alias(KEY)]
     for c in PAYLOAD_COLUMNS:
         cols.append(F.when(take_batch, F.col(f"{b}.{c}")).otherwise(F.col(f"{s}.{c}")).alias(c))
-    # least/greatest skip NULL, so an absent side never wins.
-    cols.append(F.least(F.col(f"{s}.ingested_at"), F.col(f"{b}.first_clock")).alias("ingested_at"))
-    cols.append(F.greatest(F.col(f"{s}.updated_at"), F.col(f"{b}.last_clock")).alias("updated_at"))
+    # A batch that arrived later updates the row at its clock, whatever that is; one that
+    # arrived earlier only widens the times. least/greatest skip an absent side's NULL.
+    cols.append(F.when(take_batch & stored_present, F.col(f"{s}.ingested_at"))
+                .otherwise(F.least(f"{s}.ingested_at", f"{b}.first_clock")).alias("ingested_at"))
+    cols.append(F.when(take_batch, F.col(f"{b}.last_clock"))
+                .otherwise(F.greatest(f"{s}.updated_at", f"{b}.last_clock")).alias("updated_at"))
     for c in ARRIVAL_COLUMNS:
         cols.append(F.when(take_batch, F.col(f"{b}.{c}")).otherwise(F.col(f"{s}.{c}")).alias(c))
     return cols
@@ -86,8 +89,8 @@ def merge(stored: DataFrame, reduced: DataFrame, batch_rows: int | None = None,
     """Upsert a reduced batch into the stored keyed table.
 
     New ids are inserted, matched ids take the batch payload when it arrived
-    later (nulls overwrite), ``ingested_at`` keeps the earliest clock and
-    ``updated_at`` moves to the batch clock. Nothing is deleted.
+    later (nulls overwrite) and move ``updated_at`` to the batch clock, even an
+    earlier one; ``ingested_at`` stays. Nothing is deleted.
 
     When ``batch_rows`` is known and at most ``broadcast_rows``, the batch is
     broadcast: the stored table is streamed once through a left join and its

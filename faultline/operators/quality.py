@@ -19,12 +19,11 @@ def not_null_report(df: DataFrame, table_name: str, columns: Sequence[str]) -> D
     """One row per column: table_name, column_name, rows, nulls, passed."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)]
-    totals = df.agg(*aggs)
-    rows = [totals.select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                          F.col("rows"), F.col(f"n{i}").alias("nulls"))
-            for i, c in enumerate(columns)]
-    out = reduce(DataFrame.unionByName, rows)
-    return out.withColumn("passed", F.col("nulls") == 0)
+    per_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls"))
+                           for i, c in enumerate(columns)])
+    return (df.agg(*aggs).select("rows", F.inline(per_column))
+            .select(F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls",
+                    (F.col("nulls") == 0).alias("passed")))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Saved feed responses: GeoJSON bodies to feature rows, audit and request planning.
 
-Bodies are parsed with ``from_json`` against an explicit schema whose
-``features`` elements are read as JSON text, so one malformed feature never
+A body counts only if it is one JSON object by the strict rules: quoted names,
+double quotes, nothing after the closing brace. It is parsed once, and its
+``features`` elements keep their JSON form, so one malformed feature never
 nulls its neighbours. Feature fields are then parsed as text and converted
 with ``try_cast``: numeric strings such as "-117.5" are accepted as numbers,
 unreadable values become NULL, and a repeated key inside one object takes its
@@ -10,56 +11,90 @@ last value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.time import epoch_millis_to_instant, feed_timestamp_text
 
-BODY_SCHEMA = "struct<features: array<string>>"
 FEATURE_SCHEMA = ("struct<type: string, id: string, properties: struct<mag: string, "
                   "place: string, time: string>, geometry: struct<type: string, "
                   "coordinates: array<string>>>")
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _features(body: Column) -> Column:
-    return F.from_json(body, BODY_SCHEMA)["features"]
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def response_ok() -> Column:
-    """Status 200 and a body that parses as a JSON object with a features array."""
-    return (F.col("status_code") == 200) & F.col("body").isNotNull() \
-        & F.ltrim(F.col("body")).startswith("{") & _features(F.col("body")).isNotNull()
+def body_features(status: Column, body: Column) -> Column:
+    """The JSON text of each element of a usable body's features array, else NULL.
+
+    Usable: status 200 and a body that is a JSON object whose features are an
+    array. A null element is NULL.
+    """
+    return F.when(status == 200, F.get(F.transform(_only_value(body), _feature_texts), 0))
+
+
+def object_features(body: Column) -> Column:
+    """The same for any body that is a JSON object; without an array of features it has none.
+
+    NULL when the body isn't a JSON object.
+    """
+    none = F.array().cast("array<string>")
+    return F.get(F.transform(_only_value(body), lambda v: F.when(
+        F.schema_of_variant(v).startswith("OBJECT"), F.coalesce(_feature_texts(v), none))), 0)
+
+
+def _only_value(body: Column) -> Column:
+    """An array of one element: the JSON value that a body is, or NULL when it isn't exactly one."""
+    # Inside brackets, text after the closing brace is an error or a second element.
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
 
 
-def explode_documents(responses: DataFrame) -> DataFrame:
+def _feature_texts(value: Column) -> Column:
+    features = F.try_variant_get(value, "$.features", "array<variant>")
+    return F.transform(features, lambda v: F.when(~F.is_variant_null(v), F.to_json(v)))
+
+
+def with_features(responses: DataFrame) -> DataFrame:
+    accept_repeated_keys(responses.sparkSession)
+    return responses.withColumn("features", body_features(F.col("status_code"), F.col("body")))
+
+
+def explode_documents(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per element of each usable body's features array: response_id, position, feature."""
-    usable = responses.filter(response_ok()).select(
-        "response_id", _features(F.col("body")).alias("features"))
-    return usable.select("response_id", F.posexplode("features").alias("position", "feature")) \
-        .withColumn("position", F.col("position").cast("int"))
+    return with_features(responses).select(
+        "response_id", *keep, F.posexplode("features").alias("position", "feature"))
+
+
+def _is_valid(feature: Column, f: Column) -> Column:
+    """A feature text that is an object with id, properties, properties.time and geometry
+    present and non-null, and coordinates 0 and 1 readable as numbers; ``f`` is its parsed form."""
+    coordinates = f["geometry"]["coordinates"]
+    valid = (feature.startswith("{") & f["id"].isNotNull() & f["properties"]["time"].isNotNull()
+             & F.get(coordinates, 0).try_cast("double").isNotNull()
+             & F.get(coordinates, 1).try_cast("double").isNotNull())
+    return F.coalesce(valid, F.lit(False))
 
 
 def parse_feature_text(features: DataFrame) -> DataFrame:
     """Typed fields of feature JSON texts, plus ``valid``.
 
-    Valid: a non-null object with id, properties, properties.time and
-    geometry present and non-null, and coordinates 0 and 1 readable as numbers.
+    A time may be written as a fraction or with an exponent; one that isn't a
+    number gives a NULL time_utc.
     """
-    f = F.from_json(F.col("feature"), FEATURE_SCHEMA)
-    is_object = F.ltrim(F.col("feature")).startswith("{")
-    parsed = features.withColumn("f", F.when(is_object, f))
+    parsed = features.withColumn("f", F.from_json("feature", FEATURE_SCHEMA))
 
     def coord(i: int) -> Column:
         return F.get(F.col("f.geometry.coordinates"), i).try_cast("double")
 
-    time_ms = F.col("f.properties.time").try_cast("bigint")
-    valid = (F.col("f").isNotNull() & F.col("f.id").isNotNull() & F.col("f.properties").isNotNull()
-             & time_ms.isNotNull() & F.col("f.geometry").isNotNull()
-             & coord(0).isNotNull() & coord(1).isNotNull())
+    time = F.col("f.properties.time")
+    time_ms = F.coalesce(time.try_cast("bigint"), time.try_cast("double").try_cast("bigint"))
     return parsed.select(
         *features.columns,
-        F.coalesce(valid, F.lit(False)).alias("valid"),
+        _is_valid(F.col("feature"), F.col("f")).alias("valid"),
         F.col("f.id").alias("quake_id"),
         epoch_millis_to_instant(time_ms).alias("time_utc"),
         F.col("f.properties.mag").try_cast("double").alias("mag"),
@@ -69,28 +104,25 @@ def parse_feature_text(features: DataFrame) -> DataFrame:
 
 def audit(responses: DataFrame) -> DataFrame:
     """Per response: status, ok, features delivered, valid and skipped."""
-    ok = response_ok()
-    base = responses.select("response_id", "status_code", ok.alias("ok"))
-    parsed = parse_feature_text(explode_documents(responses))
-    counts = parsed.groupBy("response_id").agg(
-        F.count(F.lit(1)).alias("features"), F.count_if("valid").alias("valid"))
-    return (base.join(counts, "response_id", "left")
-            .select("response_id", "status_code", F.coalesce("ok", F.lit(False)).alias("ok"),
-                    F.coalesce("features", F.lit(0)).cast("bigint").alias("features"),
-                    F.coalesce("valid", F.lit(0)).cast("bigint").alias("valid"))
-            .withColumn("skipped", (F.col("features") - F.col("valid")).cast("bigint")))
+    valid = F.filter("features", lambda t: _is_valid(t, F.from_json(t, FEATURE_SCHEMA)))
+    return (with_features(responses)
+            .select("response_id", "status_code", F.col("features").isNotNull().alias("ok"),
+                    F.coalesce(F.size("features"), F.lit(0)).cast("bigint").alias("features"),
+                    F.coalesce(F.size(valid), F.lit(0)).cast("bigint").alias("valid"))
+            .withColumn("features", F.greatest("features", F.lit(0).cast("bigint")))
+            .withColumn("valid", F.greatest("valid", F.lit(0).cast("bigint")))
+            .withColumn("skipped", F.col("features") - F.col("valid")))
 
 
 def arrival_rows(responses: DataFrame) -> DataFrame:
     """Valid features as keyed-table rows: payload, arrival position and batch clock.
 
     Each response is a batch at its requested_at clock; arrival order is
-    (requested_at, response_id, position).
+    (requested_at, response_id, position). A feature whose time can't be read
+    has no place in time and is left out.
     """
-    docs = explode_documents(responses)
-    meta = responses.select("response_id", "requested_at")
-    parsed = parse_feature_text(docs).filter("valid").join(meta, "response_id")
-    return parsed.select(
+    parsed = parse_feature_text(explode_documents(responses, "requested_at"))
+    return parsed.filter("valid AND time_utc IS NOT NULL").select(
         "quake_id", "time_utc", "mag", "place", "lon", "lat", "depth_km",
         F.col("feature").alias("raw"),
         F.col("requested_at").alias("src_fetched_at"),

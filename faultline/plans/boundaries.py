@@ -4,29 +4,40 @@ Steps: read only the file's rows (the filter reaches the Parquet scan),
 reproject to degrees, resolve the state / county / name attributes (failing
 with the attributes found when one is missing), build the zero-padded keys,
 repair invalid shapes, check the keys, and only then replace
-``ref.ref_county`` whole and re-publish the centroid view over it. A failed
-check leaves the previous table in place.
+``ref.ref_county`` whole and publish its centroids with it. A failed check, or a
+file that doesn't exist, leaves the previous table in place. Many files can also
+be loaded at once from their bytes, each on its own terms.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from faultline.functions.geometry import DEGREE_CRS, MERCATOR_CRS
 from faultline.operators import boundaries as ops
 from faultline.operators import spatial
+from faultline.sources.shapefile import boundary_records
 from faultline.sources.warehouse import PublishRejected, Warehouse
 
 COUNTIES = ("ref", "ref_county")
 CELLS = ("ref", "county_cells")
-CENTROID_VIEW = "ref_county_centroid"
+CENTROIDS = ("ref", "ref_county_centroid")
+RECORDS = ("ref", "boundary_records")
+FAILED_FILES = ("ref", "boundary_failures")
+FAILURE = "path string, reason string"
 
 
 def prepare_counties(shapes: DataFrame, source_file: str, repair: bool = True) -> DataFrame:
     """County rows (county_fips, state_fips, county_name, geom, repaired) of one file.
 
-    Raises MissingBoundaryColumns when the file lacks a required attribute.
+    Raises MissingBoundaryFile when no shape is from the file, and
+    MissingBoundaryColumns when it lacks a required attribute. Shapes without a
+    ``crs`` are in degrees.
     """
+    if "crs" not in shapes.columns:
+        shapes = shapes.withColumn("crs", F.lit(None).cast("string"))
     rows = shapes.filter(F.col("source_file") == F.lit(source_file))
     resolved = ops.resolve_columns(rows)
     ops.require_resolved(resolved)
@@ -65,7 +76,7 @@ def load_county_boundaries(wh: Warehouse, shapes: DataFrame, source_file: str,
     wh.publish(counties, *COUNTIES, gate=check_keys)
     loaded = wh.read(*COUNTIES)
     publish_cells(wh, loaded, cell_size)
-    publish_centroid_view(wh)
+    publish_centroids(wh)
     return loaded
 
 
@@ -104,8 +115,56 @@ def county_cells(wh: Warehouse, cell_size: float = spatial.DEFAULT_CELL_DEGREES)
     return spatial.county_cells(wh.read(*COUNTIES), cell_size)
 
 
-def publish_centroid_view(wh: Warehouse) -> DataFrame:
-    """(Re)create the centroid view over the current county table."""
-    view = ops.county_centroids(wh.read(*COUNTIES))
-    view.createOrReplaceTempView(CENTROID_VIEW)
-    return view
+def publish_centroids(wh: Warehouse) -> DataFrame:
+    """Publish the centroids of the current county table; by name they are a lasting view."""
+    wh.publish(ops.county_centroids(wh.read(*COUNTIES)), *CENTROIDS)
+    return wh.read(*CENTROIDS)
+
+
+def decode_files(wh: Warehouse, files: DataFrame) -> DataFrame:
+    """Shape records of all boundary files (``path``, ``content``) that can be read; the others are logged."""
+    wh.create_layers()
+    wh.publish(boundary_records(files), *RECORDS)
+    records = wh.read(*RECORDS)
+    log_failures(wh, records.filter("problem IS NOT NULL").select("path", F.col("problem").alias("reason")), "unreadable")
+    return records.filter("problem IS NULL").drop("problem")
+
+
+def log_failures(wh: Warehouse, failed: DataFrame, stage: str) -> None:
+    wh.write_log_batch(failed, *FAILED_FILES, batch=stage)
+
+
+def read_failures(wh: Warehouse) -> DataFrame:
+    """``path`` and ``reason`` of every boundary file that wasn't loaded."""
+    return wh.read_log(*FAILED_FILES, StructType.fromDDL(FAILURE)).drop("batch")
+
+
+def as_shapes(records: DataFrame) -> DataFrame:
+    """Decoded file records in the form that the county load takes, named by their path."""
+    return records.select(F.xxhash64("path", "record_no").alias("shape_id"), F.col("path").alias("source_file"),
+                          "crs", "attributes", "coordinates")
+
+
+def load_boundary_files(wh: Warehouse, files: DataFrame) -> DataFrame:
+    """Checked county rows of every boundary file, each file loaded or refused as a whole.
+
+    A file is refused, and logged with the reason, when it can't be read, has an
+    unknown coordinate system, lacks an attribute, or has a NULL or repeated
+    county key. Returns path, county_fips, state_fips, county_name and geom.
+    """
+    shapes = as_shapes(decode_files(wh, files))
+    known = F.col("crs").isNull() | F.col("crs").isin(*DEGREE_CRS, MERCATOR_CRS)
+    resolved = ops.resolve_columns(shapes)
+    keyed = ops.build_keys(shapes, resolved)
+    gate = ops.key_gate(keyed, resolved).join(
+        shapes.groupBy("source_file").agg(F.max(F.when(~known, F.col("crs"))).alias("unknown_crs")), "source_file")
+    reason = (F.when(~F.col("columns_ok"), F.concat(F.lit("missing state, county or name attribute: found ["),
+                                                    F.coalesce("found", F.lit("")), F.lit("]")))
+              .when(~F.col("passes"), F.concat(F.col("null_keys"), F.lit(" NULL and "), F.col("repeated_keys"),
+                                               F.lit(" repeated county keys")))
+              .when(F.col("unknown_crs").isNotNull(), F.concat(F.lit("unknown coordinate system: "), F.col("unknown_crs"))))
+    judged = gate.join(resolved.select("source_file", "found"), "source_file").select("source_file", reason.alias("reason"))
+    log_failures(wh, judged.filter("reason IS NOT NULL").select(F.col("source_file").alias("path"), "reason"), "refused")
+    good = keyed.join(judged.filter("reason IS NULL").select("source_file"), "source_file", "left_semi")
+    return ops.repair(ops.reproject(good)).select(
+        F.col("source_file").alias("path"), "county_fips", "state_fips", "county_name", F.col("coordinates").alias("geom"))

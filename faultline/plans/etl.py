@@ -2,7 +2,7 @@
 
 1. create the ref, bronze, silver and gold layers and the empty typed tables;
 2. load the counties of one boundary file;
-3. replay the landed feed into the keyed event table;
+3. replay the landed feed into the keyed event table and move its checkpoint;
 4. rebuild silver and gold;
 5. run the data tests (a failure fails the run after the tables are written).
 
@@ -34,4 +34,5 @@ def run_etl(wh: Warehouse, shapes: DataFrame, feed: DataFrame, source_file: str,
     create_tables(wh)
     boundaries.load_county_boundaries(wh, shapes, source_file)
     ingest.ingest_landed(wh, feed)
+    ingest.checkpoint_after_ingest(wh, wh.read(*ingest.STATE), feed, as_of)
     return refresh.refresh_scores(wh, as_of)

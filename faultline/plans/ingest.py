@@ -56,21 +56,34 @@ def upsert_rows(wh: Warehouse, rows: DataFrame,
     return wh.read(*BRONZE)
 
 
-def ingest_landed(wh: Warehouse, feed: DataFrame, batch: str = "replay",
+def batch_label(rows: DataFrame, *key: str) -> str:
+    """A name for a batch that follows from the keys of its rows.
+
+    A retry of the same rows has the same name, so it replaces its own log
+    entries; other rows have another one.
+    """
+    first, last, mark = rows.agg(F.min(key[0]), F.max(key[0]), F.bit_xor(F.xxhash64(*key))).first()
+    return "empty" if mark is None else f"{first}-{last}-{mark & (1 << 64) - 1:016x}"
+
+
+def ingest_landed(wh: Warehouse, feed: DataFrame, batch: str | None = None,
                   clock: Column | None = None) -> DataFrame:
     """Apply landed feed rows to bronze as one batch of fetches.
 
     Each fetch keeps its own clock (its fetched_at) unless ``clock`` is given,
-    in which case the whole batch is applied at that clock. Rejects and
-    per-fetch counts are logged under ``batch``.
+    in which case the whole batch is applied at that clock. Once the merge is
+    committed, rejects and per-fetch counts are logged under ``batch``, by
+    default a name that follows from the rows.
     """
     wh.create_layers()
-    wh.write_log_batch(feed_parse.feed_rejects(feed), *REJECTS, batch=batch)
-    wh.write_log_batch(feed_parse.ingest_counts(feed), *COUNTS, batch=batch)
     rows = feed_parse.parse_with_arrival(feed)
     if clock is not None:
         rows = rows.withColumn("clock", clock.cast("timestamp"))
-    return upsert_rows(wh, rows)
+    events = upsert_rows(wh, rows)
+    batch = batch or batch_label(feed, "fetch_id", "line_no")
+    wh.write_log_batch(feed_parse.feed_rejects(feed), *REJECTS, batch=batch)
+    wh.write_log_batch(feed_parse.ingest_counts(feed), *COUNTS, batch=batch)
+    return events
 
 
 def read_rejects(wh: Warehouse) -> DataFrame:
@@ -107,9 +120,12 @@ def advance_checkpoint(state: DataFrame, source_name: str, loaded_until: Column,
 
 
 def loaded_watermark(feed: DataFrame) -> Column:
-    """The greatest fetched_at of a loaded feed, as a literal."""
-    value = feed.agg(F.max("fetched_at")).first()[0]
-    return F.lit(value).cast("timestamp")
+    """The greatest fetched_at of a loaded feed, as a literal.
+
+    It passes through the driver as a number: a local time would be ambiguous
+    in the hour that a clock change repeats.
+    """
+    return F.timestamp_micros(F.lit(feed.agg(F.unix_micros(F.max("fetched_at"))).first()[0]))
 
 
 def checkpoint_after_ingest(wh: Warehouse, state: DataFrame, feed: DataFrame,
@@ -132,12 +148,12 @@ def resume_from_checkpoint(wh: Warehouse, feed: DataFrame, state: DataFrame,
     keeps the later arrival, a restart after a partial run applies nothing
     twice.
     """
-    row = state.filter(F.col("source_name") == source_name).select("last_success_ts").first()
+    row = state.filter(F.col("source_name") == source_name).select(F.unix_micros("last_success_ts")).first()
     since = row[0] if row is not None else None
-    remaining = feed if since is None else feed.filter(F.col("fetched_at") > F.lit(since))
+    remaining = feed if since is None else feed.filter(F.unix_micros("fetched_at") > since)
     if remaining.select("fetch_id").limit(1).count() == 0:
         return stored_events(wh)
-    result = ingest_landed(wh, remaining, batch=f"resume-{since.isoformat() if since else 'start'}")
+    result = ingest_landed(wh, remaining)
     clock_col = F.current_timestamp() if clock is None else (
         clock if isinstance(clock, Column) else F.lit(clock))
     checkpoint_after_ingest(wh, state, remaining, clock_col, source_name)
@@ -147,7 +163,7 @@ def resume_from_checkpoint(wh: Warehouse, feed: DataFrame, state: DataFrame,
 RESPONSE_AUDIT = ("bronze", "feed_response_audit")
 
 
-def ingest_responses(wh: Warehouse, saved: DataFrame, batch: str = "responses") -> DataFrame:
+def ingest_responses(wh: Warehouse, saved: DataFrame, batch: str | None = None) -> DataFrame:
     """Apply saved feed responses to bronze, each response a batch at its request clock.
 
     Failed responses and skipped features are logged in the response audit.
@@ -155,5 +171,6 @@ def ingest_responses(wh: Warehouse, saved: DataFrame, batch: str = "responses")
     from faultline.operators import responses
 
     wh.create_layers()
-    wh.write_log_batch(responses.audit(saved), *RESPONSE_AUDIT, batch=batch)
-    return upsert_rows(wh, responses.arrival_rows(saved))
+    events = upsert_rows(wh, responses.arrival_rows(saved))
+    wh.write_log_batch(responses.audit(saved), *RESPONSE_AUDIT, batch=batch or batch_label(saved, "response_id"))
+    return events

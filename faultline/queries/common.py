@@ -57,3 +57,14 @@ def county_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     from faultline.sources.boundaries import read_shape_records
     ensure_utc(spark)
     return read_shape_records(spark, table_path(data_dir, "county_shapes"))
+
+
+def boundary_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed county boundary files: path and content."""
+    return spark.read.parquet(table_path(data_dir, "boundary_files")).select("path", "content")
+
+
+def feed_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded requests to the feed with their responses."""
+    ensure_utc(spark)
+    return spark.read.parquet(table_path(data_dir, "feed_exchanges"))

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions.geometry import centroid
 from faultline.operators import boundaries as ops
 from faultline.plans import boundaries as plan
-from faultline.queries.common import county_shapes, run_warehouse
+from faultline.queries.common import boundary_files, county_shapes, run_warehouse
 
 MAIN_FILE = "counties_main.zip"
 
@@ -59,7 +60,23 @@ def county_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroid view over the county table loaded from the main file."""
     wh = run_warehouse(spark, "centroids")
     plan.load_county_boundaries(wh, county_shapes(spark, data_dir), MAIN_FILE)
-    return plan.publish_centroid_view(wh)
+    return wh.read(*plan.CENTROIDS)
+
+
+def boundary_shapefile_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every landed shapefile, zipped or loose; unreadable files are logged."""
+    files = boundary_files(spark, data_dir).filter(~F.lower("path").endswith(".geojson"))
+    records = plan.decode_files(run_warehouse(spark, "shapefiles"), files)
+    return records.select("path", "record_no", "attributes", "crs", "coordinates")
+
+
+def load_boundary_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counties of every landed boundary file that passes its checks, with their centroids."""
+    loaded = plan.load_boundary_files(run_warehouse(spark, "deliveries"), boundary_files(spark, data_dir))
+    center = centroid(F.col("geom"))
+    return loaded.withColumn("c", center).select(
+        "path", "county_fips", "state_fips", "county_name", F.col("c.y").alias("centroid_lat"),
+        F.col("c.x").alias("centroid_lon"))
 
 
 # -- the same results in SQL ------------------------------------------------------

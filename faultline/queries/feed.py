@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from faultline.functions.time import instant_literal
 from faultline.operators import feed_parse, feed_stats, keyed
-from faultline.plans import ingest
-from faultline.queries.common import checkpoints, feed_clock, fetch_span, landed_feed, run_warehouse
+from faultline.plans import fetch, ingest
+from faultline.queries.common import (
+    checkpoints, feed_clock, feed_exchanges, fetch_span, landed_feed, run_warehouse,
+)
 
 # Valid landed rows, in SQL: the required fields of a feature are present.
 VALID_ROWS_SQL = """
@@ -58,6 +60,25 @@ SELECT fetch_id, line_no, id, reason FROM (
 """
 
 
+def ingest_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetch and reason, how many of its landed rows were rejected."""
+    return feed_parse.rejects_by_reason(landed_feed(spark, data_dir))
+
+
+REJECTS_BY_REASON_SQL = f"""
+WITH r AS ({FEED_REJECT_REASONS_SQL}),
+f AS (SELECT fetch_id, CAST(min(fetched_at) AS TIMESTAMP) AS fetched_at, count(*)::BIGINT AS landed
+      FROM quake_feed GROUP BY fetch_id)
+SELECT fetch_id, any_value(fetched_at) AS fetched_at, reason, count(*)::BIGINT AS rejected, any_value(landed) AS landed
+FROM r JOIN f USING (fetch_id) GROUP BY fetch_id, reason
+"""
+
+
+def feed_fetch_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of every fetch run whose requests all succeeded; failed requests are logged."""
+    return fetch.fetch_runs(run_warehouse(spark, "fetch"), feed_exchanges(spark, data_dir))
+
+
 def feed_window_filter(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
                        end: dt.datetime | None = None, min_magnitude: float = 0.0) -> DataFrame:
     """Parsed rows inside a request window and at or above a magnitude floor.
@@ -270,10 +291,11 @@ def quake_upsert(spark: SparkSession, data_dir: str, cut: dt.datetime | None = N
 
 
 def bronze_write_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate summary of the replayed keyed event table before publication."""
-    feed = landed_feed(spark, data_dir)
-    reduced = keyed.reduce_batch(feed_parse.parse_with_arrival(feed))
-    return ingest.bronze_gate(keyed.keyed_from_batch(reduced))
+    """Publish the replayed keyed event table through its write gate; return the gate's summary.
+
+    A table that fails isn't published, and the job fails with the summary.
+    """
+    return ingest.bronze_gate(_replayed(spark, data_dir, "gate"))
 
 
 def advance_checkpoint(spark: SparkSession, data_dir: str,

@@ -167,18 +167,16 @@ def quality_not_null(spark: SparkSession, data_dir: str,
 
 def etl_full_run(spark: SparkSession, data_dir: str,
                  as_of: dt.datetime | None = None) -> DataFrame:
-    """The whole flow from an empty warehouse, run twice to show it is repeatable.
+    """The whole flow from an empty warehouse.
 
-    Creates the layers, loads counties, replays the feed, rebuilds silver and
-    gold and runs the data tests; the second run over the same inputs must
-    leave the same rows.
+    Creates the layers, loads counties, replays the feed, moves its checkpoint,
+    rebuilds silver and gold and runs the data tests.
     """
     from faultline.plans.etl import run_etl
     wh = run_warehouse(spark, "etl")
     feed = landed_feed(spark, data_dir)
     shapes = county_shapes(spark, data_dir)
     as_of = as_of or feed_clock(feed)
-    run_etl(wh, shapes, feed, MAIN_FILE, as_of)
     return run_etl(wh, shapes, feed, MAIN_FILE, as_of)
 
 

@@ -3,9 +3,11 @@
 ``spark.read.format("quake_feed_api")`` plans the requested window as time
 slices on the driver (a few rows per day of window), and every executor task
 fetches its own slice through a transport, so a long backfill is fetched in
-parallel instead of in one request. Each row is one response: its slice,
-status and body; the body then goes through the same expansion, validation
-and upsert as saved responses.
+parallel instead of in one request. A response that holds as many events as a
+request may ask for can lack older ones, so its slice is asked again as two
+halves, until no response is full. A request that fails, fails the read. Each
+row is one response: its slice, status and body; the body then goes through the
+same expansion, validation and upsert as saved responses.
 
 Options: ``start`` and ``end`` (ISO instants, UTC), ``slice_hours`` (default
 24), ``min_magnitude`` (default 0.0), ``limit`` (per request, default 20000),
@@ -18,6 +20,8 @@ from __future__ import annotations
 
 import datetime as dt
 import importlib
+import json
+from collections.abc import Callable, Iterator
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -45,6 +49,37 @@ def plan_slices(start: dt.datetime, end: dt.datetime, hours: float) -> list[tupl
     return out
 
 
+class FeedRequestFailed(RuntimeError):
+    """The feed didn't answer a request with a usable body."""
+
+
+def halves(start: dt.datetime, end: dt.datetime) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Two slices that share the midpoint, in whole milliseconds rounded down."""
+    millis = (end - start) // dt.timedelta(milliseconds=1)
+    middle = start + dt.timedelta(milliseconds=millis // 2)
+    return [(start, middle), (middle, end)]
+
+
+def fetch_whole(transport: Callable[[dict], tuple[int | None, str | None]], params: dict, start: dt.datetime,
+                end: dt.datetime) -> Iterator[tuple[str, str, int, str]]:
+    """(starttime, endtime, status, body) of the responses that together hold all events of a slice."""
+    asked = {**params, "starttime": feed_time_text(start), "endtime": feed_time_text(end)}
+    status, body = transport(dict(asked))
+    try:
+        features = json.loads(body).get("features") or [] if status == 200 and body else None
+    except (ValueError, AttributeError):
+        features = None
+    if features is None:
+        raise FeedRequestFailed(f"status {status} for {asked['starttime']} to {asked['endtime']}: {(body or '')[:200]}")
+    if len(features) < int(params["limit"]):
+        yield asked["starttime"], asked["endtime"], status, body
+    elif end - start < dt.timedelta(milliseconds=2):
+        raise FeedRequestFailed(f"more than {params['limit']} events at {asked['starttime']}")
+    else:
+        for half in halves(start, end):
+            yield from fetch_whole(transport, params, *half)
+
+
 def http_transport(params: dict) -> tuple[int | None, str | None]:
     url = params.pop("url")
     query = urllib.parse.urlencode(params)
@@ -86,11 +121,13 @@ class FeedReader(DataSourceReader):
     def read(self, partition: FeedSlice):
         floor = float(self.options.get("min_magnitude", 0.0))
         params = {"url": self.options.get("url", DEFAULT_URL), "format": "geojson",
-                  "starttime": partition.starttime, "endtime": partition.endtime,
                   "minmagnitude": floor, "orderby": "time",
                   "limit": int(self.options.get("limit", 20000))}
-        status, body = load_transport(self.options.get("transport"))(params)
-        yield (partition.slice_no, partition.starttime, partition.endtime, floor, status, body)
+        start, end = (dt.datetime.fromisoformat(t.replace("Z", "+00:00"))
+                      for t in (partition.starttime, partition.endtime))
+        transport = load_transport(self.options.get("transport"))
+        for starttime, endtime, status, body in fetch_whole(transport, params, start, end):
+            yield (partition.slice_no, starttime, endtime, floor, status, body)
 
 
 class QuakeFeedSource(DataSource):
@@ -113,7 +150,8 @@ def register(spark) -> None:
 def as_saved_responses(fetched, requested_at: dt.datetime, source_name: str = "quake_feed"):
     """Fetched slices in the shape of saved responses, ready for ``ingest_responses``.
 
-    Every slice of one read is a batch at ``requested_at``; slices keep their order.
+    Every slice of one read is a batch at ``requested_at``. Responses are numbered by
+    the millisecond their slice starts at, so they keep their order.
     """
     from pyspark.sql import functions as F
 
@@ -121,7 +159,7 @@ def as_saved_responses(fetched, requested_at: dt.datetime, source_name: str = "q
         return F.to_timestamp(F.regexp_replace(F.col(c), "Z$", ""))
 
     return fetched.select(
-        F.col("slice_no").cast("long").alias("response_id"), F.lit(source_name).alias("source_name"),
+        F.unix_millis(instant("starttime")).alias("response_id"), F.lit(source_name).alias("source_name"),
         F.lit(requested_at).cast("timestamp").alias("requested_at"),
         instant("starttime").alias("window_start"), instant("endtime").alias("window_end"),
         "min_magnitude", "status_code", "body")

@@ -1,160 +1,209 @@
-"""Decode ESRI shapefiles (zipped or as loose sidecar files) into shape records.
-
-Files are listed with Spark's ``binaryFile`` source. A zip holds a whole set
-(``.shp`` geometry, ``.shx`` index, ``.dbf`` attributes, optional ``.prj``
-coordinate system), so zips are decoded where they are read with
-``mapInPandas``; loose sidecars are grouped by their common stem (one small
-shuffle of file contents) and each set is decoded with ``applyInPandas``.
-Each set is decoded by one task, so many files decode in parallel.
-
-Only polygon records (shape type 5) and null records are read. Rings are
-grouped into parts by orientation: a clockwise ring starts a new part and a
-counter-clockwise ring is a hole of the part before it, as the format
-prescribes.
+"""Decode county boundary files from their bytes into shape records.
+
+Files come as rows of ``path`` and ``content``, such as Spark's ``binaryFile``
+source gives. A zip holds a whole shapefile set (``.shp`` geometry, ``.dbf``
+attributes, optional ``.prj`` coordinate system and ``.cpg`` encoding); loose
+sidecars are brought together by their common stem, one small shuffle. Every
+set or GeoJSON file is decoded by the task that holds it, so many files decode
+in parallel. A file that can't be read to its end gives one row that says why,
+and no shapes.
 """
 
 from __future__ import annotations
 
+import codecs
 import io
+import json
 import re
 import struct
 import zipfile
+import zlib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (IntegerType, MapType, StringType, StructField, StructType)
+from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType
 
+from faultline.functions.rings import encloses
 from faultline.schemas import POLYGONS
 
 DECODED = StructType([
-    StructField("source_file", StringType()),
+    StructField("path", StringType()),
     StructField("record_no", IntegerType()),
-    StructField("crs", StringType()),
     StructField("attributes", MapType(StringType(), StringType())),
-    StructField("geom_type", StringType()),
+    StructField("crs", StringType()),
     StructField("coordinates", POLYGONS),
+    StructField("problem", StringType()),
 ])
+SIDECARS = ("dbf", "prj", "cpg")
 
-_EPSG = re.compile(r'AUTHORITY\["EPSG",\s*"?(\d+)"?\]\s*\]\s*$')
+NULL_SHAPE = 0
+# Plain polygons, and those with Z or M values after the plain part.
+POLYGON_SHAPES = (5, 15, 25)
 
+Record = tuple[int, dict[str, str | None], str | None, list | None]
 
-def _signed_area2(pts: list[list[float]]) -> float:
-    s = 0.0
-    for (x1, y1), (x2, y2) in zip(pts, pts[1:] + pts[:1]):
-        s += x1 * y2 - x2 * y1
-    return s
 
+class UnreadableFile(ValueError):
+    """A boundary file is cut short or holds something other than polygons."""
 
-def decode_shp(data: bytes) -> list[tuple[str | None, list | None]]:
-    """(geom_type, coordinates) per record of a .shp file."""
-    out = []
-    pos = 100
-    while pos + 8 <= len(data):
-        _, words = struct.unpack(">ii", data[pos:pos + 8])
-        content = data[pos + 8:pos + 8 + 2 * words]
-        pos += 8 + 2 * words
-        shape_type = struct.unpack("<i", content[:4])[0]
-        if shape_type != 5:
-            out.append((None, None))
-            continue
-        n_parts, n_points = struct.unpack("<ii", content[36:44])
-        starts = list(struct.unpack(f"<{n_parts}i", content[44:44 + 4 * n_parts]))
-        flat = struct.unpack(f"<{2 * n_points}d", content[44 + 4 * n_parts:44 + 4 * n_parts + 16 * n_points])
-        pts = [[flat[2 * i], flat[2 * i + 1]] for i in range(n_points)]
-        parts: list = []
-        for k, s in enumerate(starts):
-            ring = pts[s:(starts[k + 1] if k + 1 < n_parts else n_points)]
-            if _signed_area2(ring) > 0 and parts:
-                parts[-1].append(ring)
+
+def _area2(ring: np.ndarray) -> float:
+    x, y = (ring - ring[0]).T if len(ring) else (np.zeros(0), np.zeros(0))
+    return float((x * np.roll(y, -1) - np.roll(x, -1) * y).sum())
+
+
+def rings_to_parts(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
+    """Group rings by the format's rule: clockwise rings are shells, others holes.
+
+    Parts follow their shells' order, and a hole joins the smallest shell around
+    it, wherever it is stored. A hole outside all shells becomes a part.
+    """
+    areas = [_area2(r) for r in rings]
+    shells = [i for i, a in enumerate(areas) if a <= 0]
+    parts = {i: [rings[i]] for i in shells}
+    for i, area in enumerate(areas):
+        if area > 0:
+            around = [s for s in shells if -areas[s] > area and encloses(rings[s], rings[i])]
+            if around:
+                parts[min(around, key=lambda s: -areas[s])].append(rings[i])
             else:
-                parts.append([ring])
-        out.append(("MultiPolygon" if len(parts) > 1 else "Polygon", parts))
+                parts[i] = [rings[i]]
+    return [parts[i] for i in sorted(parts)]
+
+
+def decode_shp(data: bytes) -> list[list | None]:
+    """The coordinates of each record of a .shp file, [part][ring][vertex][x, y]."""
+    if len(data) < 100 or len(data) < 2 * struct.unpack(">i", data[24:28])[0]:
+        raise UnreadableFile(".shp is cut short")
+    out: list[list | None] = []
+    pos, end = 100, 2 * struct.unpack(">i", data[24:28])[0]
+    while pos < end:
+        size = 2 * struct.unpack(">i", data[pos + 4:pos + 8])[0]
+        record = data[pos + 8:pos + 8 + size]
+        pos += 8 + size
+        shape_type = struct.unpack("<i", record[:4])[0]
+        if shape_type == NULL_SHAPE:
+            out.append(None)
+            continue
+        if shape_type not in POLYGON_SHAPES:
+            raise UnreadableFile(f"shape type {shape_type} is not a polygon")
+        n_parts, n_points = struct.unpack("<ii", record[36:44])
+        starts = np.frombuffer(record, "<i4", n_parts, 44)
+        points = np.frombuffer(record, "<f8", 2 * n_points, 44 + 4 * n_parts).reshape(-1, 2)
+        out.append([[ring.tolist() for ring in part] for part in rings_to_parts(np.split(points, starts[1:]))])
     return out
 
 
-def decode_dbf(data: bytes, encoding: str = "utf-8") -> list[dict[str, str | None]]:
-    """Attribute rows of a dBase III .dbf file; blank values become NULL."""
+def decode_dbf(data: bytes, encoding: str = "latin-1") -> list[dict[str, str | None] | None]:
+    """The attributes of each record of a .dbf file; blank values and deleted rows are None."""
     n_records, header_len, record_len = struct.unpack("<IHH", data[4:12])
-    fields = []
-    pos = 32
+    if len(data) < header_len + n_records * record_len:
+        raise UnreadableFile(".dbf is cut short")
+    fields, pos = [], 32
     while data[pos] != 0x0D:
-        name = data[pos:pos + 11].split(b"\x00", 1)[0].decode("ascii")
-        fields.append((name, data[pos + 16]))
+        fields.append((data[pos:pos + 11].split(b"\x00", 1)[0].decode(encoding, "replace"), data[pos + 16]))
         pos += 32
-    rows = []
+    rows: list[dict[str, str | None] | None] = []
     for r in range(n_records):
-        rec = data[header_len + r * record_len: header_len + (r + 1) * record_len]
-        if rec[:1] == b"*":
-            continue
+        record = data[header_len + r * record_len:header_len + (r + 1) * record_len]
         values, offset = {}, 1
         for name, length in fields:
-            text = rec[offset:offset + length].decode(encoding, errors="replace").strip()
-            values[name] = text if text else None
+            values[name] = record[offset:offset + length].decode(encoding, "replace").strip("\x00 \t\r\n") or None
             offset += length
-        rows.append(values)
+        rows.append(None if record[:1] == b"*" else values)
     return rows
 
 
-def crs_from_prj(text: str | None) -> str | None:
-    """EPSG code named by a .prj file's outermost authority, if any."""
-    if not text:
+def crs_of(prj: bytes | None) -> str | None:
+    """The coordinate system that a .prj file names; its text if it is none of the known ones."""
+    if not prj or not prj.strip():
         return None
-    m = _EPSG.search(text.strip())
-    return f"EPSG:{m.group(1)}" if m else None
+    text = prj.decode("latin-1")
+    for pattern, crs in ((r"mercator", "EPSG:3857"), (r"north_american_1983|nad\s?83|nad_1983", "EPSG:4269"),
+                         (r"wgs[ _]?(19)?84", "EPSG:4326")):
+        if re.search(pattern, text, re.IGNORECASE):
+            return crs
+    return text.strip()
 
 
-def decode_set(name: str, shp: bytes, dbf: bytes | None, prj: str | None,
-               encoding: str = "utf-8") -> pd.DataFrame:
+def decode_set(shp: bytes, dbf: bytes | None, prj: bytes | None, cpg: bytes | None) -> list[Record]:
+    """(record number, attributes, crs, coordinates) of a shapefile's records that aren't deleted."""
     shapes = decode_shp(shp)
-    attrs = decode_dbf(dbf, encoding) if dbf else [{} for _ in shapes]
-    crs = crs_from_prj(prj)
-    return pd.DataFrame({
-        "source_file": [name] * len(shapes),
-        "record_no": list(range(1, len(shapes) + 1)),
-        "crs": [crs] * len(shapes),
-        "attributes": attrs[:len(shapes)],
-        "geom_type": [g for g, _ in shapes],
-        "coordinates": [c for _, c in shapes],
-    }, columns=DECODED.fieldNames())
-
-
-def _decode_zips(batches):
+    encoding = cpg.decode("ascii", "replace").strip() if cpg else ""
+    try:
+        codecs.lookup(encoding)
+    except LookupError:
+        encoding = "latin-1"
+    rows = decode_dbf(dbf, encoding) if dbf else [{}] * len(shapes)
+    if len(rows) < len(shapes):
+        raise UnreadableFile(f".dbf has {len(rows)} rows for {len(shapes)} shapes")
+    crs = crs_of(prj)
+    return [(i, row, crs, shape) for i, (shape, row) in enumerate(zip(shapes, rows)) if row is not None]
+
+
+def decode_zip(content: bytes) -> list[Record]:
+    """The records of the shapefile inside a zip, in any subfolder and case."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        members = {m.lower(): m for m in z.namelist()}
+        stems = sorted(m[:-4] for m in members if m.endswith(".shp"))
+        if len(stems) != 1:
+            raise UnreadableFile(f"the zip holds {len(stems)} shapefiles")
+        return decode_set(*(z.read(members[f"{stems[0]}.{e}"]) if f"{stems[0]}.{e}" in members else None
+                            for e in ("shp", *SIDECARS)))
+
+
+def decode_geojson(content: bytes) -> list[Record]:
+    """The features of a GeoJSON collection; numbers among the properties keep their decimal text."""
+    found = []
+    for i, feature in enumerate(json.loads(content, parse_float=str, parse_int=str)["features"]):
+        values = {k: v if v is None or isinstance(v, str) else json.dumps(v) for k, v in (feature["properties"] or {}).items()}
+        geometry, parts = feature["geometry"], None
+        if geometry is not None:
+            if geometry["type"] not in ("Polygon", "MultiPolygon"):
+                raise UnreadableFile(f"{geometry['type']} is not a polygon")
+            parts = [geometry["coordinates"]] if geometry["type"] == "Polygon" else geometry["coordinates"]
+            parts = [[[[float(v[0]), float(v[1])] for v in ring] for ring in part] for part in parts]
+        found.append((i, values, "EPSG:4326", parts))
+    return found
+
+
+def _decode(batches):
     for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as z:
-                members = {m.lower(): m for m in z.namelist()}
-                stems = sorted({m.rsplit(".", 1)[0] for m in members if m.endswith(".shp")})
-                for stem in stems:
-                    def read(ext, stem=stem):
-                        key = f"{stem}.{ext}"
-                        return z.read(members[key]) if key in members else None
-                    cpg = read("cpg")
-                    prj = read("prj")
-                    yield decode_set(path.rsplit("/", 1)[-1], read("shp"), read("dbf"),
-                                     prj.decode("utf-8", "replace") if prj else None,
-                                     cpg.decode().strip() if cpg else "utf-8")
-
-
-def _decode_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    files = {p.rsplit(".", 1)[-1].lower(): c for p, c in zip(pdf["path"], pdf["content"])}
-    shp_path = [p for p in pdf["path"] if p.lower().endswith(".shp")]
-    if "shp" not in files:
-        return pd.DataFrame(columns=DECODED.fieldNames())
-    prj = files.get("prj")
-    cpg = files.get("cpg")
-    return decode_set(shp_path[0].rsplit("/", 1)[-1], files["shp"], files.get("dbf"),
-                      prj.decode("utf-8", "replace") if prj else None,
-                      cpg.decode().strip() if cpg else "utf-8")
-
-
-def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Polygon records of every shapefile set (zipped or loose) under ``folder``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder) \
-        .select("path", "content")
-    lower = F.lower(F.col("path"))
-    zips = files.filter(lower.endswith(".zip")).mapInPandas(_decode_zips, DECODED)
-    loose = (files.filter(F.regexp_like(lower, F.lit(r"\.(shp|shx|dbf|prj|cpg)$")))
-             .withColumn("stem", F.regexp_replace("path", r"\.[^./]+$", ""))
-             .groupBy("stem").applyInPandas(_decode_group, DECODED))
-    return zips.unionByName(loose)
+        for path, content, dbf, prj, cpg in pdf[["path", "content", *SIDECARS]].itertuples(index=False):
+            kind = path.lower().rsplit(".", 1)[-1]
+            try:
+                records = (decode_zip(content) if kind == "zip" else decode_geojson(content) if kind == "geojson"
+                           else decode_set(content, dbf, prj, cpg))
+                rows = [(path, *r, None) for r in records]
+            except (ValueError, KeyError, TypeError, IndexError, AttributeError, struct.error, zipfile.BadZipFile, zlib.error, EOFError) as e:
+                rows = [(path, None, None, None, None, f"{type(e).__name__}: {e}")]
+            yield pd.DataFrame(rows, columns=DECODED.fieldNames())
+
+
+def boundary_records(files: DataFrame) -> DataFrame:
+    """Shape records of all boundary files among ``files`` (``path``, ``content``).
+
+    ``path`` names the ``.zip``, ``.shp`` or ``.geojson`` file, ``record_no`` counts all its records from 0.
+    A file that can't be read has one row with its ``problem``, which is NULL otherwise.
+    """
+    kind = F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1))
+    named = files.select("path", "content", kind.alias("kind"))
+
+    def sidecar(extension: str):
+        return F.max(F.when(F.col("kind") == extension, F.col("content"))).alias(extension)
+    loose = (named.filter(F.col("kind").isin("shp", *SIDECARS))
+             .groupBy(F.regexp_replace("path", r"\.[^./]+$", "").alias("stem"))
+             .agg(F.max(F.when(F.col("kind") == "shp", F.col("path"))).alias("path"),
+                  sidecar("shp").alias("content"), *map(sidecar, SIDECARS))
+             .filter("path IS NOT NULL").drop("stem"))
+    whole = named.filter(F.col("kind").isin("zip", "geojson")).select(
+        "path", "content", *(F.lit(None).cast("binary").alias(e) for e in SIDECARS))
+    return loose.unionByName(whole).mapInPandas(_decode, DECODED)
+
+
+def read_boundary_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape records of every boundary file under ``folder``, which must exist."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return boundary_records(files)

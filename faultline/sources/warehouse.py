@@ -12,8 +12,11 @@ part-way leaves an uncommitted directory that no reader ever sees, so readers
 get either the old or the new content, never a mix. A check can be run on the
 new version before it is committed (a write gate). Old versions are kept.
 
-Each layer is also a Spark database, and every committed version is exposed
-as the view ``<layer>.<table>``. One writer per table is assumed.
+A warehouse may own the catalog's names: then each layer is also a Spark
+database, and the view ``<layer>.<table>`` follows the committed version. It is
+replaced in one step, so a reader by name always finds the old or the new
+content. Other warehouses leave the catalog alone. One writer per table is
+assumed.
 """
 
 from __future__ import annotations
@@ -34,10 +37,14 @@ class PublishRejected(RuntimeError):
 
 
 class Warehouse:
-    """Versioned tables under one root folder, which may be on any Hadoop file system."""
+    """Versioned tables under one root folder, which may be on any Hadoop file system.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``catalog`` its tables are also published by name.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, catalog: bool = False):
         self.spark = spark
+        self.catalog = catalog
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -81,13 +88,14 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def create_layers(self, layers: Sequence[str] = LAYERS) -> None:
-        """Create the layer folders and databases if absent (repeatable)."""
+        """Create the layer folders, and databases by their names, if absent (repeatable)."""
         for layer in layers:
             if layer in self._layers:
                 continue
             fs, p = self._fs(f"{self.root}/{layer}")
             fs.mkdirs(p)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
+            if self.catalog:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
             self._layers.add(layer)
 
     def versions(self, layer: str, name: str) -> list[int]:
@@ -154,9 +162,17 @@ class Warehouse:
         if gate is not None:
             gate(self.spark.read.schema(schema).parquet(path))
         self._write_text(f"{path}/{COMMIT_MARKER}", "")
-        self._register_view(layer, name, path, partition_by)
+        if self.catalog:
+            columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+            self.publish_view(layer, name, f"SELECT {columns} FROM parquet.`{path}`")
         return version
 
+    def publish_view(self, layer: str, name: str, query: str) -> None:
+        """Make ``<layer>.<name>`` a lasting view of a query, in one step; only for a warehouse with names."""
+        if self.catalog:
+            self.create_layers([layer])
+            self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {query}")
+
     def create_if_absent(self, layer: str, name: str, schema: StructType,
                          partition_by: Sequence[str] | None = None) -> None:
         """Create an empty typed table unless one is already committed."""
@@ -196,20 +212,3 @@ class Warehouse:
         if not self._exists(path):
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(path)
-
-    def _register_view(self, layer: str, name: str, path: str,
-                       partition_by: Sequence[str] | None = None) -> None:
-        """Point the catalog table ``<layer>.<name>`` at the committed version.
-
-        The table is declared with the version's stored schema, so no files
-        are read to infer it.
-        """
-        if not self.spark.catalog.databaseExists(layer):
-            return
-        schema = StructType.fromJson(json.loads(self._read_text(f"{path}/{SCHEMA_FILE}")))
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        self.spark.sql(f"CREATE TABLE {layer}.{name} ({cols}) USING parquet{parts} LOCATION '{path}'")
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")

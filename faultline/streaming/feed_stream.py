@@ -2,8 +2,8 @@
 
 Landed feed files are read with Structured Streaming's file source (explicit
 schema, one file per trigger at most). ``foreachBatch`` validates the rows,
-logs the batch's rejects and counts under its batch id and merges the batch
-into ``bronze.usgs_earthquakes``. The merge keeps the later arrival per id and
+merges the batch into ``bronze.usgs_earthquakes`` and logs its rejects and
+counts. The merge keeps the later arrival per id and
 each row carries its own fetch clock, so
 
 * any split of the stream into micro-batches ends in the same table as a
@@ -14,22 +14,27 @@ each row carries its own fetch clock, so
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.operators import feed_parse, keyed
+from faultline.operators import keyed
 from faultline.plans import ingest
 from faultline.schemas import LANDED_FEED
 from faultline.sources.warehouse import Warehouse
 
 
 def stream_checkpoint(spark: SparkSession, wh: Warehouse, name: str) -> str:
-    """Checkpoint folder for a stream: under spark.checkpoint.dir when the
-    cluster names one, else inside the run's warehouse folder."""
+    """Checkpoint folder of the stream ``name`` into a warehouse: under
+    spark.checkpoint.dir when the cluster names one, else inside the warehouse.
+
+    It is the same each time, so a stream that stopped goes on where it was.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    base = root.rstrip("/") if root else f"{wh.root}/_checkpoints"
-    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+    if not root:
+        return f"{wh.root}/_checkpoints/{name}"
+    return f"{root.rstrip('/')}/streams/{hashlib.sha256(wh.root.encode()).hexdigest()[:16]}-{name}"
 
 
 def read_landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -41,12 +46,13 @@ def read_landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
             .option("pathGlobFilter", file_glob).parquet(folder))
 
 
-def apply_feed_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Upsert one micro-batch of landed rows into bronze (idempotent per batch id)."""
-    label = f"stream-{batch_id:08d}"
-    wh.write_log_batch(feed_parse.feed_rejects(batch), *ingest.REJECTS, batch=label)
-    wh.write_log_batch(feed_parse.ingest_counts(batch), *ingest.COUNTS, batch=label)
-    ingest.upsert_rows(wh, feed_parse.parse_with_arrival(batch))
+def apply_feed_batch(wh: Warehouse, batch: DataFrame) -> None:
+    """Upsert one micro-batch of landed rows into bronze; the same rows again change nothing."""
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ingest.ingest_landed(wh, batch)
+    finally:
+        batch.unpersist()
 
 
 def run_feed_stream(spark: SparkSession, wh: Warehouse, source: DataFrame,
@@ -55,7 +61,7 @@ def run_feed_stream(spark: SparkSession, wh: Warehouse, source: DataFrame,
     wh.create_layers()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_feed_batch(wh, batch, batch_id)
+        apply_feed_batch(wh, batch)
         if on_batch is not None:
             on_batch(batch, batch_id)
 

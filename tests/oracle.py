@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -57,6 +58,11 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if v is pd.NaT:
         return None
+    if isinstance(v, str) and v.startswith("{"):  # JSON objects are equal in any order of their keys
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     return v
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from faultline.functions import rings
 from faultline.functions.geometry import centroid
 from faultline.functions.rings import repair_polygons
 from faultline.operators import spatial
@@ -133,3 +136,20 @@ def test_grid_join_matches_jts(spark):
             p = factory.createPoint(jts.Coordinate(float(x), float(y)))
             want = sorted(n for n, poly in polys.items() if poly.contains(p))
             assert got[f"p{i}"] == want, (cell, x, y)
+
+
+def test_holes_stay_with_the_lobe_around_them():
+    bow_tie = [[0, 0], [10, 10], [10, 0], [0, 10], [0, 0]]
+    left, right = [[1, 4.5], [2, 4.5], [2, 5.5], [1, 4.5]], [[8, 4.5], [9, 4.5], [9, 5.5], [8, 4.5]]
+    fixed, changed = rings.repair_polygons([[bow_tie, left, right]])
+    assert changed and len(fixed) == 2
+    for shell, *holes in fixed:
+        assert len(holes) == 1 and (min(v[0] for v in shell) < 5) == (holes[0][0][0] < 5)
+
+
+def test_a_long_ring_is_checked_quickly():
+    angle = np.linspace(0, 2 * np.pi, 100_001)[:-1]
+    ring = np.column_stack([np.cos(angle), np.sin(angle)]).tolist()
+    start = time.perf_counter()
+    assert rings.ring_is_clean(ring + ring[:1])
+    assert time.perf_counter() - start < 20

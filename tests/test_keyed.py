@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from faultline.operators import feed_parse, keyed
 from faultline.plans import ingest
-from faultline.sources.warehouse import Warehouse
+from faultline.sources.warehouse import PublishRejected, Warehouse
 from tests.rows import landed, point, props, ts
 
 T1, T2 = "2024-01-20T00:00:00", "2024-01-21T00:00:00"
@@ -64,7 +66,7 @@ def test_failed_gate_keeps_previous_version(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     ingest.ingest_landed(wh, _batch1(spark), batch="1")
     bad = wh.read(*ingest.BRONZE).withColumn("quake_id", F.lit("same"))
-    with pytest.raises(Exception):
+    with pytest.raises(PublishRejected):
         wh.publish(bad, *ingest.BRONZE, gate=ingest._gate)
     assert sorted(_as_dict(wh.read(*ingest.BRONZE))) == ["a", "b", "c"]
 
@@ -75,3 +77,34 @@ def test_add_audit_columns(spark):
     row = out.first()
     assert row.ingested_at == row.updated_at == ts(T1).replace(tzinfo=None)
     assert keyed.add_audit_columns(out, F.lit(ts(T2))).first() == row
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_batch_applied_at_an_earlier_clock(spark, scratch_dir, broadcast_rows):
+    wh = Warehouse(spark, scratch_dir)
+    ingest.ingest_landed(wh, _batch1(spark))
+    reduced = keyed.reduce_batch(feed_parse.parse_with_arrival(_batch2(spark)).withColumn("clock", F.lit(ts("2024-01-02T00:00:00"))))
+    merged = _as_dict(keyed.merge(wh.read(*ingest.BRONZE), reduced, 3, broadcast_rows))
+    early, first = ts("2024-01-02T00:00:00").replace(tzinfo=None), ts(T1).replace(tzinfo=None)
+    assert merged["a"] == (None, first, early) and merged["c"] == (5.0, first, first) and merged["d"] == (1.0, early, early)
+
+
+def test_logs_of_all_runs_are_kept_and_a_retry_adds_nothing(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    bad = landed(spark, [(1, T1, 3, None, props(), point([1.0, 1.0]))])
+    for batch in (_batch1(spark).unionByName(bad), _batch2(spark), _batch2(spark)):
+        ingest.ingest_landed(wh, batch)
+    assert sorted(r.fetch_id for r in ingest.read_counts(wh).collect()) == [1, 2]
+    assert [r.reason for r in ingest.read_rejects(wh).collect()] == ["missing_id"]
+
+
+def test_watermark_in_a_repeated_hour(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        feed = landed(spark, [(1, "2024-11-03T06:30:00", 0, "a", props(), point([1.0, 1.0]))])
+        feed = feed.withColumn("fetched_at", F.timestamp_micros(F.lit(1730615400000000)))
+        assert spark.range(1).select(F.unix_micros(ingest.loaded_watermark(feed))).first()[0] == 1730615400000000
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -80,3 +80,18 @@ def test_ingest_later_response_wins(spark, scratch_dir):
     row = ingest.ingest_responses(wh, df).first()
     assert row.mag == 4.0 and row.ingested_at.day == 20 and row.updated_at.day == 21
     assert json.loads(row.raw)["properties"]["mag"] == 4.0
+
+
+def test_strict_bodies_and_times(spark):
+    text = json.dumps(json.dumps(GOOD))
+    bodies = ['{"features": []} x', "{'features': []}", '{"features": []}{"features": []}', '[{"features": []}]', '{"features": {}}',
+              '{"features": ["abc", 1, ' + text + "]}",
+              _body([_feature(id="f", time=1.5)]).replace("1.5", "1705449600123.0"),
+              _body([_feature(id="e", time=1.5)]).replace("1.5", "1.7e12"), _body([_feature(id="w", time="soon")])]
+    df = saved(spark, [(i, "2024-01-20T00:00:00", 200, b) for i, b in enumerate(bodies)])
+    assert [(r.ok, r.features, r.valid) for r in responses.audit(df).orderBy("response_id").collect()] == [
+        (False, 0, 0)] * 5 + [(True, 3, 0), (True, 1, 1), (True, 1, 1), (True, 1, 1)]
+    docs = [r.feature for r in responses.explode_documents(df).filter("response_id = 5").orderBy("position").collect()]
+    assert docs == ['"abc"', "1", text]
+    times = {r.quake_id: r.time_utc.timestamp() for r in responses.arrival_rows(df).collect()}
+    assert set(times) == {"f", "e"}
