@@ -9,7 +9,7 @@ n-grams that two documents share. Only entries that can decide a link are multip
 * At first the rows of a column are multiplied with one pivot row only. That joins most copies into
   components, whose members need no more links to one another.
 * Then the rows of each column are multiplied block by block across components. A task counts overlaps on
-  rows folded to a few hundred bytes, which can only overstate them, and emits no pair that its sizes rule out.
+  rows folded to a kilobyte, which can only overstate them, and emits no pair that its sizes rule out.
 * Pairs that are left get the exact count from their full rows.
 """
 
@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.components import connected
@@ -29,7 +29,7 @@ from faultline.llm.wordhash import WHITE_SPACE, Words, blocks, shingles
 # The table of n-gram frequencies has this many counters, whatever the corpus.
 COUNTER_BITS = 18
 # A row of the matrix is folded to this many bits to bound overlaps.
-FOLDED_BITS = 2048
+FOLDED_BITS = 8192
 # Rows of a column that one task multiplies with one another.
 BLOCK_ROWS = 20_000
 
@@ -98,17 +98,18 @@ def _enough(percent: int, shared: Column) -> Column:
 
 def _linked(pairs: DataFrame, prefixes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of sets that are similar enough."""
-    row = prefixes.select("key", "n", "ngrams", "doc_id")
-    other = row.toDF("b", "other_n", "other_ngrams", "other_id")
+    pairs = stored(pairs.select("a", "b"), "join-pairs")
+    row = prefixes.select("key", "n", "ngrams", "doc_id").withColumnRenamed("key", "a")
+    other = row.toDF("b", "other_n", "other_ngrams", "other_id").join(sized(pairs.select("b").distinct()), "b", "left_semi")
     # What two prefixes share, and all that could follow in the longer rest, bounds the overlap.
     rest = F.greatest(F.col("n") - F.size("ngrams"), F.col("other_n") - F.size("other_ngrams"))
     possible = F.least(F.size(F.array_intersect("ngrams", "other_ngrams")) + rest, "n", "other_n")
-    kept = stored(pairs.join(row.withColumnRenamed("key", "a"), "a").join(other, "b")
+    kept = stored(row.join(sized(pairs), "a").join(other, "b")
                   .filter(_enough(percent, possible)).select("a", "b", "doc_id", "other_id"), "join-candidates")
     ids = stored(kept.select("doc_id").union(kept.select("other_id")).distinct(), "join-ids")
     full = stored(_by_set(docs.join(sized(ids), "doc_id", "left_semi"), size, lambda ngrams: ngrams)
                   .select("key", "n", "ngrams"), "join-rows")
-    full_other = full.toDF("b", "other_n", "other_ngrams")
+    full_other = full.toDF("b", "other_n", "other_ngrams").join(sized(kept.select("b").distinct()), "b", "left_semi")
     exact = (full.withColumnRenamed("key", "a").join(sized(kept.select("a", "b")), "a").join(full_other, "b")
              .filter(_enough(percent, F.size(F.array_intersect("ngrams", "other_ngrams")))))
     return stored(exact.select("a", "b").distinct(), "join-links")
@@ -161,6 +162,16 @@ def _across(columns: DataFrame, percent: int) -> DataFrame:
     return columns.repartition(*order).sortWithinPartitions(*order).mapInArrow(pairs, "a long, b long").distinct()
 
 
+def _comparable(columns: DataFrame, percent: int) -> DataFrame:
+    """The rows of each column that have another one of a size that could be similar enough.
+
+    If there is any, the next smaller or the next larger row is one.
+    """
+    by_size = Window.partitionBy("ngram").orderBy("n", "key")
+    near = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
+    return columns.withColumn("near", near).filter("near").drop("near")
+
+
 def _unsettled(columns: DataFrame, known: DataFrame) -> DataFrame:
     """``ngram``, ``key``, ``n`` and ``component`` of the columns whose rows are in several components."""
     placed = columns.join(known.withColumnRenamed("node", "key"), "key", "left").select(
@@ -193,10 +204,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     first = own.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     prefixes = stored(own.join(sized(stored(first, "join-sets")), ["key", "doc_id"]).dropDuplicates(["key"]), "join-sets")
     entries = prefixes.select("key", "n", F.explode("ngrams").alias("ngram"))
-    pivots = entries.groupBy("ngram").agg(F.min("key").alias("pivot"), F.max("key").alias("last")).filter("pivot < last")
-    columns = stored(entries.join(pivots.select("ngram", "pivot"), "ngram"), "join-columns")
+    shared = entries.groupBy("ngram").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
+    columns = stored(_comparable(entries.join(shared.select("ngram"), "ngram", "left_semi"), percent), "join-columns")
 
-    pairs = columns.filter("key <> pivot").select(F.col("key").alias("a"), F.col("pivot").alias("b")).distinct()
+    pivots = columns.groupBy("ngram").agg(F.min("key").alias("pivot"))
+    pairs = columns.join(pivots, "ngram").filter("key <> pivot").select(
+        F.col("key").alias("a"), F.col("pivot").alias("b")).distinct()
     links = _linked(pairs, prefixes, docs, size, percent)
     unsettled = _unsettled(columns, connected(links))
     # Another pivot for each column, drawn by a hash, joins what the first ones missed.
