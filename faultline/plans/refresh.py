@@ -83,6 +83,7 @@ def publish_scores(wh: Warehouse, counties: DataFrame, silver: DataFrame, as_of:
     wh.publish(counts, *GOLD_COUNTS, gate=_not_null_gate(["county_fips", "quakes_14d"]))
     risk = scoring.score(wh.read(*GOLD_COUNTS), days, min_magnitude)
     wh.publish(risk, *GOLD_RISK, gate=_not_null_gate(["county_fips", "risk_score"]))
+    wh.publish_view("gold", "risk_score_quakes_only", f"SELECT * FROM {'.'.join(GOLD_RISK)}")
     return wh.read(*GOLD_RISK)
 
 

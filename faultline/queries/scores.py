@@ -180,6 +180,12 @@ def etl_full_run(spark: SparkSession, data_dir: str,
     return run_etl(wh, shapes, feed, MAIN_FILE, as_of)
 
 
+def scheduled_etl_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores that a daily schedule published, as known on each day."""
+    from faultline.plans.schedule import run_schedule
+    return run_schedule(run_warehouse(spark, "schedule"), county_shapes(spark, data_dir), landed_feed(spark, data_dir), MAIN_FILE)
+
+
 def incremental_silver_refresh(spark: SparkSession, data_dir: str,
                                cut: dt.datetime | None = None) -> DataFrame:
     """Silver built from fetches before ``cut``, then updated for the later fetches only."""
