@@ -121,6 +121,11 @@ def publish_centroids(wh: Warehouse) -> DataFrame:
     return wh.read(*CENTROIDS)
 
 
+def stored_centroids(wh: Warehouse, counties: DataFrame) -> DataFrame:
+    """The centroids published with the county table; computed anew where there are none."""
+    return wh.read(*CENTROIDS) if wh.exists(*CENTROIDS) else ops.county_centroids(counties)
+
+
 def decode_files(wh: Warehouse, files: DataFrame) -> DataFrame:
     """Shape records of all boundary files (``path``, ``content``) that can be read; the others are logged."""
     wh.create_layers()

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.operators import keyed, quality, scoring, spatial
-from faultline.operators.boundaries import county_centroids
 from faultline.plans import boundaries as boundary_plan
 from faultline.plans.boundaries import COUNTIES
 from faultline.plans.ingest import BRONZE
@@ -78,7 +77,7 @@ def publish_scores(wh: Warehouse, counties: DataFrame, silver: DataFrame, as_of:
                    days: int = scoring.DEFAULT_DAYS,
                    min_magnitude: float = scoring.DEFAULT_MIN_MAGNITUDE) -> DataFrame:
     """Write the gold count and risk tables from silver; return the risk table."""
-    counts = scoring.recent_counts(county_centroids(counties), recent_silver(silver, as_of, days),
+    counts = scoring.recent_counts(boundary_plan.stored_centroids(wh, counties), recent_silver(silver, as_of, days),
                                    as_of, days, min_magnitude)
     wh.publish(counts, *GOLD_COUNTS, gate=_not_null_gate(["county_fips", "quakes_14d"]))
     risk = scoring.score(wh.read(*GOLD_COUNTS), days, min_magnitude)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators import keyed, scoring
-from faultline.operators.boundaries import county_centroids
 from faultline.plans import boundaries as boundary_plan
 from faultline.plans import refresh
 from faultline.schemas import EVENTS_BY_COUNTY_COLUMNS
@@ -37,8 +36,7 @@ def run_county_counts_stream(spark: SparkSession, wh: Warehouse, source: DataFra
                              min_magnitude: float = scoring.DEFAULT_MIN_MAGNITUDE) -> DataFrame:
     """Run the stream to the end of the available data; return the gold count table."""
     _empty_silver(wh)
-    counties = wh.read(*boundary_plan.COUNTIES)
-    centroids = county_centroids(counties)
+    centroids = boundary_plan.stored_centroids(wh, wh.read(*boundary_plan.COUNTIES))
 
     def after_upsert(batch: DataFrame, batch_id: int) -> None:
         touched = batch.filter(F.col("id").isNotNull()).select(F.col("id").alias(keyed.KEY))
