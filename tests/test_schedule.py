@@ -41,7 +41,8 @@ def test_each_run_keeps_what_it_published(spark, scratch_dir):
         got = {(str(r.run_day), r.county_fips): r.quakes_14d for r in rows}
         assert len(rows) == 6 and got == {("2024-01-20", k): n for k, n in FIRST_DAY.items()} | {
             ("2024-01-22", k): n for k, n in LAST_DAY.items()}
-    assert {r.as_of for r in history(wh).select("as_of").distinct().collect()} == {ts(DAYS[1]).replace(tzinfo=None), ts(DAYS[2]).replace(tzinfo=None)}
+    clocks = {r.as_of for r in history(wh).select("as_of").distinct().collect()}
+    assert clocks == {ts(DAYS[1]).replace(tzinfo=None), ts(DAYS[2]).replace(tzinfo=None)}
     assert wh.read(*ingest.STATE).first().last_success_ts == ts(DAYS[2]).replace(tzinfo=None)
 
 
