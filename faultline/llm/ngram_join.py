@@ -9,7 +9,7 @@ n-grams that two documents share. Only entries that can decide a link are multip
 * At first the rows of a column are multiplied with one pivot row only. That joins most copies into
   components, whose members need no more links to one another.
 * Then the rows of each column are multiplied block by block across components. A task counts overlaps on
-  rows folded to a kilobyte, which can only overstate them, and emits no pair that its sizes rule out.
+  rows folded to two kilobytes, which can only overstate them, and emits no pair that its sizes rule out.
 * Pairs that are left get the exact count from their full rows.
 """
 
@@ -29,9 +29,11 @@ from faultline.llm.wordhash import WHITE_SPACE, Words, blocks, shingles
 # The table of n-gram frequencies has this many counters, whatever the corpus.
 COUNTER_BITS = 18
 # A row of the matrix is folded to this many bits to bound overlaps.
-FOLDED_BITS = 8192
+FOLDED_BITS = 16384
 # Rows of a column that one task multiplies with one another.
 BLOCK_ROWS = 20_000
+# Columns with at most so many rows are multiplied by a plain join, which needs no folded rows.
+FEW_ROWS = 8
 
 
 def _sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -159,7 +161,7 @@ def _across(columns: DataFrame, percent: int) -> DataFrame:
         if held:
             yield multiplied(pa.Table.from_batches(held))
     order = ["ngram", "block", "other_block"]
-    return columns.repartition(*order).sortWithinPartitions(*order).mapInArrow(pairs, "a long, b long").distinct()
+    return columns.repartition(*order).sortWithinPartitions(*order).mapInArrow(pairs, "a long, b long")
 
 
 def _comparable(columns: DataFrame, percent: int) -> DataFrame:
@@ -221,13 +223,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     unsettled = _unsettled(columns, connected(links))
 
     # A column with too many rows for one task is cut into blocks, and each pair of blocks is a task.
-    sizes = unsettled.groupBy("ngram").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    sizes = stored(unsettled.groupBy("ngram").agg(F.count("*").alias("rows")), "join-column-sizes")
+    few = unsettled.join(sizes.filter(F.col("rows") <= FEW_ROWS).select("ngram"), "ngram", "left_semi")
+    fellow = few.toDF("ngram", "b", "other_n", "other_component")
+    beside = (few.withColumnRenamed("key", "a").join(fellow, "ngram")
+              .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other_component")))
+              .filter(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")).select("a", "b"))
+    sizes = sizes.filter(F.col("rows") > FEW_ROWS).select("ngram", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cut = (unsettled.join(sizes, "ngram").withColumn("own_block", F.pmod(F.xxhash64("key"), "blocks"))
            .withColumn("with", other).withColumn("block", F.least("own_block", "with"))
            .withColumn("other_block", F.greatest("own_block", "with")).drop("with", "blocks"))
     across = _across(cut.join(prefixes.select("key", "folded"), "key"), percent)
-    links = links.union(_linked(stored(across, "join-across"), prefixes, docs, size, percent))
+    links = links.union(_linked(across.union(beside).distinct(), prefixes, docs, size, percent))
     groups = connected(links)
 
     labelled = own.select("doc_id", "key").join(groups.withColumnRenamed("node", "key"), "key", "left").select(

@@ -61,6 +61,7 @@ def jaccard_components(texts, size, percent):
 @pytest.mark.parametrize(("size", "percent", "block_rows"), [(4, 85, 20_000), (5, 80, 20_000), (4, 85, 3)])
 def test_similar_documents(spark, monkeypatch, size, percent, block_rows):
     monkeypatch.setattr(ngram_join, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(ngram_join, "FEW_ROWS", 8 if block_rows > 3 else 1)
     rng = random.Random(7)
     texts = odd_texts()
     for family in range(4):  # chains of edits, whose ends are linked only through others
