@@ -24,12 +24,31 @@ SENTENCES = {
     "this work is licensed under the gnu general public license version": "GplRef",
     "licensed under the gnu general public license version": "GplRef",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "GplGrant",
+    "you can redistribute it and or modify it under the terms of the gnu general public license": "GplGrant",
+    "you can redistribute it and or modify it under the terms and conditions of the gnu general public license": "GplGrant",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license": "LgplGrant",
+    "you can redistribute it and or modify it under the terms of the gnu library general public license": "LgplGrant",
+    "you can redistribute it and or modify it under the terms of the gnu affero general public license": "AgplGrant",
     "this program is distributed in the hope that it will be useful but without any warranty": "GplHope",
+    "this library is distributed in the hope that it will be useful but without any warranty": "GplHope",
     "licensed under the gnu lesser general public license version": "LgplRef",
+    "licensed under the gnu affero general public license version": "AgplRef",
+    "this source code form is subject to the terms of the mozilla public license": "MplGrant",
+    "the contents of this file are subject to the mozilla public license version": "MplGrant",
+    "licensed under the mozilla public license version": "MplRef",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that": "IscGrant",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that": "IscGrant",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "ZeroBsdGrant",
+    "licensed under the isc license": "IscRef",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely": "ZlibGrant",
+    "distributed under the boost software license version": "BoostRef",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license": "BoostGrant",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license": "EplGrant",
+    "this is free and unencumbered software released into the public domain": "Unlicense",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "BsdGrant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "BsdSource",
     "redistributions in binary form must reproduce the above copyright notice": "BsdBinary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products": "BsdEndorse",
+    "neither the name of": "BsdEndorse",
     "licensed under cc by": "CcByRef",
     "licensed under cc by sa": "CcBySaRef",
     "licensed under cc by nc": "CcByNcRef",
@@ -45,12 +64,27 @@ RULES = [
     ("MIT", ["MitGrant", "MitNotice", "AsIs"]),
     ("Apache", ["ApacheRef", "ApacheUse", "ApacheAsIs"]),
     ("GPL", ["GplGrant", "GplHope"]),
+    ("LGPL", ["LgplGrant", "GplHope"]),
+    ("AGPL", ["AgplGrant", "GplHope"]),
     ("MIT", ["MitGrant"]),
     ("MIT", ["MitRef"]),
     ("Apache", ["ApacheRef"]),
     ("GPL", ["GplGrant"]),
     ("GPL", ["GplRef"]),
+    ("LGPL", ["LgplGrant"]),
     ("LGPL", ["LgplRef"]),
+    ("AGPL", ["AgplGrant"]),
+    ("AGPL", ["AgplRef"]),
+    ("MPL", ["MplGrant"]),
+    ("MPL", ["MplRef"]),
+    ("ISC", ["IscGrant"]),
+    ("ISC", ["IscRef"]),
+    ("0BSD", ["ZeroBsdGrant"]),
+    ("Zlib", ["ZlibGrant"]),
+    ("BSL", ["BoostRef"]),
+    ("BSL", ["BoostGrant"]),
+    ("EPL", ["EplGrant"]),
+    ("Unlicense", ["Unlicense"]),
     ("CC-BY-NC-SA", ["CcByNcSaRef"]),
     ("CC-BY-NC", ["CcByNcRef"]),
     ("CC-BY-SA", ["CcBySaRef"]),
@@ -58,18 +92,21 @@ RULES = [
     ("CC-BY", ["CcByRef"]),
 ]
 # Every known sentence has one of these words.
-TRIGGER = r"(?i)licen[sc]e|permi(t|ssion)|redistribut|warranty|copyright"
+TRIGGER = r"(?i)licen[sc]e|permi(t|ssion)|redistribut|warranty|copyright|public\P{L}+domain|neither\P{L}+the\P{L}+name"
+# So many first words tell where a known sentence begins.
+FIRST_WORDS = 5
 _VERSION = r"[0-9]+(?:\.[0-9]+)*"
 
 
 def sentences(text: Column, known: dict[str, str]) -> Column:
     """A text's sentences, also where a notice is wrapped over several lines.
 
-    A sentence ends at a full stop, colon or the like before white space, at an empty line, and at a line
-    end before a word that known sentences begin with.
+    A sentence ends at a full stop or the like before white space and at an empty line. It ends at a colon,
+    a semicolon or a line end only if a known sentence begins there, as notices have those inside too. The
+    stop of "v. 2.0" ends none.
     """
-    beginnings = "|".join(sorted({k.split(" ", 1)[0] for k in known}))
-    return F.split(text, r"(?i)(?<=[.!?:;])\s+|\n\s*\n|\n(?=\P{L}*(?:" + beginnings + r")\b)")
+    beginnings = "|".join(sorted({r"\P{L}+".join(k.split(" ")[:FIRST_WORDS]) for k in known}))
+    return F.split(text, r"(?i)(?<=[.!?])(?<!\bv\.)\s+|\n\s*\n|(?:(?<=[:;])\s+|\n)(?=\P{L}*(?:" + beginnings + r")\b)")
 
 
 def normalised(sentence: Column) -> Column:

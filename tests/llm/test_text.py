@@ -63,6 +63,55 @@ def test_licences(spark):
     assert got[4].sentence_ids == ["ApacheRef", "ApacheUse"] and got[4].unmatched == 1
 
 
+HOPE = (" is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of\n"
+        "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\nGNU {0} for more details.\n\n"
+        "You should have received a copy of the GNU {0}\nalong with this {1}.  If not, see <https://www.gnu.org/licenses/>.\n")
+BSD = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+       "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n\n"
+       "2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n"
+       "   and/or other materials provided with the distribution.\n\n")
+# The notices that licences ask to put at the head of a file.
+NOTICES = {
+    "GPL 3": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+             "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n\n"
+             "This program" + HOPE.format("General Public License", "program"),
+    "GPL 2": "This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU General Public License\n"
+             "as published by the Free Software Foundation; either version 2\nof the License, or (at your option) any later version.\n\n"
+             "This program" + HOPE.format("General Public License", "program"),
+    "LGPL 2.1": "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+                "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.\n\n"
+                "This library" + HOPE.format("Lesser General Public License", "library"),
+    "AGPL 3": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as published\n"
+              "by the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n\n"
+              "This program" + HOPE.format("Affero General Public License", "program"),
+    "MPL 2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\n"
+               "file, You can obtain one at https://mozilla.org/MPL/2.0/.\n",
+    "Apache 2.0": "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.\n"
+                  "You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n\n"
+                  "Unless required by applicable law or agreed to in writing, software\ndistributed under the License is distributed on an \"AS IS\" BASIS,\n"
+                  "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.\n",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that\n"
+           "the above copyright notice and this permission notice appear in all copies.\n",
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": BSD + "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+                          "   this software without specific prior written permission.\n",
+    "Zlib": "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and redistribute it\n"
+            "freely, subject to the following restrictions:\n",
+    "BSL 1.0": "Distributed under the Boost Software License, Version 1.0.\n(See accompanying file LICENSE_1_0.txt)\n",
+    "EPL 2.0": "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n",
+    "Unlicense": "This is free and unencumbered software released into the public domain.\n",
+}
+
+
+def test_official_notices(spark):
+    names, texts = list(NOTICES), []
+    for notice in NOTICES.values():
+        commented = "/*\n" + "".join(f" * {line}\n" for line in notice.splitlines()) + " */\nint main;"
+        texts += [notice, "Copyright (C) A. Writer\n\n" + " ".join(notice.split()), commented]
+    got = {r.doc_id: r.licences for r in licence_scan.find_licences(documents(spark, list(enumerate(texts)))).collect()}
+    assert got == {i: [names[i // 3]] for i in range(len(texts))}
+
+
 ARTICLE = "<h1>A &amp; B</h1><p>First  line<br>goes on.</p><p>Short.</p>"
 
 
