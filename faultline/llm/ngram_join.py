@@ -11,6 +11,8 @@ n-grams that two documents share. Only entries that can decide a link are multip
 * Then the rows of each column are multiplied block by block across components. A task counts overlaps on
   rows folded to two kilobytes, which can only overstate them, and emits no pair that its sizes rule out.
 * Pairs that are left get the exact count from their full rows.
+* All links lie within components. To count them, the full rows of each component are multiplied block by
+  block, and a task returns numbers of links, not pairs, of which large groups have very many.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ FOLDED_BITS = 16384
 BLOCK_ROWS = 20_000
 # Columns with at most so many rows are multiplied by a plain join, which needs no folded rows.
 FEW_ROWS = 8
+# Rows of a component in one block when links are counted; a task has two blocks.
+COUNTED_ROWS = 256
+# N-grams that are multiplied at a time when links are counted.
+COUNTED_NGRAMS = 8192
 
 
 def _sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -182,7 +188,54 @@ def _unsettled(columns: DataFrame, known: DataFrame) -> DataFrame:
     return stored(placed.join(several.select("ngram"), "ngram", "left_semi"), "join-unsettled")
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def _overlaps(lists: pa.ListArray) -> np.ndarray:
+    """How many n-grams each two rows share."""
+    lengths = np.diff(lists.offsets.to_numpy())
+    _, column, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = times > 1
+    row, kept = np.repeat(np.arange(len(lengths)), lengths), shared[column]
+    row, column = row[kept], (np.cumsum(shared) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(lengths), len(lengths)))
+    for first in range(0, int(shared.sum()), COUNTED_NGRAMS):
+        low, high = np.searchsorted(column, [first, first + COUNTED_NGRAMS])
+        part = np.zeros((len(lengths), column[high - 1] - first + 1), np.float32)
+        part[row[low:high], column[low:high] - first] = 1
+        total += part @ part.T
+    return total
+
+
+def _link_counts(groups: DataFrame, own: DataFrame, prefixes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``key`` and ``n_links``: how many other documents are similar to those with a set."""
+    def counted(rows: pa.Table) -> pa.Table:
+        rows = rows.take(np.unique(rows["key"].to_numpy(), return_index=True)[1]).combine_chunks()
+        n, documents, own_block = (rows[c].to_numpy() for c in ("n", "documents", "own_block"))
+        both = _overlaps(rows["ngrams"].chunk(0))
+        similar = 100 * both >= percent * (n[:, None] + n - both)
+        if rows["block"][0] == rows["other_block"][0]:
+            np.fill_diagonal(similar, False)
+        else:
+            similar &= own_block[:, None] != own_block
+        return pa.table({"key": rows["key"], "n_links": pa.array(similar @ documents, pa.int64())})
+
+    documents = stored(own.select("doc_id", "key").distinct().groupBy("key").agg(F.count("*").alias("documents")), "join-documents")
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / COUNTED_ROWS).alias("blocks"))
+    placed = stored(groups.withColumnRenamed("node", "key").join(sizes, "component").join(documents, "key"), "join-placed")
+    ids = stored(prefixes.select("key", "doc_id").join(sized(placed.select("key")), "key", "left_semi").select("doc_id").distinct(), "join-ids")
+    full = _by_set(docs.join(sized(ids), "doc_id", "left_semi"), size, lambda ngrams: ngrams).select("key", "n", "ngrams")
+    # Each row goes to the tasks of its block with itself and with every other one.
+    cut = (full.join(sized(placed), "key").withColumn("own_block", F.pmod(F.xxhash64("key"), "blocks"))
+           .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .withColumn("block", F.least("own_block", "with")).withColumn("other_block", F.greatest("own_block", "with"))
+           .select("component", "block", "other_block", "own_block", "key", "n", "documents", "ngrams"))
+    counts = (cut.groupBy("component", "block", "other_block").applyInArrow(counted, "key long, n_links long")
+              .groupBy("key").agg(F.sum("n_links").alias("n_links")))
+    return documents.join(counts, "key", "left").select(
+        "key", (F.col("documents") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"))
+
+
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, count_links: bool = False) -> DataFrame:
     """Link documents that share at least ``percent`` % of the n-grams that either has.
 
     Words end at white space, A-Z are lower-cased, and an n-gram has ``size`` words; a text with fewer is one
@@ -190,6 +243,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
     that links lead to. Rows that share an id count as one document. Rows without an id are linked with nothing
     and have no component. Other columns are ignored; no rows give no rows.
+
+    ``count_links`` adds ``n_links``: how many other documents are similar enough, copies included. A
+    document whose rows have different sets counts once for each.
     """
     spark = docs.sparkSession
     counts = spark.sparkContext.broadcast(ngram_counts(docs, size))
@@ -242,7 +298,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         "doc_id", "key", F.coalesce("component", "key").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_key = labelled.select("key", "component").distinct().join(smallest, "component").select("key", "component_id")
-    return members.select("doc_id", "key", "n").join(by_key, "key", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
-        .alias("component_id"))
+    result = members.select("doc_id", "key", "n").join(by_key, "key", "left")
+    columns = ["doc_id", F.col("n").alias("n_shingles"),
+               F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
+               .alias("component_id")]
+    if count_links:
+        result = result.join(stored(_link_counts(groups, own, prefixes, docs, size, percent), "join-counts"), "key", "left")
+        linked = (F.col("n") > 0) & F.col("doc_id").isNotNull()
+        columns.append(F.when(linked, F.col("n_links")).otherwise(0).alias("n_links"))
+    return result.select(*columns)

@@ -62,8 +62,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Components of documents that share at least 85 % of their four-word shingles."""
-    return ngram_join.similar_documents(_table(spark, data_dir, "documents"), size=4, percent=85)
+    """Components and numbers of links of documents that share at least 85 % of their four-word shingles."""
+    return ngram_join.similar_documents(_table(spark, data_dir, "documents"), size=4, percent=85, count_links=True)
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

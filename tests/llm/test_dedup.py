@@ -73,6 +73,24 @@ def test_similar_documents(spark, monkeypatch, size, percent, block_rows):
     assert got == jaccard_components(texts, size, percent)
 
 
+@pytest.mark.parametrize("block_rows", [256, 3])
+def test_every_link_is_counted(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(ngram_join, "COUNTED_ROWS", block_rows)
+    texts, words = odd_texts(), prose(90, 90).split()
+    for k in range(12):  # all but the farthest of these are similar to one another
+        words[7 * k] = f"w{k}"
+        texts.append((100 + k, " ".join(words)))
+    sets = []
+    for i, t in texts:
+        w = (t or "").encode().lower().split()
+        sets.append((i, frozenset(tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))) if w else frozenset()))
+    documents_ = {s for s in sets if s[1] and s[0] is not None}
+    want = [(i, sum(o != (i, x) and 100 * len(x & o[1]) >= 70 * len(x | o[1]) for o in documents_) if (i, x) in documents_ else 0)
+            for i, x in sets]
+    got = ngram_join.similar_documents(documents(spark, texts), 4, 70, count_links=True)
+    assert rows(got.select("doc_id", "n_links")) == sorted(want, key=repr)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(3, 5)], "a long, b long")
     assert {tuple(r) for r in connected(links).collect()} == {(i, 10) for i in range(10, 61)} | {(3, 3), (5, 3)}
