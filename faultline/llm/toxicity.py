@@ -118,10 +118,13 @@ def _solve(labels: np.ndarray, rows: np.ndarray, ids: np.ndarray, twin_rows: np.
     rate = (toxic + 0.1) / (n + 1.1)
     if not 0 < toxic < n:
         return Classifier(weights, float(np.log(rate / (1 - rate))))
-    # Only features that are clearly commoner in toxic texts can raise a score.
+    # Only features that are clearly commoner in toxic texts than in the others can raise a score, whatever
+    # the share of toxic texts. Half an occurrence more in the others keeps out features that are merely rare.
     of_toxic = np.bincount(ids, labels[rows], size)
-    of_all = np.bincount(ids, minlength=size)
-    useful = (of_toxic >= min(4, toxic / 3)) & (of_toxic / np.maximum(of_all, 1) > 2 * toxic / n)
+    of_others = np.bincount(ids, minlength=size) - of_toxic
+    useful = (of_toxic >= min(4, toxic / 3)) & (of_toxic / toxic > 2 * (of_others + 0.5) / (n - toxic))
+    if not useful.any():  # nothing tells toxic texts apart, so all score as without labels
+        return Classifier(weights, float(np.log(0.1)))
     column = np.cumsum(useful) - 1
 
     def kept(r: np.ndarray, i: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from faultline.llm import toxicity, url_filter
-from faultline.llm.queries import URL_RULES, toxicity_scores
+from faultline.llm.queries import TOXIC_SCORE, URL_RULES, toxicity_scores
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -40,6 +40,20 @@ def test_swapped_identities_score_alike(spark):
     assert plain[0] > 0.5 and fair[0] < 0.3 < fair[1]
 
 
+@pytest.mark.parametrize("toxic", [20, 100, 160])
+def test_any_share_of_toxic_labels(spark, toxic):
+    # Texts made up for the test, of which 10 to 80 % are insults.
+    rows = [(f"{prose(k, 8)} {'idiot' if k < toxic else 'people'} {prose(k + 500, 8)}", int(k < toxic)) for k in range(200)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, label int"))
+    neutral = model.scores([prose(2000 + k, 17) for k in range(50)])
+    assert (neutral < TOXIC_SCORE).mean() > 0.9 and model.scores(["what an idiot he is"])[0] >= TOXIC_SCORE
+
+
+def test_labels_that_no_word_explains(spark):
+    model = toxicity.fit(spark.createDataFrame([("some plain words", k % 2) for k in range(40)], "text string, label int"))
+    assert model.scores(["some plain words", "others"]).max() < TOXIC_SCORE
+
+
 def test_scores_of_odd_rows(spark):
     model = toxicity.fit(spark.createDataFrame(identity_rows(), "text string, label int"))
     scored = toxicity.score(documents(spark, odd_texts()).withColumn("score", F.lit("x")), model)
