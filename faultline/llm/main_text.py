@@ -3,7 +3,8 @@
 Markup is stripped so that every block element becomes a line. Each line weighs as much as its text is
 long; lines of links only, and lines outside the article where a page marks one, weigh nothing. Weights
 are summed over a sliding window of lines. The article begins where that sum surges and ends where it
-dives for the last time, and all lines between are kept.
+dives for the last time, and all lines between are kept. Short lines right above, such as a title, and all
+that follow are kept too, unless they are links only or worded like a page's closing lines.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ _BOILERPLATE = re.compile(
     r"newsletter|subscribe|subscription|signup|login|search|comments?|replies|discussion|disqus|sidebar|side|aside|"
     r"widget|menu|nav\w*|breadcrumbs?|pagination|pager|toc|footer|topbar|masthead|toolbar|share|sharing|social|"
     r"related|recommended|recommendations|teasers?|copyright|legal)(?:$|[\s_-])", re.IGNORECASE)
+# How the lines below an article begin that belong to the page.
+_CLOSING = re.compile(
+    r"©|\(c\)|copyright\b|all rights reserved|powered by\b|privacy policy|terms of (?:use|service)|cookie (?:policy|settings)|"
+    r"back to top|share (?:this|on)\b|follow us\b|contact us\b|subscribe\b|sign up\b|leave a (?:comment|reply)", re.IGNORECASE)
 _ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 
 
@@ -126,7 +131,11 @@ def main_text(html: str | None, window: int = WINDOW, surge: int = SURGE) -> str
     above = np.flatnonzero((sums >= level) & (weights > 0))
     if not len(above):
         return ""
-    return "\n".join(lines[i][0] for i in range(above[0], above[-1] + 1) if not (outside[i] or menu[i]))
+    first = above[0]
+    while first and weights[first - 1] and not _CLOSING.match(lines[first - 1][0]):
+        first -= 1  # a title and the like right above the text
+    ending = [i for i in range(above[-1] + 1, len(lines)) if not _CLOSING.match(lines[i][0])]
+    return "\n".join(lines[i][0] for i in [*range(first, above[-1] + 1), *ending] if not (outside[i] or menu[i]))
 
 
 def extract(pages: DataFrame) -> DataFrame:

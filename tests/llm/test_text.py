@@ -119,6 +119,8 @@ ARTICLE = "<h1>A &amp; B</h1><p>First  line<br>goes on.</p><p>Short.</p>"
     (f"<body><nav><a>Home</a></nav><article>{ARTICLE}</article><footer>(c)</footer></body>", "A & B\nFirst line goes on.\nShort."),
     (f"<article>{ARTICLE}<div class='comments'><p>Nice text!</p></div><aside>See also</aside>", "A & B\nFirst line goes on.\nShort."),
     ("<ul><li><a>One</a></li><li><a>Two</a></li></ul><div><p>" + "word " * 30 + "</p></div><p>(c) x</p>", ("word " * 30).strip()),
+    ("<p>Chapter one</p><p>" + "a" * 300 + "</p><p>" + "b" * 250 + "</p><p>The end.</p><p>A. B.</p><p><a>Next</a></p><p>© A. B.</p>",
+     "Chapter one\n" + "a" * 300 + "\n" + "b" * 250 + "\nThe end.\nA. B."),
     ("<script>if (a < b) { '</p>' }</script><form><p>Name</p></form>", ""),
     ("", ""), (None, ""), ("plain text without any markup, long enough to count", "plain text without any markup, long enough to count"),
 ])
