@@ -37,6 +37,10 @@ _BOILERPLATE = re.compile(
     r"newsletter|subscribe|subscription|signup|login|search|comments?|replies|discussion|disqus|sidebar|side|aside|"
     r"widget|menu|nav\w*|breadcrumbs?|pagination|pager|toc|footer|topbar|masthead|toolbar|share|sharing|social|"
     r"related|recommended|recommendations|teasers?|copyright|legal)(?:$|[\s_-])", re.IGNORECASE)
+# Classes such as "has-sidebar" describe a page that has the part or lacks it, not the part itself.
+_DESCRIBED = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with)[_-]\w+", re.IGNORECASE)
+# Parts with these words may hold articles of their own, but never the page's.
+_OTHER_ARTICLES = re.compile(r"comment|repl(?:y|ies)|discussion|disqus|related|recommend|teaser", re.IGNORECASE)
 # How the lines below an article begin that belong to the page.
 _CLOSING = re.compile(
     r"©|\(c\)|copyright\b|all rights reserved|powered by\b|privacy policy|terms of (?:use|service)|cookie (?:policy|settings)|"
@@ -45,18 +49,27 @@ _ROLES = frozenset("navigation banner contentinfo complementary search form dial
 
 
 class _Lines(HTMLParser):
-    """Collects (text, characters that are links, inside the article) by block element."""
+    """Collects (text, characters that are links, inside the article) by block element.
 
-    def __init__(self):
+    ``wrapped`` tells whether an element that was skipped for its class or id holds an article. With
+    ``unwrap`` such an element is skipped only up to there.
+    """
+
+    def __init__(self, unwrap: bool = False):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, bool]] = []
         self._parts: list[str] = []
         self._linked = self._links = self._articles = 0
         self._skipping, self._depth = "", 0
+        self._unwrap, self._may_wrap, self.wrapped = unwrap, False, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._skipping:
-            if tag == self._skipping and tag in ("p", "li"):
+            if tag in ("article", "main") and self._may_wrap:
+                self.wrapped = True
+            if self.wrapped and self._unwrap and self._may_wrap:
+                self._skipping = ""
+            elif tag == self._skipping and tag in ("p", "li"):
                 self._skipping = ""  # such elements end where the next one begins
             else:
                 self._depth += tag == self._skipping
@@ -71,6 +84,7 @@ class _Lines(HTMLParser):
             self._end_line()
         if tag in _SKIPPED or (tag == "header" and not self._articles) or (tag not in _KEPT and self._marked(attrs)):
             self._skipping, self._depth = tag, 1
+            self._may_wrap = tag not in _SKIPPED and tag != "header" and not self._articles and self._only_named(attrs)
         elif tag in ("article", "main"):
             self._articles += 1
         elif tag == "a":
@@ -79,9 +93,17 @@ class _Lines(HTMLParser):
     @staticmethod
     def _marked(attrs: list[tuple[str, str | None]]) -> bool:
         return any(value and (name in ("class", "id") and _BOILERPLATE.search(value)
+                              and _BOILERPLATE.search(_DESCRIBED.sub("", value))
                               or name == "role" and value in _ROLES or name == "aria-hidden" and value == "true")
                    or name == "hidden" for name, value in attrs)
 
+    @classmethod
+    def _only_named(cls, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an element is skipped for its class or id alone, and these don't rule out the page's article."""
+        names = [(name, value) for name, value in attrs if name in ("class", "id")]
+        return (not cls._marked([a for a in attrs if a not in names])
+                and not any(_OTHER_ARTICLES.search(value or "") for _, value in names))
+
     def handle_endtag(self, tag: str) -> None:
         if self._skipping:
             self._depth -= tag == self._skipping
@@ -118,6 +140,10 @@ def main_text(html: str | None, window: int = WINDOW, surge: int = SURGE) -> str
     parser = _Lines()
     parser.feed(html)
     parser.close()
+    if parser.wrapped and not any(inside for _, _, inside in parser.lines):
+        parser = _Lines(unwrap=True)
+        parser.feed(html)
+        parser.close()
     lines = parser.lines
     if not lines:
         return ""

@@ -121,6 +121,11 @@ ARTICLE = "<h1>A &amp; B</h1><p>First  line<br>goes on.</p><p>Short.</p>"
     ("<ul><li><a>One</a></li><li><a>Two</a></li></ul><div><p>" + "word " * 30 + "</p></div><p>(c) x</p>", ("word " * 30).strip()),
     ("<p>Chapter one</p><p>" + "a" * 300 + "</p><p>" + "b" * 250 + "</p><p>The end.</p><p>A. B.</p><p><a>Next</a></p><p>© A. B.</p>",
      "Chapter one\n" + "a" * 300 + "\n" + "b" * 250 + "\nThe end.\nA. B."),
+    (f"<div class='content has-sidebar'><article>{ARTICLE}</article></div>", "A & B\nFirst line goes on.\nShort."),
+    (f"<div id='no-sidebar'><div>{ARTICLE}<p>{'c' * 50}</p></div></div>", "A & B\nFirst line goes on.\nShort.\n" + "c" * 50),
+    (f"<div class='sidebar-left'><p>Menu</p><main>{ARTICLE}</main><p>More</p></div>", "A & B\nFirst line goes on.\nShort."),
+    (f"<p>{'d' * 50}</p><div class='comments'><article><p>Nice text!</p></article></div>", "d" * 50),
+    (f"<div class='sidebar'><article>Other</article></div><article>{ARTICLE}</article>", "A & B\nFirst line goes on.\nShort."),
     ("<script>if (a < b) { '</p>' }</script><form><p>Name</p></form>", ""),
     ("", ""), (None, ""), ("plain text without any markup, long enough to count", "plain text without any markup, long enough to count"),
 ])
