@@ -35,7 +35,7 @@ PREFIXES = (4, 6, None)
 # text isn't toxic for its length.
 REPEATS = 6
 # The classifier is fitted on at most so many labelled texts, chosen by a hash of their id.
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 8000
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     lists = column.combine_chunks()
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
     lengths = np.diff(lists.offsets.to_numpy())
-    return np.repeat(np.arange(len(lengths)), lengths), lists.flatten().to_numpy().astype(np.int64)
+    return np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), lists.flatten().to_numpy()
 
 
 def _solve(labels: np.ndarray, rows: np.ndarray, ids: np.ndarray, twin_rows: np.ndarray, twin_ids: np.ndarray,
