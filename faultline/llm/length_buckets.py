@@ -7,48 +7,76 @@ a batch taken from one bucket needs no padding.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.storage import by_text
 
-# Chunks of text whose ids a task remembers, and the longest ones among them, in bytes.
-REMEMBERED_CHUNKS = 1 << 18
-LONGEST_REMEMBERED = 32
+# Words, and parts of texts between spaces, whose ids a task remembers; longer ones are encoded anew each time.
+REMEMBERED = 300_000
+LONGEST_REMEMBERED = 64
 
 
 class Tokens:
-    """The ids of texts by a ``tokenizers`` file whose words never contain white space.
+    """The ids of texts by a file of the ``tokenizers`` library that lower-cases and splits words by a pattern.
 
-    White space then cuts a text into chunks with ids of their own, and those of common chunks are remembered.
-    Strings of control tokens within a text are ordinary text.
+    Words are encoded one by one, and those met lately are remembered. This gives the same ids as encoding whole
+    texts and is several times faster. Strings of control tokens within a text are ordinary text.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[bytes, list[int]] = {}
+        self._bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        splitter = json.loads(self._tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
+        self._words = regex.compile(splitter["pattern"]["Regex"])
+        self._known_word = lru_cache(maxsize=REMEMBERED)(self._word)
+        self._known_part = lru_cache(maxsize=REMEMBERED)(self._part)
 
-    def _chunk(self, chunk: bytes) -> list[int]:
-        found = self._known.get(chunk)
-        if found is None:
-            found = self._tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
-            if len(chunk) <= LONGEST_REMEMBERED:
-                self._known[chunk] = found
-        return found
+    def _word(self, word: str) -> bytes:
+        """The ids of a word that is normalised already."""
+        if not word.isascii():
+            word = self._bytes.pre_tokenize_str(word)[0][0]
+        return pack_ids([token.id for token in self._tokenizer.model.tokenize(word)])
 
-    def encode(self, text: bytes | None) -> np.ndarray:
-        """The ids of a text in UTF-8; null and the empty text have none."""
-        if len(self._known) > REMEMBERED_CHUNKS:
-            self._known.clear()
-        return np.fromiter(chain.from_iterable(map(self._chunk, (text or b"").split())), np.uint32)
+    def _part(self, part: str) -> bytes:
+        return b"".join(self._known_word(w) if len(w) <= LONGEST_REMEMBERED else self._word(w) for w in self._words.findall(part))
+
+    def _latin(self, text: str) -> bytes:
+        parts = _SPACES.split(text.lower()) if "\n" in text else text.lower().split(" ")
+        if max(map(len, parts)) <= LONGEST_REMEMBERED:
+            return b"".join(map(self._known_part, parts))
+        return b"".join(self._known_part(p) if len(p) <= LONGEST_REMEMBERED else self._part(p) for p in parts)
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text, as little-endian unsigned 32-bit integers; null and the empty text have none."""
+        if not text:
+            return b""
+        if not _BEYOND_LATIN.search(text):
+            return self._latin(text)
+        # Letters of other scripts may be joined or reordered first, which the library does. Words don't span spaces.
+        return b"".join(pack_ids(self._tokenizer.encode(part, add_special_tokens=False).ids) if _BEYOND_LATIN.search(part)
+                        else self._latin(part) for part in _SPACES.split(text))
+
+
+# Latin letters up to here have one form and one lower case, whatever the library.
+_BEYOND_LATIN = re.compile("[^\\x00-\u02ff]")
+_SPACES = re.compile("[ \\n]+")
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def binary_lengths(total: int, longest: int) -> list[int]:
@@ -75,15 +103,15 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, longest: int = 2048
         tokens = Tokens(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         for batch in batches:
             row, start, length, total, held = [], [], [], [], []
-            for i, text in enumerate(batch["text"].cast(pa.binary())):
-                ids = np.append(tokens.encode(text.as_py()), np.uint32(end_id)).astype("<u4")
-                at = 0
-                for size in binary_lengths(len(ids), longest):
+            for i, text in enumerate(batch["text"]):
+                ids = tokens.encode(text.as_py()) + pack_ids([end_id])
+                at, count = 0, len(ids) // 4
+                for size in binary_lengths(count, longest):
                     row.append(i)
                     start.append(at)
                     length.append(size)
-                    total.append(len(ids))
-                    held.append(ids[at:at + size].tobytes())
+                    total.append(count)
+                    held.append(ids[4 * at:4 * (at + size)])
                     at += size
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(row, pa.int64())), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
