@@ -11,18 +11,18 @@ import json
 import os
 import re
 import struct
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.storage import by_text
 
-# Words, and parts of texts between spaces, whose ids a task remembers; longer ones are encoded anew each time.
-REMEMBERED = 300_000
+# Words whose ids a task remembers; longer ones are encoded anew each time.
+REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 64
 
 
@@ -40,9 +40,12 @@ class Tokens:
         self._tokenizer.encode_special_tokens = True
         self._bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         splitter = json.loads(self._tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
-        self._words = regex.compile(splitter["pattern"]["Regex"])
-        self._known_word = lru_cache(maxsize=REMEMBERED)(self._word)
-        self._known_part = lru_cache(maxsize=REMEMBERED)(self._part)
+        pattern = splitter["pattern"]["Regex"].replace(r"\s", r"\t-\r \x85\xa0")
+        for kind in "LN":  # the standard library splits twice as fast, but needs the classes spelled out
+            members = "".join(c for c in _LATIN if unicodedata.category(c)[0] == kind)
+            pattern = pattern.replace(f"[\\p{{{kind}}}]", f"[{members}]").replace(f"\\p{{{kind}}}", members)
+        self._words = re.compile(pattern)
+        self._known = lru_cache(maxsize=REMEMBERED_WORDS)(self._word)
 
     def _word(self, word: str) -> bytes:
         """The ids of a word that is normalised already."""
@@ -50,14 +53,11 @@ class Tokens:
             word = self._bytes.pre_tokenize_str(word)[0][0]
         return pack_ids([token.id for token in self._tokenizer.model.tokenize(word)])
 
-    def _part(self, part: str) -> bytes:
-        return b"".join(self._known_word(w) if len(w) <= LONGEST_REMEMBERED else self._word(w) for w in self._words.findall(part))
-
     def _latin(self, text: str) -> bytes:
-        parts = _SPACES.split(text.lower()) if "\n" in text else text.lower().split(" ")
-        if max(map(len, parts)) <= LONGEST_REMEMBERED:
-            return b"".join(map(self._known_part, parts))
-        return b"".join(self._known_part(p) if len(p) <= LONGEST_REMEMBERED else self._part(p) for p in parts)
+        words = self._words.findall(text.lower())
+        if max(map(len, words), default=0) <= LONGEST_REMEMBERED:
+            return b"".join(map(self._known, words))
+        return b"".join(self._known(w) if len(w) <= LONGEST_REMEMBERED else self._word(w) for w in words)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers; null and the empty text have none."""
@@ -70,8 +70,9 @@ class Tokens:
                         else self._latin(part) for part in _SPACES.split(text))
 
 
-# Latin letters up to here have one form and one lower case, whatever the library.
-_BEYOND_LATIN = re.compile("[^\\x00-\u02ff]")
+# Characters that have one form and one lower case, whatever the library.
+_LATIN = "".join(map(chr, range(0x300)))
+_BEYOND_LATIN = re.compile(f"[^{_LATIN[0]}-{_LATIN[-1]}]")
 _SPACES = re.compile("[ \\n]+")
 
 
