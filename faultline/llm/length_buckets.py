@@ -49,7 +49,7 @@ class Tokens:
 
     def _word(self, word: str) -> bytes:
         """The ids of a word that is normalised already."""
-        if not word.isascii():
+        if not (word.isascii() and word.isprintable()):
             word = self._bytes.pre_tokenize_str(word)[0][0]
         return pack_ids([token.id for token in self._tokenizer.model.tokenize(word)])
 
@@ -71,7 +71,7 @@ class Tokens:
 
 
 # Characters that have one form and one lower case, whatever the library.
-_LATIN = "".join(map(chr, range(0x300)))
+_LATIN = "".join(map(chr, range(0x200)))
 _BEYOND_LATIN = re.compile(f"[^{_LATIN[0]}-{_LATIN[-1]}]")
 _SPACES = re.compile("[ \\n]+")
 
