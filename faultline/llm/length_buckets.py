@@ -71,7 +71,7 @@ class Tokens:
 
 
 # Characters that have one form and one lower case, whatever the library.
-_LATIN = "".join(map(chr, range(0x200)))
+_LATIN = "".join(map(chr, range(0x180)))
 _BEYOND_LATIN = re.compile(f"[^{_LATIN[0]}-{_LATIN[-1]}]")
 _SPACES = re.compile("[ \\n]+")
 

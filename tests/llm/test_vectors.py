@@ -106,7 +106,7 @@ def test_packed_sequences_are_whole_documents(spark, scratch_dir):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     tokenizer.encode_special_tokens = True
     texts = odd_texts() + [(20, "It's é ́x\x1cy  a b <|endoftext|>\r\n\x85İ ΑΣ don't-stop 12345 " + "x" * 3000),
-                           (21, "a\x1cb c\x85d\xa0e\x1f ª²¼ÆßŸ ʰ\u02b9 'll it's IT'S \x00 " + "".join(map(chr, range(1, 0x300))))]
+                           (21, "a\x1cb c\x85d\xa0e\x1f ª²¼ÆßŸ ʰ\u02b9 'll it's IT'S \x00 " + " ".join(f"a{chr(c)}b" for c in range(0x300)))]
     docs = documents(spark, texts).withColumn("tokens", F.lit("clashes")).withColumn("start", F.lit(1))
     pieces = length_buckets.pack(docs, longest=64)
     found = [r.asDict() for r in pieces.collect()]
