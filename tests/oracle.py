@@ -60,7 +60,7 @@ def _norm(v):
         return None
     if isinstance(v, str) and v.startswith("{"):  # JSON objects are equal in any order of their keys
         try:
-            return json.dumps(json.loads(v), sort_keys=True)
+            return json.dumps(json.loads(v, parse_int=float), sort_keys=True)  # 4 and 4.0 are one number
         except ValueError:
             return v
     return v
