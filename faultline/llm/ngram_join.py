@@ -9,7 +9,9 @@ n-grams that two documents share. Only entries that can decide a link are multip
 * At first the rows of a column are multiplied with one pivot row only. That joins most copies into
   components, whose members need no more links to one another.
 * Then the rows of each column are multiplied block by block across components. A task counts overlaps on
-  rows folded to two kilobytes, which can only overstate them, and emits no pair that its sizes rule out.
+  rows folded to two kilobytes, which can only overstate them, and emits no pair that its sizes rule out. The
+  first time, it emits no more pairs than join its rows, as most of them are links. The second time, when
+  those links have joined the components, it emits all pairs that are still open.
 * Pairs that are left get the exact count from their full rows.
 * All links lie within components. To count them, the full rows of each component are multiplied block by
   block, and a task returns numbers of links, not pairs, of which large groups have very many.
@@ -37,7 +39,7 @@ BLOCK_ROWS = 20_000
 # Columns with at most so many rows are multiplied by a plain join, which needs no folded rows.
 FEW_ROWS = 8
 # Rows of a component in one block when links are counted; a task has two blocks.
-COUNTED_ROWS = 256
+COUNTED_ROWS = 512
 # N-grams that are multiplied at a time when links are counted.
 COUNTED_NGRAMS = 8192
 
@@ -123,9 +125,30 @@ def _linked(pairs: DataFrame, prefixes: DataFrame, docs: DataFrame, size: int, p
     return stored(exact.select("a", "b").distinct(), "join-links")
 
 
-def _across(columns: DataFrame, percent: int) -> DataFrame:
+def _joined(part: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first pairs (``i``, ``j``) that join all parts which pairs connect; ``part`` takes the joined numbers."""
+    root: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        while x in root:
+            root[x] = x = root.get(root[x], root[x])
+        return x
+    kept = []
+    for at, (a, b) in enumerate(zip(part[i].tolist(), part[j].tolist())):
+        a, b = find(a), find(b)
+        if a != b:
+            root[max(a, b)] = min(a, b)
+            kept.append(at)
+    if kept:
+        numbers, place = np.unique(part, return_inverse=True)
+        part[:] = np.array([find(n) for n in numbers.tolist()])[place]
+    return i[kept], j[kept]
+
+
+def _across(columns: DataFrame, percent: int, joining: bool) -> DataFrame:
     """Pairs (``a``, ``b``) in one column but different components that can be similar enough.
 
+    With ``joining``, a task emits only pairs that join its rows in a new way, so fewer than it has rows.
     ``columns`` has ``ngram``, ``block``, ``other_block``, ``key``, ``n``, ``component``, ``own_block`` and
     ``folded``; one task has all rows of a column's pair of blocks.
     """
@@ -134,20 +157,24 @@ def _across(columns: DataFrame, percent: int) -> DataFrame:
             rows[c].to_numpy() for c in ("ngram", "key", "n", "component", "own_block", "block", "other_block"))
         folded = np.frombuffer(b"".join(rows["folded"].to_pylist()), np.uint64).reshape(-1, FOLDED_BITS // 64)
         found: set[tuple[int, int]] = set()
+        part = np.unique(component, return_inverse=True)[1]
         step, ones = 1, np.bitwise_count(folded).sum(axis=1, dtype=np.int64)
         at = np.arange(len(key) - 1)
         while len(at):  # rows and those ``step`` places on, as long as they are in one column
             at = at[at < len(key) - step]
             at = at[(ngram[at] == ngram[at + step]) & (block[at] == block[at + step]) & (other[at] == other[at + step])]
             i, j = at, at + step
-            open_ = (component[i] != component[j]) & ((block[i] == other[i]) | (own[i] != own[j]))
+            open_ = (part[i] != part[j]) & ((block[i] == other[i]) | (own[i] != own[j]))
             open_ &= 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
             i, j = i[open_], j[open_]
             both = np.bitwise_count(folded[i] & folded[j]).sum(axis=1, dtype=np.int64)
             # A bit that only one row has stands for an n-gram that the other lacks.
             most = np.minimum(n[i] - ones[i] + both, n[j] - ones[j] + both)
             near = 100 * most >= percent * (n[i] + n[j] - most)
-            found.update(zip(np.minimum(key[i], key[j])[near].tolist(), np.maximum(key[i], key[j])[near].tolist()))
+            i, j = i[near], j[near]
+            if joining:
+                i, j = _joined(part, i, j)
+            found.update(zip(np.minimum(key[i], key[j]).tolist(), np.maximum(key[i], key[j]).tolist()))
             step += 1
         pairs = list(zip(*found)) or [(), ()]
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in pairs], ["a", "b"])
@@ -170,6 +197,24 @@ def _across(columns: DataFrame, percent: int) -> DataFrame:
     return columns.repartition(*order).sortWithinPartitions(*order).mapInArrow(pairs, "a long, b long")
 
 
+def _open_pairs(unsettled: DataFrame, prefixes: DataFrame, percent: int, joining: bool) -> DataFrame:
+    """Pairs (``a``, ``b``) of the columns' rows in different components that can be similar enough."""
+    # A column with too many rows for one task is cut into blocks, and each pair of blocks is a task.
+    sizes = stored(unsettled.groupBy("ngram").agg(F.count("*").alias("rows")), "join-column-sizes")
+    few = unsettled.join(sizes.filter(F.col("rows") <= FEW_ROWS).select("ngram"), "ngram", "left_semi")
+    fellow = few.toDF("ngram", "b", "other_n", "other_component")
+    beside = (few.withColumnRenamed("key", "a").join(fellow, "ngram")
+              .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other_component")))
+              .filter(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")).select("a", "b"))
+    sizes = sizes.filter(F.col("rows") > FEW_ROWS).select("ngram", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    cut = (unsettled.join(sizes, "ngram").withColumn("own_block", F.pmod(F.xxhash64("key"), "blocks"))
+           .withColumn("with", other).withColumn("block", F.least("own_block", "with"))
+           .withColumn("other_block", F.greatest("own_block", "with")).drop("with", "blocks"))
+    across = _across(cut.join(prefixes.select("key", "folded"), "key"), percent, joining)
+    return across if joining else across.union(beside).distinct()
+
+
 def _comparable(columns: DataFrame, percent: int) -> DataFrame:
     """The rows of each column that have another one of a size that could be similar enough.
 
@@ -278,21 +323,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, count_l
     links = links.union(_linked(stored(pairs, "join-again"), prefixes, docs, size, percent))
     unsettled = _unsettled(columns, connected(links))
 
-    # A column with too many rows for one task is cut into blocks, and each pair of blocks is a task.
-    sizes = stored(unsettled.groupBy("ngram").agg(F.count("*").alias("rows")), "join-column-sizes")
-    few = unsettled.join(sizes.filter(F.col("rows") <= FEW_ROWS).select("ngram"), "ngram", "left_semi")
-    fellow = few.toDF("ngram", "b", "other_n", "other_component")
-    beside = (few.withColumnRenamed("key", "a").join(fellow, "ngram")
-              .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other_component")))
-              .filter(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")).select("a", "b"))
-    sizes = sizes.filter(F.col("rows") > FEW_ROWS).select("ngram", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cut = (unsettled.join(sizes, "ngram").withColumn("own_block", F.pmod(F.xxhash64("key"), "blocks"))
-           .withColumn("with", other).withColumn("block", F.least("own_block", "with"))
-           .withColumn("other_block", F.greatest("own_block", "with")).drop("with", "blocks"))
-    across = _across(cut.join(prefixes.select("key", "folded"), "key"), percent)
-    links = links.union(_linked(across.union(beside).distinct(), prefixes, docs, size, percent))
-    groups = connected(links)
+    for joining in (True, False):
+        pairs = _open_pairs(unsettled, prefixes, percent, joining)
+        links = links.union(_linked(pairs, prefixes, docs, size, percent))
+        groups = connected(links)
+        if joining:
+            unsettled = _unsettled(columns, groups)
 
     labelled = own.select("doc_id", "key").join(groups.withColumnRenamed("node", "key"), "key", "left").select(
         "doc_id", "key", F.coalesce("component", "key").alias("component"))
