@@ -146,9 +146,9 @@ def _joined(part: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray,
 
 
 def _across(columns: DataFrame, percent: int, joining: bool) -> DataFrame:
-    """Pairs (``a``, ``b``) in one column but different components that can be similar enough.
+    """Pairs (``a``, ``b``) in one column but different components that can be similar enough, and an ``ngram`` of them.
 
-    With ``joining``, a task emits only pairs that join its rows in a new way, so fewer than it has rows.
+    With ``joining``, each column gives only pairs that join its rows in a new way, so fewer than it has rows.
     ``columns`` has ``ngram``, ``block``, ``other_block``, ``key``, ``n``, ``component``, ``own_block`` and
     ``folded``; one task has all rows of a column's pair of blocks.
     """
@@ -156,13 +156,15 @@ def _across(columns: DataFrame, percent: int, joining: bool) -> DataFrame:
         ngram, key, n, component, own, block, other = (
             rows[c].to_numpy() for c in ("ngram", "key", "n", "component", "own_block", "block", "other_block"))
         folded = np.frombuffer(b"".join(rows["folded"].to_pylist()), np.uint64).reshape(-1, FOLDED_BITS // 64)
-        found: set[tuple[int, int]] = set()
-        part = np.unique(component, return_inverse=True)[1]
+        found: dict[tuple[int, int], int] = {}
+        columns_found: list[tuple[int, int, int]] = []
+        column = np.cumsum(np.any([np.diff(c, prepend=c[0]) != 0 for c in (ngram, block, other)], axis=0))
+        part = np.unique(component, return_inverse=True)[1] + column * len(key)  # components by column
         step, ones = 1, np.bitwise_count(folded).sum(axis=1, dtype=np.int64)
         at = np.arange(len(key) - 1)
         while len(at):  # rows and those ``step`` places on, as long as they are in one column
             at = at[at < len(key) - step]
-            at = at[(ngram[at] == ngram[at + step]) & (block[at] == block[at + step]) & (other[at] == other[at + step])]
+            at = at[column[at] == column[at + step]]
             i, j = at, at + step
             open_ = (part[i] != part[j]) & ((block[i] == other[i]) | (own[i] != own[j]))
             open_ &= 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
@@ -174,10 +176,14 @@ def _across(columns: DataFrame, percent: int, joining: bool) -> DataFrame:
             i, j = i[near], j[near]
             if joining:
                 i, j = _joined(part, i, j)
-            found.update(zip(np.minimum(key[i], key[j]).tolist(), np.maximum(key[i], key[j]).tolist()))
+            low, high = np.minimum(key[i], key[j]).tolist(), np.maximum(key[i], key[j]).tolist()
+            if joining:
+                columns_found.extend(zip(ngram[i].tolist(), low, high))
+            else:
+                found.update(zip(zip(low, high), ngram[i].tolist()))
             step += 1
-        pairs = list(zip(*found)) or [(), ()]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in pairs], ["a", "b"])
+        rows_found = columns_found or [(n, *pair) for pair, n in found.items()]
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows_found], pa.int64()) for k in range(3)], ["ngram", "a", "b"])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -194,25 +200,26 @@ def _across(columns: DataFrame, percent: int, joining: bool) -> DataFrame:
         if held:
             yield multiplied(pa.Table.from_batches(held))
     order = ["ngram", "block", "other_block"]
-    return columns.repartition(*order).sortWithinPartitions(*order).mapInArrow(pairs, "a long, b long")
+    return columns.repartition(*order).sortWithinPartitions(*order).mapInArrow(pairs, "ngram long, a long, b long")
 
 
-def _open_pairs(unsettled: DataFrame, prefixes: DataFrame, percent: int, joining: bool) -> DataFrame:
-    """Pairs (``a``, ``b``) of the columns' rows in different components that can be similar enough."""
-    # A column with too many rows for one task is cut into blocks, and each pair of blocks is a task.
-    sizes = stored(unsettled.groupBy("ngram").agg(F.count("*").alias("rows")), "join-column-sizes")
+def _beside(unsettled: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different components in columns of few rows that can be similar enough by their sizes."""
     few = unsettled.join(sizes.filter(F.col("rows") <= FEW_ROWS).select("ngram"), "ngram", "left_semi")
     fellow = few.toDF("ngram", "b", "other_n", "other_component")
-    beside = (few.withColumnRenamed("key", "a").join(fellow, "ngram")
-              .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other_component")))
-              .filter(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")).select("a", "b"))
+    return (few.withColumnRenamed("key", "a").join(fellow, "ngram")
+            .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other_component")))
+            .filter(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")).select("a", "b"))
+
+
+def _in_blocks(unsettled: DataFrame, sizes: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The folded rows of the other columns. One with too many for a task is cut into blocks, and each pair of blocks is a task."""
     sizes = sizes.filter(F.col("rows") > FEW_ROWS).select("ngram", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cut = (unsettled.join(sizes, "ngram").withColumn("own_block", F.pmod(F.xxhash64("key"), "blocks"))
            .withColumn("with", other).withColumn("block", F.least("own_block", "with"))
            .withColumn("other_block", F.greatest("own_block", "with")).drop("with", "blocks"))
-    across = _across(cut.join(prefixes.select("key", "folded"), "key"), percent, joining)
-    return across if joining else across.union(beside).distinct()
+    return prefixes.select("key", "folded").join(sized(stored(cut, "join-blocks")), "key")
 
 
 def _comparable(columns: DataFrame, percent: int) -> DataFrame:
@@ -323,12 +330,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, count_l
     links = links.union(_linked(stored(pairs, "join-again"), prefixes, docs, size, percent))
     unsettled = _unsettled(columns, connected(links))
 
-    for joining in (True, False):
-        pairs = _open_pairs(unsettled, prefixes, percent, joining)
-        links = links.union(_linked(pairs, prefixes, docs, size, percent))
-        groups = connected(links)
-        if joining:
-            unsettled = _unsettled(columns, groups)
+    sizes = stored(unsettled.groupBy("ngram").agg(F.count("*").alias("rows")), "join-column-sizes")
+    joining = stored(_across(_in_blocks(unsettled, sizes, prefixes), percent, joining=True), "join-joining")
+    links = links.union(_linked(joining.select("a", "b").distinct(), prefixes, docs, size, percent))
+    unsettled = _unsettled(columns, connected(links))
+    # A column that gave no pair has none that could be similar enough.
+    still = unsettled.join(joining.select("ngram").distinct(), "ngram", "left_semi")
+    across = _across(_in_blocks(still, sizes, prefixes), percent, joining=False).select("a", "b")
+    pairs = across.union(_beside(unsettled, sizes, percent)).distinct()
+    groups = connected(links.union(_linked(pairs, prefixes, docs, size, percent)))
 
     labelled = own.select("doc_id", "key").join(groups.withColumnRenamed("node", "key"), "key", "left").select(
         "doc_id", "key", F.coalesce("component", "key").alias("component"))
