@@ -4,8 +4,10 @@ Steps: read only the file's rows (the filter reaches the Parquet scan),
 reproject to degrees, resolve the state / county / name attributes (failing
 with the attributes found when one is missing), build the zero-padded keys,
 repair invalid shapes, check the keys, and only then replace
-``ref.ref_county`` whole and publish its centroids with it. A failed check, or a
-file that doesn't exist, leaves the previous table in place. Many files can also
+``ref.ref_county`` whole. A failed check, or a file that doesn't exist, leaves the
+previous table in place. Centroids are stored with the counties, and the grid-cell
+index names the county version that it was built from, so a load that stops half-way
+never leaves a mix of two versions. Many files can also
 be loaded at once from their bytes, each on its own terms.
 """
 
@@ -15,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faultline.functions.geometry import DEGREE_CRS, MERCATOR_CRS
+from faultline.functions.geometry import DEGREE_CRS, MERCATOR_CRS, centroid
 from faultline.operators import boundaries as ops
 from faultline.operators import spatial
 from faultline.sources.shapefile import boundary_records
 from faultline.sources.warehouse import PublishRejected, Warehouse
 
 COUNTIES = ("ref", "ref_county")
+CENTROID_COLUMNS = ["county_fips", "county_name", "state_fips", "centroid_lat", "centroid_lon"]
 CELLS = ("ref", "county_cells")
 CENTROIDS = ("ref", "ref_county_centroid")
 RECORDS = ("ref", "boundary_records")
@@ -68,18 +71,26 @@ def load_county_boundaries(wh: Warehouse, shapes: DataFrame, source_file: str,
     """Replace ``ref.ref_county`` with one file's counties and return the new table.
 
     Also publishes the grid-cell index of the new counties (``ref.county_cells``),
-    which every point-in-polygon join reads instead of rebuilding it.
+    which every point-in-polygon join reads instead of rebuilding it. By name,
+    ``ref.ref_county_centroid`` is a view over the county table.
     """
     wh.create_layers()
     counties = prepare_counties(shapes, source_file, repair).drop("source_file")
+    counties = counties.withColumn("c", centroid(F.col("geom"))).withColumns(
+        {"centroid_lat": F.col("c.y"), "centroid_lon": F.col("c.x")}).drop("c")
     # Written first (uncommitted), checked, then committed.
     wh.publish(counties, *COUNTIES, gate=check_keys)
     loaded = wh.read(*COUNTIES)
+    wh.publish_view(*CENTROIDS, f"SELECT {', '.join(CENTROID_COLUMNS)} FROM {'.'.join(COUNTIES)}")
     publish_cells(wh, loaded, cell_size)
-    publish_centroids(wh)
     return loaded
 
 
+def county_version(wh: Warehouse) -> int:
+    """The version of the county table that is current."""
+    return wh.versions(*COUNTIES)[-1]
+
+
 def publish_cells(wh: Warehouse, counties: DataFrame,
                   cell_size: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
     """Publish the grid-cell index with its measured size, so joins can decide
@@ -89,8 +100,9 @@ def publish_cells(wh: Warehouse, counties: DataFrame,
 
     def measure(written: DataFrame) -> None:
         size = spatial.measure_cells(written)
-        measured.update(rows=size.rows, edges=size.edges, cell_size=float(cell_size))
+        measured.update(rows=size.rows, edges=size.edges, cell_size=float(cell_size), counties=version)
 
+    version = county_version(wh)
     wh.publish(cells, *CELLS, gate=measure)
     wh.write_stats(*CELLS, measured)
     return wh.read(*CELLS)
@@ -106,24 +118,18 @@ def cells_broadcastable(wh: Warehouse, cell_size: float = spatial.DEFAULT_CELL_D
 
 
 def county_cells(wh: Warehouse, cell_size: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
-    """The stored cell index when it was built for ``cell_size``, else a fresh one."""
-    if wh.exists(*CELLS):
-        stored = wh.read(*CELLS)
-        row = stored.select("cell_size").limit(1).first()
-        if row is None or row[0] == float(cell_size):
-            return stored.drop("cell_size")
-    return spatial.county_cells(wh.read(*COUNTIES), cell_size)
-
-
-def publish_centroids(wh: Warehouse) -> DataFrame:
-    """Publish the centroids of the current county table; by name they are a lasting view."""
-    wh.publish(ops.county_centroids(wh.read(*COUNTIES)), *CENTROIDS)
-    return wh.read(*CENTROIDS)
-
-
-def stored_centroids(wh: Warehouse, counties: DataFrame) -> DataFrame:
-    """The centroids published with the county table; computed anew where there are none."""
-    return wh.read(*CENTROIDS) if wh.exists(*CENTROIDS) else ops.county_centroids(counties)
+    """The stored cell index when it was built for ``cell_size`` from the current counties, else a new one."""
+    stats = wh.stats(*CELLS) or {}
+    if stats.get("counties") == county_version(wh):
+        if stats.get("cell_size") == float(cell_size):
+            return wh.read(*CELLS).drop("cell_size")
+        return spatial.county_cells(wh.read(*COUNTIES), cell_size)
+    return publish_cells(wh, wh.read(*COUNTIES), cell_size).drop("cell_size")
+
+
+def county_centroids(wh: Warehouse) -> DataFrame:
+    """Every county of the current table with its centroid, without its polygon."""
+    return wh.read(*COUNTIES).select(*CENTROID_COLUMNS)
 
 
 def decode_files(wh: Warehouse, files: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def ask(wh: Warehouse, known: DataFrame) -> DataFrame:
     """Every request that the runs make, with its outcome; a request that isn't recorded has none.
 
     Each turn halves the slices that were full, so there are few turns. A turn's
-    requests are logged before the next one begins.
+    requests are logged before the next one begins. A full slice of a millisecond
+    can't be halved, and fails the job: its events can't all be fetched.
     """
     outcomes = known.select(*REQUEST, "status_code", "answered", "full")
     asked, turn = known.filter("planned").select(*REQUEST), 0
@@ -55,6 +56,9 @@ def ask(wh: Warehouse, known: DataFrame) -> DataFrame:
         full = made.filter((F.col("batch") == f"turn-{turn:03d}") & F.col("full"))
         if not full.limit(1).count():
             return made
+        least = full.filter("end_us - start_us < 2000").first()
+        if least is not None:
+            raise ValueError(f"run {least.run_id} has a full response for one millisecond, {least.start_us // 1000} ms after 1970")
         asked, turn = _halves(full), turn + 1
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from faultline.operators import keyed, quality, scoring, spatial
 from faultline.plans import boundaries as boundary_plan
-from faultline.plans.boundaries import COUNTIES
 from faultline.plans.ingest import BRONZE
 from faultline.schemas import EVENTS_BY_COUNTY_COLUMNS
 from faultline.sources.warehouse import Warehouse
@@ -57,7 +56,9 @@ def publish_silver(wh: Warehouse, silver: DataFrame) -> DataFrame:
     a small file into every date folder.
     """
     dated = with_event_date(silver).hint("rebalance", "event_date")
+    counties = boundary_plan.county_version(wh)
     wh.publish(dated, *SILVER, partition_by=["event_date"])
+    wh.write_stats(*SILVER, {"counties": counties})
     return wh.read(*SILVER)
 
 
@@ -73,11 +74,11 @@ def _not_null_gate(columns):
     return gate
 
 
-def publish_scores(wh: Warehouse, counties: DataFrame, silver: DataFrame, as_of: dt.datetime,
+def publish_scores(wh: Warehouse, silver: DataFrame, as_of: dt.datetime,
                    days: int = scoring.DEFAULT_DAYS,
                    min_magnitude: float = scoring.DEFAULT_MIN_MAGNITUDE) -> DataFrame:
     """Write the gold count and risk tables from silver; return the risk table."""
-    counts = scoring.recent_counts(boundary_plan.stored_centroids(wh, counties), recent_silver(silver, as_of, days),
+    counts = scoring.recent_counts(boundary_plan.county_centroids(wh), recent_silver(silver, as_of, days),
                                    as_of, days, min_magnitude)
     wh.publish(counts, *GOLD_COUNTS, gate=_not_null_gate(["county_fips", "quakes_14d"]))
     risk = scoring.score(wh.read(*GOLD_COUNTS), days, min_magnitude)
@@ -112,9 +113,8 @@ def refresh_scores(wh: Warehouse, as_of: dt.datetime,
                    run_tests: bool = True) -> DataFrame:
     """Rebuild silver and gold from the current bronze and county tables."""
     wh.create_layers()
-    counties = wh.read(*COUNTIES)
     silver = publish_silver(wh, assign_with_warehouse(wh, wh.read(*BRONZE), cell_size))
-    risk = publish_scores(wh, counties, silver, as_of, days, min_magnitude)
+    risk = publish_scores(wh, silver, as_of, days, min_magnitude)
     if run_tests:
         run_data_tests(wh)
     return risk
@@ -126,8 +126,11 @@ def refresh_silver_incremental(wh: Warehouse, touched_ids: DataFrame,
 
     Rows of touched ids are removed from silver (wherever a revision moved
     them), the touched events are re-assigned from the current bronze, and
-    the rest of silver is kept as it is.
+    the rest of silver is kept as it is. Where silver rests on another version of
+    the counties than the current one, all events are assigned anew.
     """
+    if (wh.stats(*SILVER) or {}).get("counties") != boundary_plan.county_version(wh):
+        return publish_silver(wh, assign_with_warehouse(wh, wh.read(*BRONZE), cell_size))
     ids = touched_ids.select(keyed.KEY).distinct()
     bronze = wh.read(*BRONZE)
     silver = wh.read(*SILVER)

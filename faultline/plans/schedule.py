@@ -45,7 +45,7 @@ def run_day(wh: Warehouse, fetches: DataFrame, day: dt.date, as_of: dt.datetime)
         silver = refresh.refresh_silver_incremental(wh, touched)
     else:
         silver = refresh.publish_silver(wh, refresh.assign_with_warehouse(wh, events))
-    risk = refresh.publish_scores(wh, wh.read(*boundaries.COUNTIES), silver, as_of)
+    risk = refresh.publish_scores(wh, silver, as_of)
     refresh.run_data_tests(wh)
     ingest.checkpoint_after_ingest(wh, wh.read(*ingest.STATE), fetches, instant_literal(as_of))
     wh.write_log_batch(risk.select(F.lit(day).alias("run_day"), instant_literal(as_of).alias("as_of"), "county_fips",

@@ -60,7 +60,7 @@ def county_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroid view over the county table loaded from the main file."""
     wh = run_warehouse(spark, "centroids")
     plan.load_county_boundaries(wh, county_shapes(spark, data_dir), MAIN_FILE)
-    return wh.read(*plan.CENTROIDS)
+    return plan.county_centroids(wh)
 
 
 def boundary_shapefile_read(spark: SparkSession, data_dir: str) -> DataFrame:

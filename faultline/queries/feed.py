@@ -318,10 +318,10 @@ def resume_ingest_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFra
     """
     feed = landed_feed(spark, data_dir)
     state = checkpoints(spark, data_dir)
-    row = state.filter(F.col("source_name") == "quake_feed").select("last_success_ts").first()
+    row = state.filter(F.col("source_name") == "quake_feed").select(F.unix_micros("last_success_ts")).first()
     wh = run_warehouse(spark, "resume")
     if row is not None and row[0] is not None:
-        ingest.ingest_landed(wh, feed.filter(F.col("fetched_at") <= F.lit(row[0])), batch="before-stop")
+        ingest.ingest_landed(wh, feed.filter(F.unix_micros("fetched_at") <= row[0]), batch="before-stop")
     clock = feed_clock(feed)
     return keyed.event_view(ingest.resume_from_checkpoint(wh, feed, state, clock=clock))
 

@@ -180,6 +180,20 @@ def etl_full_run(spark: SparkSession, data_dir: str,
     return run_etl(wh, shapes, feed, MAIN_FILE, as_of)
 
 
+def replace_county_boundaries(spark: SparkSession, data_dir: str, source_file: str = "counties_east.shp",
+                              as_of: dt.datetime | None = None) -> DataFrame:
+    """Move a running warehouse to the counties of another file; return its risk table and each county's events.
+
+    A file that can't be loaded fails the job and leaves every table as it was.
+    """
+    li = load_inputs(spark, data_dir, "replace", as_of)
+    refresh.refresh_scores(li.wh, li.as_of)
+    boundary_plan.load_county_boundaries(li.wh, county_shapes(spark, data_dir), source_file)
+    risk = refresh.refresh_scores(li.wh, li.as_of)
+    events = li.wh.read(*refresh.SILVER).groupBy("county_fips").agg(F.count("*").alias("n"))
+    return risk.join(events, "county_fips", "left").select(*risk.columns, F.coalesce("n", F.lit(0)).alias("events"))
+
+
 def scheduled_etl_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that a daily schedule published, as known on each day."""
     from faultline.plans.schedule import run_schedule

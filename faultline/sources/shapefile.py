@@ -146,7 +146,9 @@ def decode_set(shp: bytes, dbf: bytes | None, prj: bytes | None, cpg: bytes | No
 def decode_zip(content: bytes) -> list[Record]:
     """The records of the shapefile inside a zip, in any subfolder and case."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        members = {m.lower(): m for m in z.namelist()}
+        # Zips made on a Mac hold a second, hidden file beside each one.
+        members = {m.lower(): m for m in z.namelist()
+                   if not m.startswith("__MACOSX/") and not m.rsplit("/", 1)[-1].startswith("._")}
         stems = sorted(m[:-4] for m in members if m.endswith(".shp"))
         if len(stems) != 1:
             raise UnreadableFile(f"the zip holds {len(stems)} shapefiles")

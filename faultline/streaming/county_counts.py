@@ -36,7 +36,7 @@ def run_county_counts_stream(spark: SparkSession, wh: Warehouse, source: DataFra
                              min_magnitude: float = scoring.DEFAULT_MIN_MAGNITUDE) -> DataFrame:
     """Run the stream to the end of the available data; return the gold count table."""
     _empty_silver(wh)
-    centroids = boundary_plan.stored_centroids(wh, wh.read(*boundary_plan.COUNTIES))
+    centroids = boundary_plan.county_centroids(wh)
 
     def after_upsert(batch: DataFrame, batch_id: int) -> None:
         touched = batch.filter(F.col("id").isNotNull()).select(F.col("id").alias(keyed.KEY))
@@ -51,11 +51,11 @@ def run_county_counts_stream(spark: SparkSession, wh: Warehouse, source: DataFra
 
 def stream_county_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed feed and return the per-county 14-day counts at the end."""
-    from faultline.queries.common import county_shapes, feed_clock, landed_feed, run_warehouse
+    from faultline.queries.common import county_shapes, feed_clock, landed_feed, run_warehouse, table_path
     from faultline.queries.counties import MAIN_FILE
 
     wh = run_warehouse(spark, "stream-counts")
     boundary_plan.load_county_boundaries(wh, county_shapes(spark, data_dir), MAIN_FILE)
     as_of = feed_clock(landed_feed(spark, data_dir))
-    source = read_landed_stream(spark, data_dir, "quake_feed.parquet")
+    source = read_landed_stream(spark, table_path(data_dir, "quake_feed"), files_per_trigger=None)
     return run_county_counts_stream(spark, wh, source, stream_checkpoint(spark, wh, "counts"), as_of)

@@ -38,12 +38,17 @@ def stream_checkpoint(spark: SparkSession, wh: Warehouse, name: str) -> str:
 
 
 def read_landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                       files_per_trigger: int = 1) -> DataFrame:
-    """Landed feed files arriving in ``folder`` or below it (those matching ``file_glob``)."""
-    return (spark.readStream.schema(LANDED_FEED)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", file_glob).parquet(folder))
+                       files_per_trigger: int | None = 1) -> DataFrame:
+    """Landed feed files arriving in ``folder`` or below it (those matching ``file_glob``).
+
+    ``folder`` may also be a table, whether it is one file or a folder of part files. As
+    those aren't in order of arrival, take a table with ``files_per_trigger`` None: all
+    that has arrived is then one batch.
+    """
+    reader = spark.readStream.schema(LANDED_FEED).option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def apply_feed_batch(wh: Warehouse, batch: DataFrame) -> None:
@@ -75,9 +80,9 @@ def run_feed_stream(spark: SparkSession, wh: Warehouse, source: DataFrame,
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed feed into a fresh keyed event table and return it."""
-    from faultline.queries.common import run_warehouse
+    from faultline.queries.common import run_warehouse, table_path
 
     wh = run_warehouse(spark, "stream")
-    source = read_landed_stream(spark, data_dir, "quake_feed.parquet")
+    source = read_landed_stream(spark, table_path(data_dir, "quake_feed"), files_per_trigger=None)
     run_feed_stream(spark, wh, source, stream_checkpoint(spark, wh, "feed"))
     return keyed.event_view(wh.read(*ingest.BRONZE))

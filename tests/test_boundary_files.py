@@ -52,6 +52,7 @@ def zipped(**members):
     with zipfile.ZipFile(out, "w") as z:
         for name, data in members.items():
             z.writestr(f"In/COUNTIES.{name}", data)
+            z.writestr(f"__MACOSX/In/._COUNTIES.{name}", b"made on a Mac")
     return out.getvalue()
 
 
@@ -84,7 +85,7 @@ def test_each_kind_of_file_replaces_the_county_table(spark, scratch_dir):
     for name, keys in (("a.zip", ["01001", "01002", "01003"]), ("b.shp", ["01001", "01002", "01003"]), ("c.geojson", ["06037"])):
         loaded = plan.load_county_boundaries(wh, shapes, name)
         assert sorted(r.county_fips for r in loaded.collect()) == keys
-        assert wh.read(*plan.CENTROIDS).count() == len(keys)
+        assert plan.county_centroids(wh).count() == len(keys)
     with pytest.raises(MissingBoundaryFile):
         plan.load_county_boundaries(wh, shapes, "mistyped.zip")
     assert wh.read(*plan.COUNTIES).count() == 1

@@ -52,3 +52,14 @@ def test_recorded_runs(spark, scratch_dir):
     assert got == {1: 24, 4: 6}
     failed = fetch.failed_requests(wh.read_log(*fetch.REQUESTS, fetch.StructType.fromDDL(fetch.OUTCOME))).collect()
     assert sorted((r.run_id, r.status_code or 0) for r in failed) == [(2, 503), (3, 0), (3, 0)]
+
+
+def test_full_response_for_a_millisecond_fails(spark, scratch_dir):
+    """Made-up exchange: two events in one millisecond, of which the feed returns one."""
+    start, end = "2024-01-01T00:00:00.000Z", "2024-01-01T00:00:00.001Z"
+    body = hourly({"starttime": "2024-01-01T00:00:00Z", "endtime": "2024-01-02T00:00:00Z", "limit": 1})[1]
+    exchanges = spark.createDataFrame([(7, True, start, end, 0.0, 1, 200, body)],
+                                      "run_id long, planned boolean, starttime string, endtime string, min_magnitude double, "
+                                      "row_limit int, status_code int, body string")
+    with pytest.raises(ValueError, match="run 7 has a full response"):
+        fetch.fetch_runs(Warehouse(spark, scratch_dir), exchanges)

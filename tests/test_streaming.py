@@ -10,7 +10,8 @@ from faultline.operators import keyed
 from faultline.plans import ingest
 from faultline.sources.feed import read_landed_feed
 from faultline.sources.warehouse import Warehouse
-from faultline.streaming.feed_stream import read_landed_stream, run_feed_stream
+from faultline.streaming.feed_stream import read_landed_stream, run_feed_stream, stream_feed_ingest
+from tests.oracle import spark_rows
 
 
 def _land(feed, folder, fetch_ids):
@@ -35,3 +36,9 @@ def test_stream_restart_and_replay(spark, small_dir, scratch_dir):
     streamed = keyed.event_view(wh.read(*ingest.BRONZE))
     batch = keyed.event_view(ingest.ingest_landed(Warehouse(spark, os.path.join(scratch_dir, "b")), feed))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_stream_reads_a_table_of_part_files(spark, small_dir, scratch_dir):
+    feed = read_landed_feed(spark, os.path.join(small_dir, "quake_feed.parquet"))
+    feed.repartition(3).write.parquet(f"{scratch_dir}/quake_feed.parquet")
+    assert spark_rows(stream_feed_ingest(spark, scratch_dir)) == spark_rows(stream_feed_ingest(spark, small_dir))
