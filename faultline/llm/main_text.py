@@ -37,6 +37,8 @@ _BOILERPLATE = re.compile(
     r"newsletter|subscribe|subscription|signup|login|search|comments?|replies|discussion|disqus|sidebar|side|aside|"
     r"widget|menu|nav\w*|breadcrumbs?|pagination|pager|toc|footer|topbar|masthead|toolbar|share|sharing|social|"
     r"related|recommended|recommendations|teasers?|copyright|legal)(?:$|[\s_-])", re.IGNORECASE)
+# Words that go with them in an id. Inside an article, an id with any other word names a section of its text.
+_GENERIC = re.compile(r"section|area|list|block|box|wrapper|container|form|thread|posts?|bars?|links?|buttons?|main|\d*", re.IGNORECASE)
 # Classes such as "has-sidebar" describe a page that has the part or lacks it, not the part itself.
 _DESCRIBED = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with)[_-]\w+", re.IGNORECASE)
 # Parts with these words may hold articles of their own, but never the page's.
@@ -82,7 +84,7 @@ class _Lines(HTMLParser):
             return
         if tag in _BLOCKS or tag in _SKIPPED:
             self._end_line()
-        if tag in _SKIPPED or (tag == "header" and not self._articles) or (tag not in _KEPT and self._marked(attrs)):
+        if tag in _SKIPPED or (tag == "header" and not self._articles) or (tag not in _KEPT and self._marked(self._naming(attrs))):
             self._skipping, self._depth = tag, 1
             self._may_wrap = tag not in _SKIPPED and tag != "header" and not self._articles and self._only_named(attrs)
         elif tag in ("article", "main"):
@@ -90,6 +92,13 @@ class _Lines(HTMLParser):
         elif tag == "a":
             self._links += 1
 
+    def _naming(self, attrs: list[tuple[str, str | None]]) -> list[tuple[str, str | None]]:
+        """``attrs`` without an id that names a section of the article, such as "related-work"."""
+        if not self._articles:
+            return attrs
+        return [(name, value) for name, value in attrs if name != "id" or all(
+            _GENERIC.fullmatch(word) or _BOILERPLATE.fullmatch(word) for word in re.split(r"[\s_-]+", value or ""))]
+
     @staticmethod
     def _marked(attrs: list[tuple[str, str | None]]) -> bool:
         return any(value and (name in ("class", "id") and _BOILERPLATE.search(value)

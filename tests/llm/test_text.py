@@ -128,6 +128,10 @@ ARTICLE = "<h1>A &amp; B</h1><p>First  line<br>goes on.</p><p>Short.</p>"
     (f"<div class='sidebar'><article>Other</article></div><article>{ARTICLE}</article>", "A & B\nFirst line goes on.\nShort."),
     ("<script>if (a < b) { '</p>' }</script><form><p>Name</p></form>", ""),
     ("", ""), (None, ""), ("plain text without any markup, long enough to count", "plain text without any markup, long enough to count"),
+    # Headings and sections of an article are often named after their words.
+    ("<article><h1>Finding</h1><section id='search-algorithms'><p>Two ways.</p></section><h2 id='social-effects'>Effects</h2>"
+     "<h2 id='related-work'>Others</h2><div id='comments-section'>First!</div><div id='sidebar'>Menu</div></article>",
+     "Finding\nTwo ways.\nEffects\nOthers"),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
