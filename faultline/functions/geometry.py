@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from faultline.functions import projections
+
 # Sphere radius of the web-mercator projection (EPSG:3857), in metres.
 MERCATOR_RADIUS = 6378137.0
 
@@ -44,14 +46,21 @@ def map_vertices(coords: Column, fn) -> Column:
 def to_wgs84(coords: Column, crs: Column) -> Column:
     """Bring coordinates to longitude/latitude degrees according to ``crs``.
 
-    NULL, EPSG:4326 and EPSG:4269 keep their values; EPSG:3857 is inverted;
-    any other CRS fails the job with an error naming it.
+    NULL, EPSG:4326 and EPSG:4269 keep their values; EPSG:3857 and the
+    projections that a ``.prj`` text describes are inverted; any other CRS
+    fails the job with an error naming it.
     """
     return (F.when(crs.isNull() | crs.isin(*DEGREE_CRS), coords)
             .when(crs == F.lit(MERCATOR_CRS), map_vertices(coords, mercator_to_degrees))
+            .when(projections.supported(crs), projections.to_degrees(coords, crs))
             .otherwise(F.raise_error(F.concat(F.lit("unsupported coordinate system: "), crs))))
 
 
+def known_crs(crs: Column) -> Column:
+    """Whether :func:`to_wgs84` can bring coordinates of this system to degrees."""
+    return crs.isNull() | crs.isin(*DEGREE_CRS, MERCATOR_CRS) | projections.supported(crs)
+
+
 # -- edges -----------------------------------------------------------------------
 def ring_edges(ring: Column) -> Column:
     """Edges of a ring as array<struct<x1, y1, x2, y2>>, wrapping from last to first.

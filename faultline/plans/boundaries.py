@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faultline.functions.geometry import DEGREE_CRS, MERCATOR_CRS, centroid
+from faultline.functions.geometry import centroid, known_crs
 from faultline.operators import boundaries as ops
 from faultline.operators import spatial
 from faultline.sources.shapefile import boundary_records
@@ -164,7 +164,7 @@ def load_boundary_files(wh: Warehouse, files: DataFrame) -> DataFrame:
     county key. Returns path, county_fips, state_fips, county_name and geom.
     """
     shapes = as_shapes(decode_files(wh, files))
-    known = F.col("crs").isNull() | F.col("crs").isin(*DEGREE_CRS, MERCATOR_CRS)
+    known = known_crs(F.col("crs"))
     resolved = ops.resolve_columns(shapes)
     keyed = ops.build_keys(shapes, resolved)
     gate = ops.key_gate(keyed, resolved).join(

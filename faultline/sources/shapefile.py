@@ -117,10 +117,13 @@ def decode_dbf(data: bytes, encoding: str = "latin-1") -> list[dict[str, str | N
 
 
 def crs_of(prj: bytes | None) -> str | None:
-    """The coordinate system that a .prj file names; its text if it is none of the known ones."""
+    """The code of the coordinate system that a .prj file names; its text for other projections and systems."""
     if not prj or not prj.strip():
         return None
     text = prj.decode("latin-1")
+    web = re.search(r"web.mercator|pseudo.mercator|auxiliary.sphere|popular.visuali[sz]ation", text, re.IGNORECASE)
+    if re.search(r"PROJCS\s*\[", text, re.IGNORECASE) and not web:
+        return text.strip()
     for pattern, crs in ((r"mercator", "EPSG:3857"), (r"north_american_1983|nad\s?83|nad_1983", "EPSG:4269"),
                          (r"wgs[ _]?(19)?84", "EPSG:4326")):
         if re.search(pattern, text, re.IGNORECASE):
