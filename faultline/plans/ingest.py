@@ -56,6 +56,11 @@ def upsert_rows(wh: Warehouse, rows: DataFrame,
     return wh.read(*BRONZE)
 
 
+def replace_events(wh: Warehouse, events: DataFrame) -> None:
+    """Replace the keyed event table whole, by the same gate as an ingest."""
+    wh.publish(events, *BRONZE, gate=_gate)
+
+
 def batch_label(rows: DataFrame, *key: str) -> str:
     """A name for a batch that follows from the keys of its rows.
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from faultline.operators import keyed, responses
+from faultline.operators import keyed, responses, time_slots
 from faultline.plans import ingest
 from faultline.queries.common import feed_responses, run_warehouse
 
@@ -24,6 +25,16 @@ def feed_request_slices(spark: SparkSession, data_dir: str, slice_hours: float =
     return responses.request_slices(feed_responses(spark, data_dir), slice_hours)
 
 
+def feed_coverage(spark: SparkSession, data_dir: str, floor: float = 2.5) -> DataFrame:
+    """For each stretch of event time, the last usable response that covers it down to magnitude ``floor``.
+
+    Stretches that nothing covers, or only an old response, are those to fetch again.
+    """
+    saved = feed_responses(spark, data_dir)
+    usable = responses.with_features(saved).filter(F.col("features").isNotNull() & (F.col("min_magnitude") <= floor))
+    return time_slots.latest_cover(usable, saved)
+
+
 def ingest_saved_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay saved responses, in request order, into a fresh keyed event table."""
     wh = run_warehouse(spark, "responses")
@@ -87,3 +98,16 @@ b AS (SELECT response_id, min_magnitude, k, s + to_microseconds(k * 86400000000)
 SELECT response_id, CAST(k AS INTEGER) AS slice_no, {_feed_text('a')} AS starttime,
        {_feed_text('z')} AS endtime, min_magnitude FROM b
 """
+
+# Every moment at which a window starts or ends against every response; then neighbours with one response are joined.
+FEED_COVERAGE_SQL = f"""
+WITH w AS (SELECT response_id, CAST(requested_at AS TIMESTAMP) AS asked, CAST(window_start AS TIMESTAMP) AS s,
+                  CAST(window_end AS TIMESTAMP) AS e, min_magnitude <= 2.5 AND coalesce({_USABLE}, false) AS ok
+           FROM feed_responses WHERE window_start < window_end),
+t AS (SELECT s AS t FROM w UNION SELECT e FROM w),
+best AS (SELECT t, arg_max(response_id, (asked, response_id)) AS id, max(asked) AS asked
+         FROM t LEFT JOIN w ON ok AND s <= t AND t < e GROUP BY t),
+steps AS (SELECT *, lag(id) OVER o AS old, row_number() OVER o AS n, max(t) OVER () AS final FROM best WINDOW o AS (ORDER BY t)),
+kept AS (SELECT * FROM steps WHERE (n = 1 OR id IS DISTINCT FROM old) AND t < final)
+SELECT t AS start_time, coalesce(lead(t) OVER (ORDER BY t), final) AS end_time, id AS response_id, asked AS requested_at FROM kept
+"""

@@ -194,6 +194,13 @@ def replace_county_boundaries(spark: SparkSession, data_dir: str, source_file: s
     return risk.join(events, "county_fips", "left").select(*risk.columns, F.coalesce("n", F.lit(0)).alias("events"))
 
 
+def retract_withdrawn_events(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Take events that the feed has withdrawn out of the event table and the scores; return them."""
+    from faultline.plans.retract import retract_withdrawn
+    li = load_inputs(spark, data_dir, "retract", as_of)
+    return retract_withdrawn(li.wh, landed_feed(spark, data_dir), li.as_of)
+
+
 def scheduled_etl_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that a daily schedule published, as known on each day."""
     from faultline.plans.schedule import run_schedule
@@ -383,3 +390,13 @@ WHERE {_SCORE_CASE.format(n="o")} <> {_SCORE_CASE.format(n="w")}""", """,
 t AS (SELECT CAST(max(fetched_at) AS TIMESTAMP) - INTERVAL 14 DAY AS new_cut FROM quake_feed),
 sig AS (SELECT k.county_fips, e.quake_id, e.time_utc FROM contained k JOIN ev e USING (quake_id)
         WHERE e.mag >= 2.5)""")
+
+# Every event against every later fetch.
+WITHDRAWN_EVENTS_SQL = _with_events("""
+SELECT quake_id, time_utc, mag, last_seen, CAST(min(f.fetched_at) AS TIMESTAMP) AS missed_at
+FROM (SELECT e.quake_id, e.time_utc, e.mag, CAST(max(s.fetched_at) AS TIMESTAMP) AS last_seen
+      FROM ev e JOIN quake_feed s ON e.quake_id = coalesce(s.id, s.properties.net || s.properties.code) GROUP BY ALL) e
+JOIN (SELECT DISTINCT CAST(fetched_at AS TIMESTAMP) AS fetched_at, CAST(window_start AS TIMESTAMP) AS s,
+                      CAST(window_end AS TIMESTAMP) AS z FROM quake_feed) f
+  ON f.fetched_at > last_seen AND time_utc >= f.s AND time_utc < f.z
+GROUP BY ALL""")
