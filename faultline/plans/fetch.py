@@ -69,11 +69,11 @@ def failed_requests(requests: DataFrame) -> DataFrame:
         "status_code")
 
 
-def fetch_runs(wh: Warehouse, exchanges: DataFrame) -> DataFrame:
+def fetch_runs(wh: Warehouse, exchanges: DataFrame, *more: str) -> DataFrame:
     """One row per successful run and valid event: run_id, quake_id and the event's fields.
 
     An event delivered repeatedly counts as in its last response by start time,
-    and there as at its last position.
+    and there as at its last position. ``more`` may ask for its ``feature`` text too.
     """
     wh.create_layers()
     wh.publish(answers(exchanges), *ANSWERS)
@@ -83,5 +83,5 @@ def fetch_runs(wh: Warehouse, exchanges: DataFrame) -> DataFrame:
     delivered = known.join(whole.select(*REQUEST), REQUEST, "left_semi").select(
         "run_id", "start_us", F.posexplode("features").alias("position", "feature"))
     events = parse_feature_text(delivered).filter("valid AND time_utc IS NOT NULL")
-    last = F.max_by(F.struct(*EVENT_FIELDS), F.struct("start_us", "position"))
+    last = F.max_by(F.struct(*EVENT_FIELDS, *more), F.struct("start_us", "position"))
     return events.groupBy("run_id", "quake_id").agg(last.alias("e")).select("run_id", "quake_id", "e.*")
