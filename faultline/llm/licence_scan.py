@@ -2,7 +2,8 @@
 
 A text's sentences are normalised and looked up among known licence sentences; each known one gives an
 identifier. Licence rules are then matched, in order, against the sequence of identifiers, longer
-notices before short references, and a rule uses up the identifiers that it matches.
+notices before short references, and a rule uses up the identifiers that it matches. A reference such as "licensed
+under the MIT License" or an SPDX line also counts inside a sentence; the first one of a sentence does.
 """
 
 from __future__ import annotations
@@ -56,6 +57,23 @@ SENTENCES = {
     "licensed under cc by nd": "CcByNdRef",
     "this work is licensed under a creative commons attribution license": "CcByRef",
 }
+# Names that a reference such as "licensed under the ..." gives, normalised likewise; # stands for the number in the name.
+NAMES = {
+    "mit": "MitRef", "apache": "ApacheRef", "apache software": "ApacheRef", "isc": "IscRef",
+    "gpl": "GplRef", "gplv": "GplRef", "gnu gpl": "GplRef", "gnu gplv": "GplRef", "gnu general public": "GplRef",
+    "lgpl": "LgplRef", "lgplv": "LgplRef", "gnu lgpl": "LgplRef", "gnu lesser general public": "LgplRef",
+    "agpl": "AgplRef", "agplv": "AgplRef", "gnu agpl": "AgplRef", "gnu affero general public": "AgplRef",
+    "mpl": "MplRef", "mozilla public": "MplRef", "epl": "EplRef", "eclipse public": "EplRef",
+    "bsl": "BoostRef", "boost software": "BoostRef", "zlib": "ZlibRef", "unlicense": "Unlicense",
+    "bsd": "BsdRef", "bsd clause": "Bsd#Ref", "clause bsd": "Bsd#Ref", "cc zero": "Cc0Ref",
+    "cc by": "CcByRef", "cc by sa": "CcBySaRef", "cc by nc": "CcByNcRef", "cc by nc sa": "CcByNcSaRef", "cc by nd": "CcByNdRef",
+    "creative commons attribution": "CcByRef", "creative commons attribution sharealike": "CcBySaRef",
+    "creative commons attribution share alike": "CcBySaRef", "creative commons attribution noncommercial": "CcByNcRef",
+    "creative commons attribution non commercial": "CcByNcRef",
+}
+# What comes before the name, anywhere in a sentence; "not licensed under" gives no licence.
+REFERENCE = (r"(?:(?<!not )\b(?:licensed|released|distributed|available|published|provided|covered)"
+             r" under(?: the| an?)?(?: terms(?: and conditions)? of(?: the| an?)?)?|\bspdx license identifier)")
 # Licences by their sequence of identifiers; the first rule that fits comes first.
 RULES = [
     ("BSD-3-Clause", ["BsdGrant", "BsdSource", "BsdBinary", "BsdEndorse"]),
@@ -90,9 +108,15 @@ RULES = [
     ("CC-BY-SA", ["CcBySaRef"]),
     ("CC-BY-ND", ["CcByNdRef"]),
     ("CC-BY", ["CcByRef"]),
+    ("CC0", ["Cc0Ref"]),
+    ("EPL", ["EplRef"]),
+    ("Zlib", ["ZlibRef"]),
+    ("BSD-3-Clause", ["Bsd3Ref"]),
+    ("BSD-2-Clause", ["Bsd2Ref"]),
+    ("BSD", ["BsdRef"]),
 ]
-# Every known sentence has one of these words.
-TRIGGER = r"(?i)licen[sc]e|permi(t|ssion)|redistribut|warranty|copyright|public\P{L}+domain|neither\P{L}+the\P{L}+name"
+# Every known sentence or reference has one of these words.
+TRIGGER = r"(?i)licen[sc]e|permi(t|ssion)|redistribut|warranty|copyright|public\P{L}+domain|neither\P{L}+the\P{L}+name|\bcc\P{L}by\b|gpl"
 # So many first words tell where a known sentence begins.
 FIRST_WORDS = 5
 _VERSION = r"[0-9]+(?:\.[0-9]+)*"
@@ -115,6 +139,18 @@ def normalised(sentence: Column) -> Column:
     return F.trim(words)
 
 
+def referred(sentence: Column) -> Column:
+    """The licence that a sentence refers to by its name, as ``identifier=version``; NULL if there is none."""
+    sentence = F.regexp_replace(sentence, r"(?i)\bcc0\b", "cc zero")  # that number is no version
+    names = "|".join(sorted(NAMES, key=len, reverse=True))
+    name = F.regexp_extract(normalised(sentence), rf"{REFERENCE} ({names})\b", 1)
+    # The version follows the reference; a longer number is a year.
+    version = F.regexp_extract(sentence, r"(?i)(?:\bunder|identifier)\b\D*?([0-9]{1,2}(?:\.[0-9]+)*)(?![0-9])", 1)
+    mark = F.element_at(F.create_map(*[F.lit(x) for pair in NAMES.items() for x in pair]), F.nullif(name, F.lit("")))
+    return F.when(mark.contains("#"), F.concat(F.replace(mark, F.lit("#"), version), F.lit("="))).otherwise(
+        F.concat(mark, F.lit("="), version))
+
+
 def find_licences(docs: DataFrame, known: dict[str, str] | None = None,
                   rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """The licences that each text names.
@@ -131,7 +167,7 @@ def find_licences(docs: DataFrame, known: dict[str, str] | None = None,
     def recognised(sentence: Column) -> Column:
         words = F.concat(normalised(sentence), F.lit(" "))
         mark = F.get(F.filter(table, lambda k: words.startswith(F.concat(k["words"], F.lit(" ")))), 0)["id"]
-        return F.concat(mark, F.lit("="), F.regexp_extract(sentence, _VERSION, 0))
+        return F.coalesce(F.concat(mark, F.lit("="), F.regexp_extract(sentence, _VERSION, 0)), referred(sentence))
     triggered = F.filter(sentences(F.col("text"), known), lambda s: s.rlike(TRIGGER))
     marks = F.when(F.col("text").rlike(TRIGGER), F.filter(F.transform(triggered, recognised), lambda x: x.isNotNull()))
     found = docs.select("doc_id", F.coalesce(marks, F.array().cast("array<string>")).alias("marks"))

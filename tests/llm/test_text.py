@@ -112,6 +112,39 @@ def test_official_notices(spark):
     assert got == {i: [names[i // 3]] for i in range(len(texts))}
 
 
+EVERYDAY = {
+    "This software is licensed under the MIT License.": ["MIT"],
+    "Copyright 2024 A. Person, distributed under the MIT License since 2019.": ["MIT"],
+    "Distributed under the MIT License.": ["MIT"],
+    "SPDX-License-Identifier: Apache-2.0": ["Apache 2.0"],
+    "// SPDX-License-Identifier: GPL-3.0-or-later": ["GPL 3.0"],
+    "# SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+    "Licensed under the Apache License 2.0.": ["Apache 2.0"],
+    "The code is available under the terms of the GNU General Public License v3.": ["GPL 3"],
+    "This work is licensed under CC BY-SA 4.0.": ["CC-BY-SA 4.0"],
+    "The text is released under a Creative Commons Attribution-ShareAlike 4.0 licence.": ["CC-BY-SA 4.0"],
+    "The library is released under LGPLv2.1.": ["LGPL 2.1"],
+    "All files are covered under the BSD license.": ["BSD"],
+    "Parts are distributed under the Mozilla Public License 2.0.": ["MPL 2.0"],
+    "Data published under CC0 1.0, see the license.": ["CC0 1.0"],
+    # These only speak of a licence.
+    "The MIT License is short and the GPL is long.": [],
+    "This product is not licensed under the MIT License.": [],
+    "He studied at MIT under the terms of a license.": [],
+    "Taxis are licensed under the Mitigation Act of 1990.": [],
+}
+
+
+def test_everyday_references(spark):
+    texts = list(EVERYDAY) + [""] + ["Licensed words. " * 20000 + "It is licensed under the MIT License."]
+    df = documents(spark, list(enumerate(texts)) * 2).withColumn("marks", F.lit("other")).withColumn("state", F.lit("other"))
+    got = licence_scan.find_licences(df).collect()
+    assert len(got) == 2 * len(texts)  # repeated rows stay
+    want = dict(enumerate([*EVERYDAY.values(), [], ["MIT"]]))
+    assert {texts[r.doc_id][:90]: r.licences for r in got} == {texts[i][:90]: v for i, v in want.items()}
+    assert licence_scan.find_licences(df.limit(0)).collect() == []
+
+
 ARTICLE = "<h1>A &amp; B</h1><p>First  line<br>goes on.</p><p>Short.</p>"
 
 
