@@ -40,7 +40,7 @@ def with_ngrams(df: DataFrame) -> DataFrame:
 
 
 def train(spark: SparkSession, labelled: list[tuple[str, int]] | None = None, features: int = 1 << 14,
-          penalty: float = 0.01) -> PipelineModel:
+          penalty: float = 0.001) -> PipelineModel:
     """Fit the classifier on a small table of (url, 1 if unwanted)."""
     urls = spark.createDataFrame(labelled or labelled_urls(), "url string, label int")
     host, path = url_parts(F.col("url"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from faultline.llm import toxicity, url_filter
+from faultline.llm import toxicity, url_filter, url_labels
 from faultline.llm.queries import TOXIC_SCORE, URL_RULES, toxicity_scores
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -99,3 +99,23 @@ def test_pipeline_stages(spark, corpus):
     assert {2, 12, 14} <= set(kept["near copies"]) and 3 not in kept["near copies"]
     assert 300 in kept["near copies"] and 300 not in kept["benchmark passages"]
     assert kept["token ids"] == kept["benchmark passages"] and set(range(50, 110)) <= set(kept["token ids"])
+
+
+# Made-up host names; none of them is in the table that the filter learns from.
+UNSEEN_UNWANTED = """royal-casino-games mega-betting hot-singles-now buypillsfast lucky-jackpot24 xxx-videos adserver7
+    viagra-direct poker-stars-bonus fast-payday-cash replica-watches phishing-login popup-network escort-berlin""".split()
+UNSEEN_WANTED = """old-harbour-museum springfield-university weather-today mathematics-notes robin-hood-school birdwatching
+    cathedral-choir the-times-of-york river-cruises bread-recipes tramway-society northern-lights winterthur thistle""".split()
+
+
+def test_urls_of_unseen_hosts(spark):
+    learned = " ".join(u for u, _ in url_labels.labelled_urls())
+    names = UNSEEN_UNWANTED + UNSEEN_WANTED
+    assert not any(f"{n}.example" in learned for n in names)
+    urls = [f"https://{n}.example.com/en/12" for n in names] + [None, "", "https://" + "a" * 50_000 + ".org/" + "b" * 50_000]
+    pages = spark.createDataFrame([(i, u, "other") for i, u in enumerate(urls)] * 2, "page_id long, url string, ngrams string")
+    judged = url_filter.judge_urls(pages, []).collect()
+    assert len(judged) == 2 * len(urls)  # repeated rows stay
+    right = {r.page_id: (r.verdict == "block") == (r.page_id < len(UNSEEN_UNWANTED)) for r in judged if r.page_id < len(names)}
+    assert sum(right.values()) >= 0.85 * len(names), [names[i] for i, ok in right.items() if not ok]
+    assert url_filter.judge_urls(pages.limit(0), []).collect() == []
