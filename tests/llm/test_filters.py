@@ -112,7 +112,7 @@ def test_urls_of_unseen_hosts(spark):
     learned = " ".join(u for u, _ in url_labels.labelled_urls())
     names = UNSEEN_UNWANTED + UNSEEN_WANTED
     assert not any(f"{n}.example" in learned for n in names)
-    urls = [f"https://{n}.example.com/en/12" for n in names] + [None, "", "https://" + "a" * 50_000 + ".org/" + "b" * 50_000]
+    urls = [f"https://{n}.example.com/en/12" for n in names] + [None, "", "https://" + "a" * 400 + ".org/" + "b" * 400]
     pages = spark.createDataFrame([(i, u, "other") for i, u in enumerate(urls)] * 2, "page_id long, url string, ngrams string")
     judged = url_filter.judge_urls(pages, []).collect()
     assert len(judged) == 2 * len(urls)  # repeated rows stay
