@@ -14,11 +14,13 @@ twice after a restart) changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from faultline.schemas import ARRIVAL_COLUMNS, EVENT_COLUMNS, KEYED_EVENTS
+from faultline.schemas import ARRIVAL_COLUMNS, EVENT_COLUMNS
 
 PAYLOAD_COLUMNS = ["time_utc", "mag", "place", "lon", "lat", "depth_km", "raw"]
 KEY = "quake_id"
@@ -33,13 +35,13 @@ def _arrival(prefix: str = "") -> Column:
     return F.struct(*[F.col(f"{prefix}{c}") for c in ARRIVAL_COLUMNS])
 
 
-def reduce_batch(rows: DataFrame) -> DataFrame:
+def reduce_batch(rows: DataFrame, payload_columns: Sequence[str] = PAYLOAD_COLUMNS) -> DataFrame:
     """One row per id: payload of its last arrival and its first/last batch clock.
 
     ``rows`` carries quake_id, the payload columns, the arrival columns and a
     ``clock`` column (the clock of the batch that delivered the row).
     """
-    payload = F.struct(*PAYLOAD_COLUMNS, *ARRIVAL_COLUMNS)
+    payload = F.struct(*payload_columns, *ARRIVAL_COLUMNS)
     reduced = (rows.groupBy(KEY)
                .agg(F.max_by(payload, _arrival()).alias("p"),
                     F.min("clock").alias("first_clock"),
@@ -47,7 +49,7 @@ def reduce_batch(rows: DataFrame) -> DataFrame:
                .select(KEY, "p.*", "first_clock", "last_clock"))
     # A structured payload is rendered as JSON text once per id, after the
     # reduction, instead of once per delivered row.
-    if not isinstance(reduced.schema["raw"].dataType, StringType):
+    if "raw" in payload_columns and not isinstance(reduced.schema["raw"].dataType, StringType):
         reduced = reduced.withColumn("raw", F.to_json("raw"))
     return reduced
 
@@ -60,18 +62,19 @@ def last_per_fetch(rows: DataFrame) -> DataFrame:
             .select("fetch_id", KEY, "p.*"))
 
 
-def keyed_from_batch(reduced: DataFrame) -> DataFrame:
+def keyed_from_batch(reduced: DataFrame, payload_columns: Sequence[str] = PAYLOAD_COLUMNS) -> DataFrame:
     """A keyed table built from a reduced batch alone (empty stored table)."""
-    return reduced.select(KEY, *PAYLOAD_COLUMNS,
+    return reduced.select(KEY, *payload_columns,
                           F.col("first_clock").alias("ingested_at"),
                           F.col("last_clock").alias("updated_at"),
                           *ARRIVAL_COLUMNS)
 
 
-def _merged_columns(s: str, b: str, stored_present: Column, batch_present: Column) -> list[Column]:
+def _merged_columns(s: str, b: str, stored_present: Column, batch_present: Column,
+                    payload_columns: Sequence[str]) -> list[Column]:
     take_batch = batch_present & (~stored_present | (_arrival(f"{b}.") >= _arrival(f"{s}.")))
     cols = [F.coalesce(F.col(f"{s}.{KEY}"), F.col(f"{b}.{KEY}")).alias(KEY)]
-    for c in PAYLOAD_COLUMNS:
+    for c in payload_columns:
         cols.append(F.when(take_batch, F.col(f"{b}.{c}")).otherwise(F.col(f"{s}.{c}")).alias(c))
     # A batch that arrived later updates the row at its clock, whatever that is; one that
     # arrived earlier only widens the times. least/greatest skip an absent side's NULL.
@@ -85,7 +88,8 @@ def _merged_columns(s: str, b: str, stored_present: Column, batch_present: Colum
 
 
 def merge(stored: DataFrame, reduced: DataFrame, batch_rows: int | None = None,
-          broadcast_rows: int = DEFAULT_BROADCAST_BATCH_ROWS) -> DataFrame:
+          broadcast_rows: int = DEFAULT_BROADCAST_BATCH_ROWS,
+          payload_columns: Sequence[str] = PAYLOAD_COLUMNS) -> DataFrame:
     """Upsert a reduced batch into the stored keyed table.
 
     New ids are inserted, matched ids take the batch payload when it arrived
@@ -97,19 +101,20 @@ def merge(stored: DataFrame, reduced: DataFrame, batch_rows: int | None = None,
     key column once through a semi join, with no shuffle of the large side.
     Otherwise both sides are shuffled on ``quake_id`` in one full outer join.
     """
-    s = stored.select(*KEYED_EVENTS.fieldNames()).withColumn("_s", F.lit(True)).alias("s")
+    kept = [KEY, *payload_columns, "ingested_at", "updated_at", *ARRIVAL_COLUMNS]
+    s = stored.select(*kept).withColumn("_s", F.lit(True)).alias("s")
     b = reduced.withColumn("_b", F.lit(True)).alias("b")
     stored_present = F.col("s._s").isNotNull()
     batch_present = F.col("b._b").isNotNull()
     if batch_rows is not None and batch_rows <= broadcast_rows:
         bb = F.broadcast(b)
         updated = s.join(bb, F.col(f"s.{KEY}") == F.col(f"b.{KEY}"), "left") \
-            .select(*_merged_columns("s", "b", stored_present, batch_present))
+            .select(*_merged_columns("s", "b", stored_present, batch_present, payload_columns))
         present = stored.select(KEY).join(F.broadcast(reduced.select(KEY)), KEY, "left_semi")
-        inserted = keyed_from_batch(reduced.join(F.broadcast(present), KEY, "left_anti"))
+        inserted = keyed_from_batch(reduced.join(F.broadcast(present), KEY, "left_anti"), payload_columns)
         return updated.unionByName(inserted)
     joined = s.join(b, F.col(f"s.{KEY}") == F.col(f"b.{KEY}"), "full_outer")
-    return joined.select(*_merged_columns("s", "b", stored_present, batch_present))
+    return joined.select(*_merged_columns("s", "b", stored_present, batch_present, payload_columns))
 
 
 def event_view(keyed: DataFrame) -> DataFrame:

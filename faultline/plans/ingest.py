@@ -6,15 +6,20 @@ the last arrival per id and merges it into ``bronze.usgs_earthquakes``. The
 merged table is written as a new version and committed only after its write
 gate (keys present and unique, required fields filled) passes, so a batch is
 all or nothing.
+
+A job with many batches can add each as a delivery: payloads are then written once, to a log,
+and a new version of the table holds only keys, times and which delivery is current.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faultline.operators import feed_parse, keyed, quality
 from faultline.schemas import FEED_REJECTS, INGEST_COUNTS, KEYED_EVENTS, PIPELINE_STATE
@@ -25,6 +30,10 @@ REJECTS = ("bronze", "feed_rejects")
 COUNTS = ("bronze", "ingest_counts")
 STATE = ("ref", "pipeline_state")
 REQUIRED = ["time_utc", "lon", "lat", "ingested_at", "updated_at"]
+DELIVERIES = ("bronze", "usgs_earthquake_deliveries")
+DELIVERED = StructType([KEYED_EVENTS[c] for c in [keyed.KEY, *keyed.PAYLOAD_COLUMNS, "src_fetch_id", "src_line_no"]])
+WIDE = {"layer": DELIVERIES[0], "name": DELIVERIES[1], "schema": DELIVERED.jsonValue(),
+        "on": ["batch", keyed.KEY, "src_fetch_id", "src_line_no"], "columns": KEYED_EVENTS.fieldNames()}
 
 
 def bronze_gate(candidate: DataFrame) -> DataFrame:
@@ -56,6 +65,45 @@ def upsert_rows(wh: Warehouse, rows: DataFrame,
     return wh.read(*BRONZE)
 
 
+def _deliver(wh: Warehouse, rows: DataFrame) -> str:
+    """Log the payloads of ``rows`` under a new name, check them and return the name."""
+    name = f"d-{uuid.uuid4().hex}"
+    wh.write_log_batch(rows.select(*DELIVERED.fieldNames()), *DELIVERIES, batch=name)
+    required = [c for c in REQUIRED if c in DELIVERED.fieldNames()]
+    quality.enforce_report(quality.not_null_report(delivered(wh, name), ".".join(DELIVERIES), required), "event payloads")
+    return name
+
+
+def delivered(wh: Warehouse, delivery: str) -> DataFrame:
+    """All rows of one delivery, also those that a later row replaced."""
+    return wh.read_log(*DELIVERIES, DELIVERED).filter(F.col("batch") == delivery)
+
+
+def add_delivery(wh: Warehouse, feed: DataFrame) -> str:
+    """Merge landed feed rows into bronze like ``ingest_landed``, but write only their own payloads; return the delivery's name.
+
+    No payload is shuffled or written again, so a batch costs what it brings, and a few bytes for each stored event.
+    """
+    wh.create_layers()
+    rows = feed_parse.parse_with_arrival(feed)
+    delivery = _deliver(wh, rows.withColumn("raw", F.to_json("raw")))
+    reduced = keyed.reduce_batch(rows, []).withColumn("batch", F.lit(delivery))
+    stored = wh.read(*BRONZE, wide=False) if wh.exists(*BRONZE) else None
+    if stored is None or stored.limit(1).count() == 0:
+        merged = keyed.keyed_from_batch(reduced, ["batch"])
+    else:
+        if "batch" not in stored.columns:  # a table with its payloads
+            stored = stored.withColumn("batch", F.lit(_deliver(wh, stored)))
+        merged = keyed.merge(stored, reduced, payload_columns=["batch"])
+
+    def gate(candidate: DataFrame) -> None:
+        required = [c for c in REQUIRED if c in candidate.columns]
+        quality.enforce(quality.key_gate_summary(candidate, keyed.KEY, required), ".".join(BRONZE))
+    wh.publish(merged, *BRONZE, gate=gate, wide=WIDE)
+    log_batch(wh, feed)
+    return delivery
+
+
 def replace_events(wh: Warehouse, events: DataFrame) -> None:
     """Replace the keyed event table whole, by the same gate as an ingest."""
     wh.publish(events, *BRONZE, gate=_gate)
@@ -85,10 +133,15 @@ def ingest_landed(wh: Warehouse, feed: DataFrame, batch: str | None = None,
     if clock is not None:
         rows = rows.withColumn("clock", clock.cast("timestamp"))
     events = upsert_rows(wh, rows)
+    log_batch(wh, feed, batch)
+    return events
+
+
+def log_batch(wh: Warehouse, feed: DataFrame, batch: str | None = None) -> None:
+    """Log the rejects and the counts of a batch that was merged."""
     batch = batch or batch_label(feed, "fetch_id", "line_no")
     wh.write_log_batch(feed_parse.feed_rejects(feed), *REJECTS, batch=batch)
     wh.write_log_batch(feed_parse.ingest_counts(feed), *COUNTS, batch=batch)
-    return events
 
 
 def read_rejects(wh: Warehouse) -> DataFrame:

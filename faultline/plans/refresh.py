@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators import keyed, quality, scoring, spatial
 from faultline.plans import boundaries as boundary_plan
-from faultline.plans.ingest import BRONZE
+from faultline.plans.ingest import BRONZE, delivered
 from faultline.schemas import EVENTS_BY_COUNTY_COLUMNS
 from faultline.sources.warehouse import Warehouse
 
@@ -132,8 +132,26 @@ def refresh_silver_incremental(wh: Warehouse, touched_ids: DataFrame,
     if (wh.stats(*SILVER) or {}).get("counties") != boundary_plan.county_version(wh):
         return publish_silver(wh, assign_with_warehouse(wh, wh.read(*BRONZE), cell_size))
     ids = touched_ids.select(keyed.KEY).distinct()
-    bronze = wh.read(*BRONZE)
-    silver = wh.read(*SILVER)
-    kept = silver.join(ids, keyed.KEY, "left_anti").select(*EVENTS_BY_COUNTY_COLUMNS)
-    fresh = assign_with_warehouse(wh, bronze.join(ids, keyed.KEY, "left_semi"), cell_size)
+    fresh = assign_with_warehouse(wh, wh.read(*BRONZE).join(ids, keyed.KEY, "left_semi"), cell_size)
+    return _replace_in_silver(wh, ids, fresh)
+
+
+def _replace_in_silver(wh: Warehouse, ids: DataFrame, fresh: DataFrame) -> DataFrame:
+    kept = wh.read(*SILVER).join(ids, keyed.KEY, "left_anti").select(*EVENTS_BY_COUNTY_COLUMNS)
     return publish_silver(wh, kept.unionByName(fresh))
+
+
+def refresh_silver_delivered(wh: Warehouse, delivery: str) -> DataFrame:
+    """Update silver for the events whose current payload came with a delivery.
+
+    Its rows are assigned to counties where they are read. Only those inside a county, the smaller
+    part, are then matched with the event table, which tells the current ones.
+    """
+    if (wh.stats(*SILVER) or {}).get("counties") != boundary_plan.county_version(wh):
+        return publish_silver(wh, assign_with_warehouse(wh, wh.read(*BRONZE)))
+    position = [keyed.KEY, "src_fetch_id", "src_line_no"]
+    current = wh.read(*BRONZE, wide=False).filter(F.col("batch") == delivery).select(*position)
+    inside = spatial.assign(delivered(wh, delivery).select(*EVENT_COLUMNS, *position[1:]), boundary_plan.county_cells(wh),
+                            broadcast_cells=boundary_plan.cells_broadcastable(wh))
+    fresh = inside.join(current, position, "left_semi").dropDuplicates([keyed.KEY, "county_fips"])
+    return _replace_in_silver(wh, current.select(keyed.KEY), fresh.select(*EVENTS_BY_COUNTY_COLUMNS))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultline.functions.time import instant_literal
-from faultline.operators import keyed
 from faultline.plans import boundaries, ingest, refresh
 from faultline.plans.etl import create_tables
 from faultline.sources.warehouse import Warehouse
@@ -39,12 +38,7 @@ def history(wh: Warehouse) -> DataFrame:
 
 def run_day(wh: Warehouse, fetches: DataFrame, day: dt.date, as_of: dt.datetime) -> None:
     """One scheduled run over the fetches of its day."""
-    events = ingest.ingest_landed(wh, fetches)
-    if wh.exists(*refresh.SILVER):
-        touched = fetches.filter(F.col("id").isNotNull()).select(F.col("id").alias(keyed.KEY))
-        silver = refresh.refresh_silver_incremental(wh, touched)
-    else:
-        silver = refresh.publish_silver(wh, refresh.assign_with_warehouse(wh, events))
+    silver = refresh.refresh_silver_delivered(wh, ingest.add_delivery(wh, fetches))
     risk = refresh.publish_scores(wh, silver, as_of)
     refresh.run_data_tests(wh)
     ingest.checkpoint_after_ingest(wh, wh.read(*ingest.STATE), fetches, instant_literal(as_of))

@@ -12,6 +12,10 @@ part-way leaves an uncommitted directory that no reader ever sees, so readers
 get either the old or the new content, never a mix. A check can be run on the
 new version before it is committed (a write gate). Old versions are kept.
 
+A version may hold only the narrow columns of its rows and name a log table that
+has the wide ones, so a new version doesn't write those again. Readers get the
+whole rows; a query that takes no wide column doesn't read the log.
+
 A warehouse may own the catalog's names: then each layer is also a Spark
 database, and the view ``<layer>.<table>`` follows the committed version. It is
 replaced in one step, so a reader by name always finds the old or the new
@@ -25,11 +29,13 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 LAYERS = ("ref", "bronze", "silver", "gold")
 COMMIT_MARKER = "_COMMITTED"
 SCHEMA_FILE = "_schema.json"
+WIDE_FILE = "_wide.json"
 
 
 class PublishRejected(RuntimeError):
@@ -126,8 +132,11 @@ class Warehouse:
         return bool(self.versions(layer, name))
 
     # -- read -----------------------------------------------------------------
-    def read(self, layer: str, name: str, version: int | None = None) -> DataFrame:
-        """The current (or a given) committed version of a table."""
+    def read(self, layer: str, name: str, version: int | None = None, wide: bool = True) -> DataFrame:
+        """The current (or a given) committed version of a table.
+
+        Without ``wide``, columns that the version left in a log table are missing.
+        """
         if version is None:
             committed = self.versions(layer, name)
             if not committed:
@@ -135,14 +144,24 @@ class Warehouse:
             version = committed[-1]
         path = self.version_path(layer, name, version)
         schema = StructType.fromJson(json.loads(self._read_text(f"{path}/{SCHEMA_FILE}")))
-        return self.spark.read.schema(schema).parquet(path)
+        rows = self.spark.read.schema(schema).parquet(path)
+        if not wide or not self._exists(f"{path}/{WIDE_FILE}"):
+            return rows
+        place = json.loads(self._read_text(f"{path}/{WIDE_FILE}"))
+        log = self.read_log(place["layer"], place["name"], StructType.fromJson(place["schema"]))
+        # One row for each key, so that Spark can leave out the join when no wide column is taken.
+        columns = [c for c in log.columns if c not in place["on"]]
+        once = log.groupBy(*place["on"]).agg(*[F.first(c).alias(c) for c in columns])
+        return rows.join(once, place["on"], "left").select(*place["columns"])
 
     # -- write ----------------------------------------------------------------
     def publish(self, df: DataFrame, layer: str, name: str,
                 partition_by: Sequence[str] | None = None,
-                gate: Callable[[DataFrame], None] | None = None) -> int:
+                gate: Callable[[DataFrame], None] | None = None, wide: dict | None = None) -> int:
         """Write ``df`` as the next version and commit it; return the version.
 
+        ``wide`` names the log table with the other columns: its ``layer``, ``name`` and ``schema``, the
+        columns to join ``on`` (one is ``batch``), and the ``columns`` of the whole table.
         ``gate`` receives the written (uncommitted) version and raises to
         refuse publication; the previous version then stays current.
         """
@@ -161,10 +180,19 @@ class Warehouse:
         self._write_text(f"{path}/{SCHEMA_FILE}", schema.json())
         if gate is not None:
             gate(self.spark.read.schema(schema).parquet(path))
+        if wide is not None:
+            self._write_text(f"{path}/{WIDE_FILE}", json.dumps(wide))
         self._write_text(f"{path}/{COMMIT_MARKER}", "")
         if self.catalog:
             columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
-            self.publish_view(layer, name, f"SELECT {columns} FROM parquet.`{path}`")
+            query = f"SELECT {columns} FROM parquet.`{path}`"
+            if wide is not None:
+                on = ", ".join(wide["on"])
+                others = ", ".join(f"first({f['name']}) AS {f['name']}" for f in wide["schema"]["fields"]
+                                   if f["name"] not in wide["on"])
+                query = (f"SELECT {', '.join(wide['columns'])} FROM ({query}) LEFT JOIN (SELECT {on}, {others} FROM "
+                         f"parquet.`{self.log_path(wide['layer'], wide['name'])}` GROUP BY {on}) USING ({on})")
+            self.publish_view(layer, name, query)
         return version
 
     def publish_view(self, layer: str, name: str, query: str) -> None:

@@ -67,3 +67,25 @@ def test_shuffled_and_broadcast_cells_agree(spark, scratch_dir):
     cells = boundaries.county_cells(wh)
     both = [sorted(map(tuple, refresh.events_by_county(events, cells, spatial.DEFAULT_CELL_DEGREES, b).collect())) for b in (True, False)]
     assert both[0] == both[1] and both[0]
+
+
+def test_a_run_writes_only_the_payloads_of_its_day(spark, scratch_dir):
+    """Also after a whole table was stored; readers get the same rows as from one ingest of everything."""
+    feed = _feed(spark)
+    feed = feed.union(feed.filter("fetch_id = 3"))  # a repeated line
+    for name, first in (("new", None), ("stored", feed.filter("fetch_id = 1"))):
+        wh = Warehouse(spark, f"{scratch_dir}/{name}", catalog=name == "stored")
+        if first is not None:
+            ingest.ingest_landed(wh, first)
+        run_schedule(wh, _counties(spark), feed, "c.zip")
+        log = wh.read_log(*ingest.DELIVERIES, ingest.DELIVERED).groupBy("batch").count()
+        assert sorted(r["count"] for r in log.collect()) == ([2, 3] if first is None else [2, 2, 3])
+        assert "raw" not in wh.read(*ingest.BRONZE, wide=False).columns
+        whole = Warehouse(spark, f"{scratch_dir}/{name}-whole")
+        want = ingest.ingest_landed(whole, feed)
+        assert wh.read(*ingest.BRONZE).schema == want.schema
+        assert sorted(wh.read(*ingest.BRONZE).collect()) == sorted(want.collect())
+        if first is not None:
+            assert sorted(spark.table("bronze.usgs_earthquakes").collect()) == sorted(want.collect())
+    keys = wh.read(*ingest.BRONZE).select("quake_id")
+    assert "Join" not in keys._jdf.queryExecution().optimizedPlan().toString()
