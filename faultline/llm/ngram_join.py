@@ -65,23 +65,34 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _by_set(docs: DataFrame, size: int, keep: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """``doc_id``, ``key``, ``n`` (n-grams), the ``ngrams`` that ``keep`` takes of each set, and all of it ``folded``."""
+    """``doc_id``, ``key``, ``n`` (n-grams) and the ``ngrams`` that ``keep`` takes of each set."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, kept, folded = [], [], []
+            keys, kept = [], []
             sets = list(_sets(batch["text"].to_pylist(), size))
             for ngrams in sets:
                 keys.append(_key(ngrams))
                 kept.append(keep(ngrams))
-                bits = np.zeros(FOLDED_BITS, bool)
-                bits[ngrams % np.uint64(FOLDED_BITS)] = True
-                folded.append(np.packbits(bits).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(keys, pa.int64()), pa.array(map(len, sets), pa.int64()), _lists(kept),
-                 pa.array(folded, pa.binary())], ["doc_id", "key", "n", "ngrams", "folded"])
+                [batch["doc_id"], pa.array(keys, pa.int64()), pa.array(map(len, sets), pa.int64()), _lists(kept)],
+                ["doc_id", "key", "n", "ngrams"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     return by_text(docs).select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {kind}, key long, n long, ngrams array<long>, folded binary")
+        rows, f"doc_id {kind}, key long, n long, ngrams array<long>")
+
+
+def _folded(docs: DataFrame, size: int) -> DataFrame:
+    """``key`` and the ``folded`` row of each text's set."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, folded = [], []
+            for ngrams in _sets(batch["text"].to_pylist(), size):
+                bits = np.zeros(FOLDED_BITS, bool)
+                bits[ngrams % np.uint64(FOLDED_BITS)] = True
+                keys.append(_key(ngrams))
+                folded.append(np.packbits(bits).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(folded, pa.binary())], ["key", "folded"])
+    return by_text(docs).select("text").mapInArrow(rows, "key long, folded binary")
 
 
 def ngram_counts(docs: DataFrame, size: int, bits: int = COUNTER_BITS) -> np.ndarray:
@@ -212,14 +223,22 @@ def _beside(unsettled: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
             .filter(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")).select("a", "b"))
 
 
-def _in_blocks(unsettled: DataFrame, sizes: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The folded rows of the other columns. One with too many for a task is cut into blocks, and each pair of blocks is a task."""
+def _in_blocks(unsettled: DataFrame, sizes: DataFrame, prefixes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The folded rows of the other columns. One with too many for a task is cut into blocks, and each pair of blocks is a task.
+
+    Only the rows that are multiplied here are folded, from their texts, as folded rows take more room than prefixes.
+    """
     sizes = sizes.filter(F.col("rows") > FEW_ROWS).select("ngram", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cut = (unsettled.join(sizes, "ngram").withColumn("own_block", F.pmod(F.xxhash64("key"), "blocks"))
            .withColumn("with", other).withColumn("block", F.least("own_block", "with"))
            .withColumn("other_block", F.greatest("own_block", "with")).drop("with", "blocks"))
-    return prefixes.select("key", "folded").join(sized(stored(cut, "join-blocks")), "key")
+    cut = stored(cut, "join-blocks")
+    ids = stored(prefixes.select("key", "doc_id").join(sized(cut.select("key").distinct()), "key", "left_semi")
+                 .select("doc_id").distinct(), "join-ids")
+    # Rows that share an id may have the same text.
+    folded = _folded(docs.join(sized(ids), "doc_id", "left_semi"), size).dropDuplicates(["key"])
+    return folded.join(sized(cut), "key")
 
 
 def _comparable(columns: DataFrame, percent: int) -> DataFrame:
@@ -314,8 +333,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, count_l
     first = own.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     prefixes = stored(own.join(sized(stored(first, "join-sets")), ["key", "doc_id"]).dropDuplicates(["key"]), "join-sets")
     entries = prefixes.select("key", "n", F.explode("ngrams").alias("ngram"))
-    shared = entries.groupBy("ngram").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
-    columns = stored(_comparable(entries.join(shared.select("ngram"), "ngram", "left_semi"), percent), "join-columns")
+    columns = stored(_comparable(entries, percent), "join-columns")
 
     pivots = columns.groupBy("ngram").agg(F.min("key").alias("pivot"))
     pairs = columns.join(pivots, "ngram").filter("key <> pivot").select(
@@ -331,12 +349,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, count_l
     unsettled = _unsettled(columns, connected(links))
 
     sizes = stored(unsettled.groupBy("ngram").agg(F.count("*").alias("rows")), "join-column-sizes")
-    joining = stored(_across(_in_blocks(unsettled, sizes, prefixes), percent, joining=True), "join-joining")
+    joining = stored(_across(_in_blocks(unsettled, sizes, prefixes, docs, size), percent, joining=True), "join-joining")
     links = links.union(_linked(joining.select("a", "b").distinct(), prefixes, docs, size, percent))
     unsettled = _unsettled(columns, connected(links))
     # A column that gave no pair has none that could be similar enough.
     still = unsettled.join(joining.select("ngram").distinct(), "ngram", "left_semi")
-    across = _across(_in_blocks(still, sizes, prefixes), percent, joining=False).select("a", "b")
+    across = _across(_in_blocks(still, sizes, prefixes, docs, size), percent, joining=False).select("a", "b")
     pairs = across.union(_beside(unsettled, sizes, percent)).distinct()
     groups = connected(links.union(_linked(pairs, prefixes, docs, size, percent)))
 

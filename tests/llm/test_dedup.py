@@ -129,3 +129,11 @@ def test_empty_tables(spark):
     assert exact_dedup.find_copies(none).count() == 0
     assert ngram_join.similar_documents(none).count() == 0
     assert repeat_removal.remove_repeats(none).count() == 0
+
+
+def test_folded_rows_are_not_stored(spark, monkeypatch):
+    """They take more room than the texts' other columns, and few of them are multiplied."""
+    columns, stored = set(), ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", lambda df, name: columns.update(df.columns) or stored(df, name))
+    got = ngram_join.similar_documents(documents(spark, [(1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l")]))
+    assert got.select("component_id").distinct().count() == 2 and "folded" not in columns
